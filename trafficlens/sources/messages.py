@@ -93,16 +93,21 @@ def variant_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", _OBJECT)
 
 
-def decode_posts(records: DataFrame, schema: T.StructType = POST_MESSAGE) -> DataFrame:
+def decode_posts(records: DataFrame, schema: T.StructType = POST_MESSAGE, object_flag: bool = False) -> DataFrame:
     """Decode cleaned-post records into typed columns (detector decoding).
 
     Non-ASCII characters and invalid bytes are dropped before parsing; a value
-    that is not a JSON object gives nulls in every field.
+    that is not a JSON object gives nulls in every field. With
+    ``object_flag`` an ``is_object`` column tells those records apart.
     """
-    text = ascii_text(F.col("value"))
-    parsed = F.when(as_object(text).isNotNull(), F.from_json(text, schema))
-    out = records.withColumn("_msg", parsed)
-    return out.select(*[c for c in records.columns if c != "value"], *[F.col(f"_msg.{f.name}").alias(f.name) for f in schema])
+    out = records.withColumn("_text", ascii_text(F.col("value"))).withColumn(
+        "_is_object", as_object(F.col("_text")).isNotNull()
+    )
+    out = out.withColumn("_msg", F.when(F.col("_is_object"), F.from_json(F.col("_text"), schema)))
+    flag = [F.col("_is_object").alias("is_object")] if object_flag else []
+    return out.select(
+        *[c for c in records.columns if c != "value"], *[F.col(f"_msg.{f.name}").alias(f.name) for f in schema], *flag
+    )
 
 
 def _has(m: Column, key: str) -> Column:
