@@ -99,6 +99,30 @@ def parse_address(c: Column, skip_house: bool = False) -> Column:
     empty = F.array().cast("array<string>")
     null_str = F.lit(None).cast("string")
 
+    # Per-token features, each computed once per token (lambdas of
+    # higher-order functions are interpreted, so nothing is recomputed later).
+    def features(t: Column, i: Column) -> Column:
+        word = F.regexp_replace(t, r"[.,]+$", "")
+        if skip_house:
+            house0 = null_str
+        else:
+            as_number = F.try_element_at(number_words, F.lower(t))
+            as_digits = F.when(~t.rlike(r"(?i)^\d+(st|nd|rd|th)$") & t.rlike(r"^\d"), t)
+            house0 = F.when(i == 0, F.coalesce(as_number, as_digits))
+        return F.struct(t.alias("tok"), word.alias("word"), house0.alias("house0"))
+
+    def flags(x: Column) -> Column:
+        lw = F.lower(x["word"])
+        return F.struct(
+            x["tok"].alias("tok"),
+            x["word"].alias("word"),
+            x["house0"].alias("house0"),
+            F.array_contains(street_types, lw).alias("is_type_word"),
+            F.array_contains(suite_types, lw).alias("is_suite_word"),
+        )
+
+    tokens = F.transform(F.transform(split_words(c), features), flags)
+
     init = F.struct(
         F.lit(0).alias("i"),
         null_str.alias("house"),
@@ -110,25 +134,21 @@ def parse_address(c: Column, skip_house: bool = False) -> Column:
         empty.alias("other"),
     )
 
-    def step(acc: Column, token: Column) -> Column:
+    def step(acc: Column, x: Column) -> Column:
         i = acc["i"]
+        word = x["word"]
         if skip_house:
             house = acc["house"]
-            took_house = F.lit(False)
+            free = F.lit(True)
         else:
-            as_number = F.try_element_at(number_words, F.lower(token))
-            as_digits = F.when(~token.rlike(r"(?i)^\d+(st|nd|rd|th)$") & token.rlike(r"^\d"), token)
-            first_house = F.when(i == 0, F.coalesce(as_number, as_digits))
-            half = (i == 1) & acc["house"].isNotNull() & (token == "1/2")
-            house = F.when(first_house.isNotNull(), first_house).when(
+            half = (i == 1) & acc["house"].isNotNull() & (x["tok"] == "1/2")
+            house = F.when(x["house0"].isNotNull(), x["house0"]).when(
                 half, F.concat(acc["house"], F.lit(" 1/2"))
             ).otherwise(acc["house"])
-            took_house = first_house.isNotNull() | half
-        word = F.regexp_replace(token, r"[.,]+$", "")
-        lw = F.lower(word)
-        free = ~took_house
-        is_type = free & F.array_contains(street_types, lw) & (F.size(acc["street"]) > 0)
-        is_suite = free & ~is_type & F.array_contains(suite_types, lw)
+            free = x["house0"].isNull() & ~half
+        is_type = free & x["is_type_word"] & (F.size(acc["street"]) > 0)
+        # Street-type and unit words are disjoint, so no further exclusion is needed.
+        is_suite = free & x["is_suite_word"]
         plain = free & ~is_type & ~is_suite
         mode = acc["mode"]
         in_street = plain & (mode == "street")
@@ -161,7 +181,7 @@ def parse_address(c: Column, skip_house: bool = False) -> Column:
             _nonempty(F.array_join(acc["other"], " ")).alias("other"),
         )
 
-    return F.aggregate(split_words(c), init, step, finish)
+    return F.aggregate(tokens, init, step, finish)
 
 
 def _ordinal_suffix(num: Column) -> Column:
@@ -194,16 +214,16 @@ def add_ordinal(c: Column) -> Column:
 def abbreviate_directions(c: Column) -> Column:
     """'West 23rd Street' -> 'W 23rd Street': compass words before a number."""
     words = split_words(c)
-    n = F.size(words)
+    following = F.concat(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), F.array(F.lit("")))
     directions = _lit_map(DIRECTIONS)
-    out = F.transform(
+    out = F.zip_with(
         words,
-        lambda w, i: F.when(
-            (i < n - 1) & F.get(words, i + 1).rlike(r"^\d"),
-            F.coalesce(F.try_element_at(directions, F.lower(w)), w),
+        following,
+        lambda w, nxt: F.when(
+            nxt.rlike(r"^\d"), F.coalesce(F.try_element_at(directions, F.lower(w)), w)
         ).otherwise(w),
     )
-    return F.when(n == 0, c).otherwise(F.array_join(out, " "))
+    return F.when(F.size(words) == 0, c).otherwise(F.array_join(out, " "))
 
 
 def abbreviate_street_types(c: Column, all_tokens: bool = False) -> Column:
@@ -224,7 +244,7 @@ def abbreviate_street_types(c: Column, all_tokens: bool = False) -> Column:
     if all_tokens:
         out = F.transform(words, shorten)
     else:
-        out = F.transform(words, lambda w, i: F.when(i == n - 1, shorten(w)).otherwise(w))
+        out = F.concat(F.slice(words, 1, F.greatest(n - 1, F.lit(0))), F.array(shorten(F.element_at(words, -1))))
     return F.when(n == 0, c).otherwise(F.array_join(out, " "))
 
 

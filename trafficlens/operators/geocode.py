@@ -54,34 +54,52 @@ def best_place_per_key(gazetteer: DataFrame) -> DataFrame:
 def _tail_keys(words: Column) -> Column:
     """The last 1..5 words, as (priority 1, words, start, key) candidates."""
     n = F.size(words)
-    return F.transform(
-        F.sequence(F.lit(1), F.least(n, F.lit(MAX_KEY_WORDS))),
-        lambda k: F.struct(
-            F.lit(1).alias("prio"),
-            k.alias("nwords"),
-            (n - k).alias("start"),
-            F.array_join(F.slice(words, n - k + 1, k), " ").alias("key"),
-        ),
-    )
+    keys = [
+        F.when(
+            n >= k,
+            F.struct(
+                F.lit(1).alias("prio"),
+                F.lit(k).alias("nwords"),
+                (n - k).alias("start"),
+                F.array_join(F.slice(words, -k, k), " ").alias("key"),
+            ),
+        )
+        for k in range(1, MAX_KEY_WORDS + 1)
+    ]
+    return F.filter(F.array(*keys), lambda x: x.isNotNull())
 
 
 def _run_keys(words: Column) -> Column:
-    """Every run of 1..5 consecutive words, as priority-2 candidates."""
+    """Every run of 1..5 consecutive words, as priority-2 candidates.
+
+    The word array is zipped with copies of itself shifted by 1..4, so each
+    position sees its next four words without the lambda re-reading the array.
+    """
     n = F.size(words)
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), n - 1),
-            lambda i: F.transform(
-                F.sequence(F.lit(1), F.least(n - i, F.lit(MAX_KEY_WORDS))),
-                lambda k: F.struct(
-                    F.lit(2).alias("prio"),
-                    k.alias("nwords"),
-                    i.alias("start"),
-                    F.array_join(F.slice(words, i + 1, k), " ").alias("key"),
-                ),
-            ),
+    shifted = [words] + [
+        F.concat(F.slice(words, j + 1, F.greatest(n, F.lit(1))), F.array_repeat(F.lit(None).cast("string"), j))
+        for j in range(1, MAX_KEY_WORDS)
+    ]
+    zipped = F.arrays_zip(*[s.alias(f"w{j}") for j, s in enumerate(shifted)])
+
+    def runs(x: Column, i: Column) -> Column:
+        parts = [x[f"w{j}"] for j in range(MAX_KEY_WORDS)]
+        return F.array(
+            *[
+                F.when(
+                    parts[k - 1].isNotNull(),
+                    F.struct(
+                        F.lit(2).alias("prio"),
+                        F.lit(k).alias("nwords"),
+                        i.alias("start"),
+                        F.concat_ws(" ", *parts[:k]).alias("key"),
+                    ),
+                )
+                for k in range(1, MAX_KEY_WORDS + 1)
+            ]
         )
-    )
+
+    return F.filter(F.flatten(F.transform(zipped, runs)), lambda x: x.isNotNull())
 
 
 def with_candidate_keys(df: DataFrame, text_col: str, out: str = "_cands") -> DataFrame:
