@@ -73,6 +73,16 @@ def split_words(c: Column) -> Column:
     return F.filter(F.split(c, r"\s+"), lambda w: w != "")
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    A step that reads its input several times would otherwise repeat the
+    whole input expression once per read when Spark inlines the step into
+    the next projection.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _nonempty(c: Column) -> Column:
     return F.when(c != "", c)
 
@@ -121,7 +131,7 @@ def parse_address(c: Column, skip_house: bool = False) -> Column:
             F.array_contains(suite_types, lw).alias("is_suite_word"),
         )
 
-    tokens = F.transform(F.transform(split_words(c), features), flags)
+    tokens = F.transform(F.transform(split_words(F.coalesce(c, F.lit(""))), features), flags)
 
     init = F.struct(
         F.lit(0).alias("i"),
@@ -202,28 +212,37 @@ def add_ordinal(c: Column) -> Column:
     Applies only when the phrase ends in a number, whitespace, a street type
     and an optional period (which is dropped). 11, 12 and 13 take 'th'.
     """
-    s = F.trim(c)
-    whole = F.regexp_extract(s, ORDINAL_PATTERN, 0)
-    num = F.regexp_extract(s, ORDINAL_PATTERN, 1)
-    typ = F.regexp_extract(s, ORDINAL_PATTERN, 2)
-    prefix = F.substring(s, 1, F.length(s) - F.length(whole))
-    rewritten = F.concat(prefix, num, _ordinal_suffix(num), F.lit(" "), typ)
-    return F.when(whole == "", s).otherwise(rewritten)
+
+    def rewrite(s: Column) -> Column:
+        whole = F.regexp_extract(s, ORDINAL_PATTERN, 0)
+        num = F.regexp_extract(s, ORDINAL_PATTERN, 1)
+        typ = F.regexp_extract(s, ORDINAL_PATTERN, 2)
+        prefix = F.substring(s, 1, F.length(s) - F.length(whole))
+        rewritten = F.concat(prefix, num, _ordinal_suffix(num), F.lit(" "), typ)
+        return F.when(whole == "", s).otherwise(rewritten)
+
+    return bind(F.trim(c), rewrite)
 
 
 def abbreviate_directions(c: Column) -> Column:
     """'West 23rd Street' -> 'W 23rd Street': compass words before a number."""
-    words = split_words(c)
-    following = F.concat(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), F.array(F.lit("")))
     directions = _lit_map(DIRECTIONS)
-    out = F.zip_with(
-        words,
-        following,
-        lambda w, nxt: F.when(
-            nxt.rlike(r"^\d"), F.coalesce(F.try_element_at(directions, F.lower(w)), w)
-        ).otherwise(w),
-    )
-    return F.when(F.size(words) == 0, c).otherwise(F.array_join(out, " "))
+
+    def rewrite(s: Column) -> Column:
+        def on_words(words: Column) -> Column:
+            following = F.concat(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), F.array(F.lit("")))
+            out = F.zip_with(
+                words,
+                following,
+                lambda w, nxt: F.when(
+                    nxt.rlike(r"^\d"), F.coalesce(F.try_element_at(directions, F.lower(w)), w)
+                ).otherwise(w),
+            )
+            return F.when(F.size(words) == 0, s).otherwise(F.array_join(out, " "))
+
+        return bind(split_words(s), on_words)
+
+    return bind(c, rewrite)
 
 
 def abbreviate_street_types(c: Column, all_tokens: bool = False) -> Column:
@@ -233,19 +252,26 @@ def abbreviate_street_types(c: Column, all_tokens: bool = False) -> Column:
     title-case short form; short forms stay as written. By default only the
     last word is considered.
     """
-    words = split_words(c)
-    n = F.size(words)
     short_forms = _lit_map({k: v.title() for k, v in STREET_TYPES.items()})
 
     def shorten(w: Column) -> Column:
         key = F.lower(F.regexp_replace(w, r"\.$", ""))
         return F.coalesce(F.try_element_at(short_forms, key), w)
 
-    if all_tokens:
-        out = F.transform(words, shorten)
-    else:
-        out = F.concat(F.slice(words, 1, F.greatest(n - 1, F.lit(0))), F.array(shorten(F.element_at(words, -1))))
-    return F.when(n == 0, c).otherwise(F.array_join(out, " "))
+    def rewrite(s: Column) -> Column:
+        def on_words(words: Column) -> Column:
+            n = F.size(words)
+            if all_tokens:
+                out = F.transform(words, shorten)
+            else:
+                out = F.concat(
+                    F.slice(words, 1, F.greatest(n - 1, F.lit(0))), F.array(shorten(F.element_at(words, -1)))
+                )
+            return F.when(n == 0, s).otherwise(F.array_join(out, " "))
+
+        return bind(split_words(s), on_words)
+
+    return bind(c, rewrite)
 
 
 def with_standardized(df: DataFrame, col: str, all_tokens: bool = False, prefix: str = "") -> DataFrame:

@@ -78,19 +78,22 @@ def whitespace_tokens(c: Column) -> Column:
     Leading and inner empty tokens are kept and trailing ones dropped, like
     MLlib's ``Tokenizer``; '' gives one empty token. A null text counts as ''.
     """
+    def keep_leading(parts: Column) -> Column:
+        # Length without the trailing run of empty strings.
+        keep = F.aggregate(
+            parts,
+            F.struct(F.lit(0).alias("i"), F.lit(0).alias("n")),
+            lambda acc, x: F.struct(
+                (acc["i"] + 1).alias("i"),
+                F.when(x != "", acc["i"] + 1).otherwise(acc["n"]).alias("n"),
+            ),
+            lambda acc: acc["n"],
+        )
+        only_empty = (F.size(parts) == 1) & (F.element_at(parts, 1) == "")
+        return F.when(only_empty, parts).otherwise(F.slice(parts, 1, keep))
+
     parts = F.split(F.lower(F.coalesce(c, F.lit(""))), r"[ \t\n\x0B\f\r]", -1)
-    # Length without the trailing run of empty strings.
-    keep = F.aggregate(
-        parts,
-        F.struct(F.lit(0).alias("i"), F.lit(0).alias("n")),
-        lambda acc, x: F.struct(
-            (acc["i"] + 1).alias("i"),
-            F.when(x != "", acc["i"] + 1).otherwise(acc["n"]).alias("n"),
-        ),
-        lambda acc: acc["n"],
-    )
-    only_empty = (F.size(parts) == 1) & (F.element_at(parts, 1) == "")
-    return F.when(only_empty, parts).otherwise(F.slice(parts, 1, keep))
+    return F.get(F.transform(F.array(parts), keep_leading), 0)
 
 
 def remove_stop_words(df: DataFrame, input_col: str, output_col: str) -> DataFrame:

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.functions.address import STREET_TYPES, parse_address, split_words, with_standardized
+from trafficlens.functions.address import STREET_TYPES, bind, parse_address, split_words, with_standardized
 from trafficlens.session import small_side
 
 MAX_KEY_WORDS = 5
@@ -117,10 +117,10 @@ def with_candidate_keys(df: DataFrame, text_col: str, out: str = "_cands") -> Da
     )
     none = F.array().cast(_CANDIDATE_ARRAY)
     tail = F.when(F.col("_street_full").isNull(), none).otherwise(
-        _tail_keys(F.col("_phrase_words")).cast(_CANDIDATE_ARRAY)
+        bind(F.col("_phrase_words"), lambda w: _tail_keys(w).cast(_CANDIDATE_ARRAY))
     )
     runs = F.when(F.coalesce(F.size(F.col("_text_words")), F.lit(0)) <= 0, none).otherwise(
-        _run_keys(F.col("_text_words")).cast(_CANDIDATE_ARRAY)
+        bind(F.col("_text_words"), lambda w: _run_keys(w).cast(_CANDIDATE_ARRAY))
     )
     return step.withColumn(out, F.concat(tail, runs)).drop(
         "_street_full", "_after_ordinal", "_after_direction", "_standardized", "_phrase_words", "_text_words"
