@@ -431,3 +431,104 @@ def out_of_vocabulary_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_terms"), F.count(F.when(F.col("known").isNull(), 1)).alias("n_oov")
     )
     return per_day.withColumn("oov_rate", F.col("n_oov") / F.col("n_terms"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views; tests compare the
+# queries above with them. Copies of a status share their content, so
+# DISTINCT on the content columns gives one row per status.
+
+_CLEAN_RE = r"(@[A-Za-z0-9]+)|([^0-9A-Za-z \t])|(\w+://\S+)|(^RT )"
+
+CLEAN_TEXT_SPACED_SQL = f"""
+SELECT status_id,
+       trim(regexp_replace(regexp_replace(text, '{_CLEAN_RE}', ' ', 'g'), '[ \\t]+', ' ', 'g')) AS clean_text
+FROM (SELECT DISTINCT status_id, text FROM statuses)
+"""
+
+CLEAN_TEXT_JOINED_SQL = f"""
+SELECT status_id,
+       trim(regexp_replace(regexp_replace(text, '{_CLEAN_RE}', '', 'g'), '[ \\t]+', ' ', 'g')) AS clean_text
+FROM (SELECT DISTINCT status_id, text FROM statuses)
+"""
+
+SCORE_POSTS_FIXED_WEIGHTS_SQL = f"""
+WITH s AS (SELECT DISTINCT status_id, text FROM statuses WHERE text IS NOT NULL),
+t AS (
+  SELECT status_id,
+         regexp_extract_all(lower(trim(regexp_replace(regexp_replace(text, '{_CLEAN_RE}', ' ', 'g'),
+                                                    '[ \\t]+', ' ', 'g'))), '[a-z0-9_]+') AS tok
+  FROM s
+),
+z AS (
+  SELECT status_id,
+         -1.25 + 1.5 * len(list_filter(tok, lambda x: x = 'accident'))
+               + 1.0 * len(list_filter(tok, lambda x: x = 'disabled'))
+               + 1.0 * len(list_filter(tok, lambda x: x = 'delays'))
+               + 0.5 * len(list_filter(tok, lambda x: x = 'traffic'))
+               - 2.0 * len(list_filter(tok, lambda x: x = 'web'))
+               - 1.0 * len(list_filter(tok, lambda x: x = 'sunset')) AS z
+  FROM t
+)
+SELECT status_id, z, 1.0 / (1.0 + exp(-z)) AS p_incident,
+       CASE WHEN 1.0 / (1.0 + exp(-z)) > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
+FROM z
+"""
+
+SCORE_HISTOGRAM_SQL = f"""
+WITH s AS ({SCORE_POSTS_FIXED_WEIGHTS_SQL}),
+b AS (SELECT CAST(least(floor(p_incident * 10), 9) AS INTEGER) AS bucket FROM s)
+SELECT r.bucket, CAST(count(b.bucket) AS BIGINT) AS n_statuses
+FROM (SELECT CAST(range AS INTEGER) AS bucket FROM range(10)) r LEFT JOIN b ON b.bucket = r.bucket
+GROUP BY r.bucket
+"""
+
+COLLAPSE_REPOSTS_SQL = """
+WITH s AS (SELECT DISTINCT status_id, repost_of_id, "user".id AS user_id FROM statuses)
+SELECT repost_of_id AS original_id,
+       count(DISTINCT status_id) AS n_reposts,
+       count(DISTINCT user_id) AS n_reposters,
+       bool_or(repost_of_id IN (SELECT status_id FROM statuses)) AS original_in_archive
+FROM s WHERE repost_of_id IS NOT NULL
+GROUP BY repost_of_id
+"""
+
+KEYWORD_SEARCH_POSTS_SQL = """
+WITH s AS (SELECT DISTINCT status_id, created_at, text, lang FROM statuses WHERE text IS NOT NULL),
+t AS (SELECT *, list_transform(regexp_extract_all(text, '#?[A-Za-z0-9_]+'), lambda x: lower(x)) AS tok FROM s)
+SELECT status_id, created_at, text FROM t
+WHERE lang = 'en'
+  AND (list_contains(tok, 'traffic') OR list_contains(tok, '#traffic'))
+  AND (list_contains(tok, 'nyc') OR list_contains(tok, '#nyc'))
+"""
+
+HEAT_MAP_OWN_COORDINATES_SQL = """
+WITH s AS (SELECT DISTINCT status_id, geo.coordinates AS g, coordinates.coordinates AS c FROM statuses),
+p AS (
+  SELECT CASE WHEN len(c) = 2 AND c[1] IS NOT NULL AND c[2] IS NOT NULL THEN c[2]
+              WHEN len(g) = 2 AND g[1] IS NOT NULL AND g[2] IS NOT NULL THEN g[1] END AS lat,
+         CASE WHEN len(c) = 2 AND c[1] IS NOT NULL AND c[2] IS NOT NULL THEN c[1]
+              WHEN len(g) = 2 AND g[1] IS NOT NULL AND g[2] IS NOT NULL THEN g[2] END AS lon
+  FROM s
+)
+SELECT CAST(floor(round(lat * 1000000) / 10000) AS BIGINT) AS cell_lat,
+       CAST(floor(round(lon * 1000000) / 10000) AS BIGINT) AS cell_lon,
+       count(*) AS n_posts
+FROM p WHERE lat IS NOT NULL AND lon IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180
+GROUP BY 1, 2
+"""
+
+DELIVERY_LAG_PROFILE_SQL = """
+WITH p AS (
+  SELECT captured_via, received_at,
+         CASE WHEN regexp_matches(created_at, '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$')
+              THEN try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y') END AS created_ts
+  FROM statuses
+),
+l AS (SELECT captured_via, created_ts,
+             CAST(floor((epoch_us(received_at) - epoch_us(created_ts)) / 1000000.0) AS BIGINT) AS lag_s FROM p)
+SELECT captured_via, count(*) AS n_rows, count(*) FILTER (WHERE created_ts IS NULL) AS n_unparsed,
+       count(*) FILTER (WHERE lag_s > 3600) AS n_late, count(*) FILTER (WHERE lag_s < 0) AS n_negative,
+       max(lag_s) AS max_lag_s
+FROM l GROUP BY captured_via
+"""

@@ -210,3 +210,94 @@ def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def test_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _posts(spark, data_dir).filter(is_test(F.col("post_id"))).select("post_id").distinct()
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views; tests compare the
+# queries above with them.
+
+SPLIT_TRAIN_TEST_SQL = """
+SELECT DISTINCT post_id,
+       CASE WHEN substr(md5('100:' || CAST(post_id AS VARCHAR)), 1, 4) >= 'b333' THEN 'test' ELSE 'train' END AS split
+FROM labeled_posts
+"""
+
+INDEX_CLASS_LABELS_SQL = """
+WITH c AS (SELECT class, count(*) AS n_posts FROM (SELECT DISTINCT * FROM labeled_posts) WHERE class IS NOT NULL GROUP BY class)
+SELECT class, CAST(row_number() OVER (ORDER BY n_posts DESC, CAST(class AS VARCHAR)) - 1 AS DOUBLE) AS label, n_posts FROM c
+"""
+
+TOKEN_COUNTS_SQL = """
+SELECT post_id, CAST(len(regexp_extract_all(lower(coalesce(text, '')), '[a-z0-9_]+')) AS INTEGER) AS n_tokens
+FROM (SELECT DISTINCT post_id, text FROM labeled_posts)
+"""
+
+CONFLICTING_LABELS_SQL = """
+WITH p AS (SELECT DISTINCT post_id, text, class FROM labeled_posts WHERE text IS NOT NULL)
+SELECT text, count(*) AS n_posts, count(*) FILTER (WHERE class = 1) AS n_class1, count(*) FILTER (WHERE class = 0) AS n_class0
+FROM p GROUP BY text
+HAVING count(*) FILTER (WHERE class = 1) > 0 AND count(*) FILTER (WHERE class = 0) > 0
+"""
+
+_CLEAN_RE = r"(@[A-Za-z0-9]+)|([^0-9A-Za-z \t])|(\w+://\S+)|(^RT )"
+
+_FIXED_TEST_SCORES_SQL = f"""
+WITH p AS (SELECT DISTINCT post_id, text, class FROM labeled_posts
+           WHERE text IS NOT NULL AND class IS NOT NULL
+             AND substr(md5('100:' || CAST(post_id AS VARCHAR)), 1, 4) >= 'b333'),
+t AS (SELECT *, regexp_extract_all(lower(trim(regexp_replace(regexp_replace(text, '{_CLEAN_RE}', ' ', 'g'),
+                                                        '[ \\t]+', ' ', 'g'))), '[a-z0-9_]+') AS tok FROM p),
+z AS (SELECT *, -1.25 + 1.5 * len(list_filter(tok, lambda x: x = 'accident')) + 1.0 * len(list_filter(tok, lambda x: x = 'disabled'))
+                + 1.0 * len(list_filter(tok, lambda x: x = 'delays')) + 0.5 * len(list_filter(tok, lambda x: x = 'traffic'))
+                - 2.0 * len(list_filter(tok, lambda x: x = 'web')) - 1.0 * len(list_filter(tok, lambda x: x = 'sunset')) AS z FROM t)
+SELECT post_id, text, class, CAST(class AS DOUBLE) AS label, 1.0 / (1.0 + exp(-z)) AS p_incident,
+       CASE WHEN 1.0 / (1.0 + exp(-z)) > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
+FROM z
+"""
+
+CONFUSION_COUNTS_SQL = f"""
+SELECT label, prediction, count(*) AS n_posts FROM ({_FIXED_TEST_SCORES_SQL}) GROUP BY label, prediction
+"""
+
+EVALUATE_WEIGHTED_F1_SQL = f"""
+WITH c AS ({CONFUSION_COUNTS_SQL}),
+k AS (
+  SELECT l.label,
+         sum(n_posts) AS support,
+         sum(n_posts) FILTER (WHERE prediction = l.label) AS tp
+  FROM c l GROUP BY l.label
+),
+f AS (
+  SELECT k.label, k.support, coalesce(k.tp, 0) AS tp,
+         coalesce((SELECT sum(n_posts) FROM c WHERE c.prediction = k.label AND c.label <> k.label), 0) AS fp
+  FROM k
+)
+SELECT CAST(sum(support) AS BIGINT) AS n_test,
+       sum(tp) / sum(support) AS accuracy,
+       sum(support * CASE WHEN 2 * tp + fp + (support - tp) > 0 THEN 2.0 * tp / (2 * tp + fp + (support - tp)) ELSE 0 END)
+         / sum(support) AS weighted_f1
+FROM f
+"""
+
+TOP_CONFIDENT_PREDICTIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY p_incident DESC, post_id) AS INTEGER) AS rank, post_id, text, class, p_incident
+FROM ({_FIXED_TEST_SCORES_SQL}) WHERE prediction = 1.0
+ORDER BY p_incident DESC, post_id LIMIT 10
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH s AS ({_FIXED_TEST_SCORES_SQL}),
+t AS (SELECT range / 20.0 AS threshold FROM range(1, 20)),
+c AS (
+  SELECT t.threshold,
+         count(*) FILTER (WHERE s.p_incident > t.threshold AND s.label = 1.0) AS tp,
+         count(*) FILTER (WHERE s.p_incident > t.threshold AND s.label <> 1.0) AS fp,
+         count(*) FILTER (WHERE s.p_incident <= t.threshold AND s.label = 1.0) AS fn
+  FROM t JOIN s ON true GROUP BY t.threshold
+)
+SELECT threshold, tp, fp, fn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) END AS f1
+FROM c
+"""
