@@ -21,7 +21,8 @@ def with_stream_start(tokens: DataFrame) -> DataFrame:
     totals = tokens.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("part_start"))
-    return tokens.join(firsts, "part").withColumn("stream_start", F.col("part_start") + F.col("start_in_part"))
+    # As many rows as tasks wrote the table, so they can go to every task.
+    return tokens.join(F.broadcast(firsts), "part").withColumn("stream_start", F.col("part_start") + F.col("start_in_part"))
 
 
 def cut_into_sequences(tokens: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -59,7 +59,12 @@ class WordEncoder:
         known = self._known
         parts = {w: self._parts(w) for w in words if w not in known}
         new = list({p for both in parts.values() for p in both if p not in known})
-        for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        # Plain lower-case letters need no normalizing or splitting, only the vocabulary's merges.
+        plain = self._tokenizer.model.tokenize
+        rest = [p for p in new if not (p.isascii() and p.isalpha() and p.islower())]
+        for part in set(new).difference(rest):
+            known[part] = np.array([t.id for t in plain(part)], dtype="<u4").tobytes()
+        for part, found in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             known[part] = np.array(found.ids, dtype="<u4").tobytes()
         for word, both in parts.items():
             known[word] = b"".join([known[p] for p in both])

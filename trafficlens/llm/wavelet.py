@@ -46,9 +46,9 @@ class WaveletMatrix:
             ones = (values & values.dtype.type(1 << bit)) != 0
             packed = np.packbits(ones, bitorder="little")
             planes.append(packed.tobytes() + b"\0" * (-len(packed) % 8))
-            left = values[~ones]
+            left = values.take(np.flatnonzero(~ones))
             zeros.append(len(left))
-            values = np.concatenate([left, values[ones]])
+            values = np.concatenate([left, values.take(np.flatnonzero(ones))])
         return cls(len(ids), zeros, planes)
 
     def decode(self) -> np.ndarray:
@@ -58,8 +58,8 @@ class WaveletMatrix:
             bits = np.frombuffer(plane, dtype=np.uint8)
             ones = np.unpackbits(bits, count=self.length, bitorder="little").view(bool)
             before = np.empty_like(values)
-            before[~ones] = values[:zeros]
-            before[ones] = values[zeros:] | values.dtype.type(1 << k)
+            before[np.flatnonzero(~ones)] = values[:zeros]
+            before[np.flatnonzero(ones)] = values[zeros:] | values.dtype.type(1 << k)
             values = before
         return values.astype("<u4")
 
