@@ -71,3 +71,50 @@ def test_ingest_quarantines_and_publishes(spark, small_dir, split_messages):
     assert quarantined.filter("reject_reason is null").count() == 0
     messages = spark.read.text(out.table("messages"))
     assert messages.count() == published.count()
+
+
+def _record(partition, offset, minute, text, day=1):
+    import datetime as dt
+    import json
+
+    at = dt.datetime(2018, 5, day, 8, minute)
+    value = json.dumps({"text": text, "created_at": at.strftime("%a %b %d %H:%M:%S +0000 %Y")}).encode()
+    return ("traffic_posts", partition, offset, at, value)
+
+
+def test_records_count_once_however_late_they_or_their_copies_arrive(spark):
+    """Partition 1 lags nine days behind; a copy comes back after days. All records are made up."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    batches = [
+        [_record(0, 0, 0, "a", 10), _record(0, 1, 5, "b", 10)],
+        [_record(1, 0, 0, "c", 1), _record(0, 2, 0, "d", 20)],
+        [_record(1, 1, 0, "e", 2), _record(0, 0, 0, "a", 10), _record(0, 2, 0, "d", 20)],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, jobs.STATUS_MESSAGES).coalesce(1).write.mode("append").parquet(folder + "/in")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = jobs.run_record_job(spark, folder + "/in", "traffic_posts", work, jobs.dedupe_batch, max_files_per_trigger=1)
+    assert sorted(r.text for r in out.read("records", jobs.DEDUPED_SCHEMA).collect()) == ["a", "b", "c", "d", "e"]
+
+
+def test_monitor_reports_a_topic_without_records(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/in"
+    spark.createDataFrame([_record(0, 0, 0, "a")], jobs.STATUS_MESSAGES).write.parquet(folder)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = jobs.run_record_job(spark, folder, "no_such_topic", work, jobs.monitor_batch, empty_batches=True)
+    assert [tuple(r) for r in out.read("monitor", jobs.MONITOR_SCHEMA).collect()] == [(0, None, None, None)]
+
+
+def test_late_incidents_follow_from_record_order(spark):
+    import datetime as dt
+
+    from trafficlens.plans.streams import late_incidents
+
+    def row(offset, sent, posted):
+        return (0, offset, dt.datetime(2018, 5, 1, *sent), dt.datetime(2018, 5, 1, *posted))
+
+    rows = [row(0, (8, 0), (8, 0)), row(1, (9, 30), (9, 30)), row(2, (9, 40), (8, 10)), row(3, (9, 50), (8, 40))]
+    made = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, message_ts timestamp, ts timestamp")
+    # At 9:30 the windows that end by 8:30 are closed: the post of 8:10 is late, that of 8:40 is not.
+    got = [(r.window_start.hour, r.window_start.minute, r.n_late) for r in late_incidents(made).collect()]
+    assert got == [(8, 0, 1)]

@@ -57,7 +57,7 @@ ADDRESS_FIELDS = ["house", "street_name", "street_type", "street_full", "suite_t
 _ALL_TYPES = list(STREET_TYPES) + list(STREET_TYPES.values())
 _TYPE_ALTERNATION = "|".join(_ALL_TYPES)
 # A number, whitespace, a street type and an optional period at the very end.
-ORDINAL_PATTERN = rf"(?i)\b(\d+)\s+({_TYPE_ALTERNATION})\.?$"
+ORDINAL_PATTERN = rf"(?i)(\d+)\s+({_TYPE_ALTERNATION})\.?$"
 
 
 def _lit_array(values: list[str]) -> Column:

@@ -52,12 +52,9 @@ def _statuses(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
 
 def _one_per_status(spark: SparkSession, data_dir: str, cols: list[str], text_required: bool = False) -> DataFrame:
     base = ["status_id", "received_at", "captured_via"]
-    df = _statuses(spark, data_dir, base + [c for c in cols if c not in base])
-    if text_required:
-        # Copies of a status share their text, so filtering first is exact and
-        # shrinks the dedupe shuffle.
-        df = df.filter(F.col("text").isNotNull())
-    return first_capture(df)
+    # Captures of one status can differ, so the kept one is chosen before any filter.
+    df = first_capture(_statuses(spark, data_dir, base + [c for c in cols if c not in base]))
+    return df.filter(F.col("text").isNotNull()) if text_required else df
 
 
 # ---------------------------------------------------------------- cleaning
@@ -118,13 +115,13 @@ def collapse_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_posts(statuses: DataFrame, query: str, lang: str) -> DataFrame:
     """Statuses in ``lang`` whose raw text holds every query term (any order).
 
-    The filter runs on the raw rows before deduplication: copies of a status
-    share their text, so this is exact and keeps the shuffle small.
+    Captures of one status can differ, so the first one is kept before the
+    filter looks at it.
     """
     terms = query.split()
     tokens = keyword_tokens(F.col("text"))
-    hits = statuses.filter((F.col("lang") == lang) & F.col("text").isNotNull() & all_terms_match(tokens, terms))
-    return first_capture(hits)
+    matches = (F.col("lang") == lang) & F.col("text").isNotNull() & all_terms_match(tokens, terms)
+    return first_capture(statuses).filter(matches)
 
 
 def keyword_search_posts(spark: SparkSession, data_dir: str, query: str = CORPUS_QUERY, lang: str = CORPUS_LANG) -> DataFrame:
@@ -148,7 +145,7 @@ def track_follow_flags(statuses: DataFrame) -> DataFrame:
 def track_follow_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """English statuses matching a tracked phrase or written by the followed account."""
     s = _statuses(spark, data_dir, ["status_id", "text", "lang", "user", "received_at", "captured_via"])
-    return first_capture(track_follow_flags(s)).select("status_id", "by_phrase", "by_account")
+    return track_follow_flags(first_capture(s)).select("status_id", "by_phrase", "by_account")
 
 
 def corpus_rows(statuses: DataFrame, query: str = CORPUS_QUERY, lang: str = CORPUS_LANG) -> DataFrame:

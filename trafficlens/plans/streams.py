@@ -43,17 +43,34 @@ def windowed_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.sum_deltas(deltas, ["window_start", "window_end"], ["n_incidents", "n_located"])
 
 
-def late_arrivals_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per window, incidents that arrived after an event-time watermark
-    (latest post time seen minus one hour) had closed it; a windowed
-    aggregation with that watermark would have dropped them."""
-    out = detector_outputs(spark, data_dir)
-    deltas = out.read("late_deltas", jobs.LATE_SCHEMA)
-    return deltas.groupBy("window_start", "window_end").agg(
-        F.sum("n_late").cast("long").alias("n_late"), F.min("watermark").alias("first_closed_at")
+def late_incidents(incidents: DataFrame) -> DataFrame:
+    """Per 15-minute window of post time, incidents that came after it had closed.
+
+    A window is closed once an earlier record (by broker time, then partition and
+    offset) was posted an hour after its end. This follows from the records' order
+    alone, not from how the stream was cut into batches. The latest post time so
+    far is found per broker hour first, then over the hours.
+    """
+    timed = incidents.filter(F.col("ts").isNotNull()).withColumn("hour", F.date_trunc("hour", "message_ts"))
+    hours = timed.groupBy("hour").agg(F.max("ts").alias("latest"))  # as many rows as hours in the stream
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(F.col("hour").alias("_hour"), F.max("latest").over(earlier).alias("before_hour"))
+    order = Window.partitionBy("hour").orderBy("message_ts", "kafka_partition", "kafka_offset")
+    in_hour = F.max("ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = timed.withColumn("in_hour", in_hour).join(hours, F.col("hour").eqNullSafe(F.col("_hour")))
+    closed = F.greatest("in_hour", "before_hour") - F.expr(f"INTERVAL {jobs.ALLOWED_LATENESS}")
+    window = F.window("ts", jobs.WINDOW)
+    late = placed.select(window.alias("w"), closed.alias("closed")).filter(F.col("w.end") <= F.col("closed"))
+    return late.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
+        F.count(F.lit(1)).alias("n_late"), F.min("closed").alias("first_late_watermark")
     )
 
 
+def late_arrivals_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many incidents of each window a one-hour watermark would have dropped."""
+    return late_incidents(detector_outputs(spark, data_dir).read("incidents", jobs.INCIDENT_SCHEMA))
+
+
 def stream_heat_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly heat map of located incidents, kept up to date per micro-batch."""
     out = detector_outputs(spark, data_dir)
@@ -112,9 +129,9 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record count and a preview of up to 10 records for every micro-batch."""
     use_utc(spark)
-    out = jobs.run_record_job(spark, _messages(data_dir), "traffic_posts", new_work_dir(spark, "monitor"), jobs.monitor_batch)
-    path = out.table("monitor")
-    return spark.read.parquet(path)
+    work = new_work_dir(spark, "monitor")
+    out = jobs.run_record_job(spark, _messages(data_dir), "traffic_posts", work, jobs.monitor_batch, empty_batches=True)
+    return out.read("monitor", jobs.MONITOR_SCHEMA)
 
 
 def score_messages_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -143,8 +143,6 @@ def parse_status(records: DataFrame) -> DataFrame:
     return records.withColumn("status", F.from_json(utf8_text(F.col("value")), RAW_STATUS))
 
 
-MAX_FIELD_DEPTH = 64
-
 
 def field_paths(records: DataFrame, key_cols: list[str]) -> DataFrame:
     """(key_cols..., field_path, non_null) for every field of every JSON object.
@@ -161,7 +159,7 @@ def field_paths(records: DataFrame, key_cols: list[str]) -> DataFrame:
         *key_cols, F.lit(None).cast("string").alias("_prefix"), "_m"
     )
     parts = [corrupt]
-    for _ in range(MAX_FIELD_DEPTH):
+    while True:
         fields = level.select(*key_cols, "_prefix", F.explode("_m").alias("_k", "_v")).select(
             *key_cols,
             F.concat_ws(".", "_prefix", "_k").alias("field_path"),

@@ -1,13 +1,14 @@
 """Structured Streaming jobs over broker records.
 
-Every job reads records with a declared schema, drops redelivered copies with
-``dropDuplicatesWithinWatermark`` on the record key (state is bounded by the
-broker-time watermark), and hands each micro-batch to ``foreachBatch``.
-Per-batch outputs are written under ``batch_id=<n>`` folders and a batch that
-already finished is skipped, so a replayed batch after a restart adds nothing
-twice. Aggregates that must count every record however late are kept as
-additive per-batch deltas and summed when read, so no result depends on batch
-boundaries and no late row is dropped.
+Every job reads records with a declared schema and hands each micro-batch to
+``foreachBatch``. Redelivered copies are dropped by comparing the record keys
+with those of earlier batches, within the offset ranges of the batch, so a
+record counts once however late it or its copy arrives. Per-batch outputs are
+written under ``run=<id>/batch_id=<n>`` folders, where the run is named after
+its checkpoint; a batch that already finished is skipped and readers see
+finished batches only, so a replay after a restart adds nothing twice.
+Aggregates are kept as additive per-batch deltas and summed when read, so no
+result depends on batch boundaries.
 """
 
 from __future__ import annotations
@@ -32,11 +33,9 @@ from trafficlens.sources.messages import POST_MESSAGE, POST_MESSAGE_V1, decode_p
 from trafficlens.sources.tables import STATUS_MESSAGES
 
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
-# How far broker time may run ahead before a record's dedupe state is dropped.
-DEDUPE_DELAY = "1 day"
 WINDOW = "15 minutes"
-# Event-time lateness after which a 15-minute window counts as closed.
-ALLOWED_LATENESS_S = 3600
+# How far post time may run ahead before an earlier 15-minute window counts as closed.
+ALLOWED_LATENESS = "1 hour"
 
 
 def _file_glob(path: str) -> str:
@@ -48,19 +47,19 @@ def _file_glob(path: str) -> str:
 
 
 def record_stream(spark: SparkSession, path: str, topic: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Broker records as a stream, one row per distinct (partition, offset)."""
+    """Broker records as a stream; copies are dropped batch by batch (``run_batches``)."""
     reader = spark.readStream.schema(STATUS_MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.parquet(_file_glob(path))
     if topic is not None:
         df = df.filter(F.col("topic") == topic)
-    return df.withWatermark("message_ts", DEDUPE_DELAY).dropDuplicatesWithinWatermark(RECORD_KEY)
+    return df
 
 
 def kafka_record_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """The same records read from Kafka (needs the Kafka connector on the classpath)."""
-    df = (
+    return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
@@ -73,7 +72,6 @@ def kafka_record_stream(spark: SparkSession, servers: str, topic: str) -> DataFr
             "value",
         )
     )
-    return df.withWatermark("message_ts", DEDUPE_DELAY).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
 # ---------------------------------------------------------------- batch outputs
@@ -86,7 +84,7 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
 
 
 class BatchWriter:
-    """Writes per-batch outputs under ``root/<table>/batch_id=<n>``.
+    """Writes per-batch outputs under ``root/<table>/run=<id>/batch_id=<n>``.
 
     A batch whose outputs are complete (marker written last) is skipped when
     replayed; a batch that failed half-way is rewritten.
@@ -95,18 +93,19 @@ class BatchWriter:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.run = "none"
 
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def done_marker(self, batch_id: int) -> str:
-        return f"{self.root}/_batches/batch_id={batch_id}"
+        return f"{self.root}/finished/run={self.run}/batch_id={batch_id}"
 
     def is_done(self, batch_id: int) -> bool:
         return _fs_exists(self.spark, self.done_marker(batch_id) + "/_SUCCESS")
 
     def write(self, name: str, df: DataFrame, batch_id: int, fmt: str = "parquet") -> None:
-        df.write.mode("overwrite").format(fmt).save(f"{self.table(name)}/batch_id={batch_id}")
+        df.write.mode("overwrite").format(fmt).save(f"{self.table(name)}/run={self.run}/batch_id={batch_id}")
 
     def finish(self, batch_id: int) -> None:
         self.spark.range(1).write.mode("overwrite").parquet(self.done_marker(batch_id))
@@ -115,7 +114,28 @@ class BatchWriter:
         path = self.table(name)
         if not _fs_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path).drop("batch_id")
+        if not _fs_exists(self.spark, self.table("finished")):
+            return self.spark.createDataFrame([], schema)
+        # The batches of a run finish in order, so one number per run tells which ones count.
+        last = self.spark.read.parquet(self.table("finished")).groupBy("run").agg(F.max("batch_id").alias("last"))
+        finished = F.lit(False)
+        for r in last.collect():
+            finished = finished | ((F.col("run") == r["run"]) & (F.col("batch_id") <= r["last"]))
+        return self.spark.read.parquet(path).filter(finished).drop("run", "batch_id")
+
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The records of ``batch`` that no earlier batch of any run had, once each.
+
+        Only the offset ranges that the batch covers are looked up.
+        """
+        once = batch.dropDuplicates(RECORD_KEY)
+        seen = self.read("seen", "kafka_partition int, kafka_offset bigint")
+        ranges = batch.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
+        within = F.lit(False)
+        for r in ranges.collect():  # one row per broker partition
+            part = F.col("kafka_partition").eqNullSafe(F.lit(r["kafka_partition"]))
+            within = within | (part & F.col("kafka_offset").between(r["lo"], r["hi"]))
+        return once.join(seen.filter(within), RECORD_KEY, "left_anti")
 
 
 def run_batches(
@@ -125,18 +145,28 @@ def run_batches(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str = "1 second",
+    empty_batches: bool = False,
 ) -> StreamingQuery:
-    """Run ``handle`` on every non-empty micro-batch, exactly once per batch id."""
+    """Run ``handle`` on the new records of every micro-batch, once per batch id.
+
+    Batches without records are passed on only with ``empty_batches``.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        writer.run = _checkpoint_id(batch.sparkSession, checkpoint)
         if writer.is_done(batch_id):
             return
-        if not batch.isEmpty():
-            batch = batch.persist()
+        batch = batch.persist()
+        try:
+            new = writer.unseen(batch, batch_id).persist()
             try:
-                handle(batch, batch_id)
+                if empty_batches or not new.isEmpty():
+                    handle(new, batch_id)
+                    writer.write("seen", new.select(*RECORD_KEY), batch_id)
             finally:
-                batch.unpersist()
+                new.unpersist()
+        finally:
+            batch.unpersist()
         writer.finish(batch_id)
 
     w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -144,6 +174,11 @@ def run_batches(
     return w.start()
 
 
+def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gives a query when it first writes the checkpoint."""
+    return "r" + re.sub(r"[^0-9a-f]", "", spark.read.text(f"{checkpoint}/metadata").first()[0].split(":")[1])
+
+
 def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -153,13 +188,11 @@ def run_to_end(query: StreamingQuery) -> None:
 # ---------------------------------------------------------------- incident detector
 
 INCIDENT_SCHEMA = (
-    "kafka_partition int, kafka_offset bigint, text string, ts timestamp, place_id bigint, "
+    "kafka_partition int, kafka_offset bigint, message_ts timestamp, text string, ts timestamp, place_id bigint, "
     "lat double, lon double, lat_e6 int, lon_e6 int"
 )
 WINDOW_DELTA_SCHEMA = "window_start timestamp, window_end timestamp, n_incidents bigint, n_located bigint"
 CELL_DELTA_SCHEMA = "hour_start timestamp, cell_lat bigint, cell_lon bigint, n_incidents bigint"
-LATE_SCHEMA = "window_start timestamp, window_end timestamp, n_late bigint, watermark timestamp"
-PROGRESS_SCHEMA = "max_ts timestamp"
 
 
 @dataclass
@@ -181,17 +214,19 @@ class IncidentDetector:
         return score_text(posts, "text", self.model)
 
     def incidents(self, batch: DataFrame) -> DataFrame:
-        decoded = decode_posts(batch.select(*RECORD_KEY, "value"), POST_MESSAGE).filter(F.col("text").isNotNull())
-        found = self.score(decoded).filter(F.col("prediction") == 1.0)
+        decoded = decode_posts(batch.select(*RECORD_KEY, "message_ts", "value"), POST_MESSAGE)
+        found = self.score(decoded.filter(F.col("text").isNotNull())).filter(F.col("prediction") == 1.0)
         found = found.select(
             *RECORD_KEY,
+            "message_ts",
             "text",
             parse_service_time(F.col("created_at")).alias("ts"),
             clean_text_spaced(F.col("text")).alias("_clean"),
         )
-        located = geocode(found, "_clean", self.gazetteer, carry=RECORD_KEY + ["text", "ts"])
+        located = geocode(found, "_clean", self.gazetteer, carry=RECORD_KEY + ["message_ts", "text", "ts"])
         return located.select(
             *RECORD_KEY,
+            "message_ts",
             "text",
             "ts",
             "place_id",
@@ -201,15 +236,6 @@ class IncidentDetector:
             "lon_e6",
         )
 
-    def watermark_before(self, batch_id: int):
-        """Event-time watermark at the start of a batch: max ts of earlier batches minus lateness."""
-        progress = self.writer.read("progress", "batch_id bigint, " + PROGRESS_SCHEMA)
-        path = self.writer.table("progress")
-        if _fs_exists(self.spark, path):
-            progress = self.spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-        row = progress.agg(F.max("max_ts").alias("m")).first()
-        return row["m"]
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         inc = self.incidents(batch).persist()
         try:
@@ -234,18 +260,6 @@ class IncidentDetector:
                 .agg(F.count(F.lit(1)).alias("n_incidents")),
                 batch_id,
             )
-            mark = self.watermark_before(batch_id)
-            if mark is not None:
-                cutoff = F.lit(mark) - F.expr(f"INTERVAL {ALLOWED_LATENESS_S} SECONDS")
-                late = timed.filter(win.end <= cutoff)
-                self.writer.write(
-                    "late_deltas",
-                    late.groupBy(win.start.alias("window_start"), win.end.alias("window_end")).agg(
-                        F.count(F.lit(1)).alias("n_late")
-                    ).withColumn("watermark", cutoff),
-                    batch_id,
-                )
-            self.writer.write("progress", timed.agg(F.max("ts").alias("max_ts")), batch_id)
         finally:
             inc.unpersist()
 
@@ -386,10 +400,10 @@ def monitor_batch(writer: BatchWriter, sample: int = 10) -> Callable[[DataFrame,
     """Count a micro-batch and keep a preview of its first decoded texts."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        n = batch.count()
         decoded = decode_posts(batch.select(*RECORD_KEY, "value"), POST_MESSAGE)
-        preview = decoded.orderBy(*RECORD_KEY).limit(sample).select(*RECORD_KEY, "text")
-        writer.write("monitor", preview.select(F.lit(n).cast("long").alias("n_records"), "*"), batch_id)
+        first = decoded.orderBy(*RECORD_KEY).limit(sample).agg(F.collect_list(F.struct(*RECORD_KEY, "text")).alias("r"))
+        preview = first.select(F.explode_outer("r").alias("r")).select("r.*")  # one empty row without records
+        writer.write("monitor", preview.select(F.lit(batch.count()).cast("long").alias("n_records"), "*"), batch_id)
 
     return handle
 
@@ -402,10 +416,12 @@ def run_record_job(
     handler_factory: Callable[[BatchWriter], Callable[[DataFrame, int], None]],
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    empty_batches: bool = False,
 ) -> BatchWriter:
     writer = BatchWriter(spark, f"{work_dir}/out")
     stream = record_stream(spark, messages_path, topic, max_files_per_trigger)
-    q = run_batches(stream, handler_factory(writer), writer, f"{work_dir}/checkpoint", available_now)
+    handler = handler_factory(writer)
+    q = run_batches(stream, handler, writer, f"{work_dir}/checkpoint", available_now, empty_batches=empty_batches)
     if available_now:
         run_to_end(q)
     return writer
