@@ -8,6 +8,7 @@ severity.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from dataclasses import dataclass
@@ -164,13 +165,16 @@ def fit_and_calibrate(features: list[np.ndarray], toxic: np.ndarray, clean_weigh
     """Fit on four fifths of the rows and set the limit for rejecting on the last fifth.
 
     The limit is the one with the best F1 there, where each clean row stands for
-    ``clean_weight`` rows. Without toxic rows to set it on, it stays at one half.
+    ``clean_weight`` rows. If that fifth lacks toxic or clean rows, the limit is one
+    half; if all rows do, nothing is rejected.
     """
     held = np.arange(len(features)) % 5 == 4
     telling = telling_features([f for f, h in zip(features, held) if not h], toxic[~held])
     features = [f[telling[f]] for f in features]
     grades = severity_grades(features, toxic)
     model = fit_ordinal([f for f, h in zip(features, held) if not h], grades[~held], GRADES)
+    if not toxic.any() or toxic.all():
+        model.reject_at = math.inf
     sums = np.array([model.weights[f].sum() for f, h in zip(features, held) if h])
     truth = toxic[held]
     if truth.any() and not truth.all():
