@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm.tables import free_name, read_documents, stage_table
+from trafficlens.llm.tables import ScratchTables, free_name, read_documents, stage_table
 
 PASSAGE_BYTES = 200
 # Places that share an anchor, as a share of the passage length.
@@ -69,7 +69,7 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 def anchored_suffixes(texts: DataFrame, length: int) -> DataFrame:
     """``texts (row, text)`` -> one row per anchor.
 
-    ``suffix`` orders the suffixes: their first bytes, then a hash of the part
+    ``suffix`` orders the suffixes: their first two bytes, then a hash of the part
     that equal passages must share. ``around`` is a hash of all passages that
     the anchor stands for, and ``first`` and ``last`` are their starts.
     """
@@ -85,7 +85,7 @@ def anchored_suffixes(texts: DataFrame, length: int) -> DataFrame:
                     piece = data[begin : begin + PIECE_BYTES + length - 1]
                     place, first, last = anchors(piece, length)
                     for p, a, b in zip(place.tolist(), first.tolist(), last.tolist()):
-                        suffix.append(piece[p : p + 4] + digest(piece[p : p + shared]).to_bytes(8, "big"))
+                        suffix.append(piece[p] << 56 | piece[p + 1] << 48 | digest(piece[p : p + shared]) >> 16)
                         around.append(digest(piece[a : b + length], seed=p - a))
                     rows.append(np.full(len(place), row))
                     firsts.append(first + begin)
@@ -93,7 +93,7 @@ def anchored_suffixes(texts: DataFrame, length: int) -> DataFrame:
             if suffix:
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(suffix, pa.binary()),
+                        pa.array(np.array(suffix, dtype=np.uint64).view(np.int64)),
                         pa.array(np.array(around, dtype=np.uint64).view(np.int64)),
                         pa.array(np.concatenate(rows).astype(np.int64)),
                         pa.array(np.concatenate(firsts).astype(np.int32)),
@@ -102,27 +102,30 @@ def anchored_suffixes(texts: DataFrame, length: int) -> DataFrame:
                     names=["suffix", "around", "row", "first", "last"],
                 )
 
-    return texts.mapInArrow(build, "suffix binary, around long, row long, first int, last int")
+    return texts.mapInArrow(build, "suffix long, around long, row long, first int, last int")
 
 
 @dataclass
 class SuffixIndex:
     """Sorted suffix tables ``(suffix, around, n, witness)`` of growing size.
 
-    ``n`` counts equal surroundings and ``witness`` is the smallest place that has them.
+    ``n`` counts equal surroundings and ``witness`` stands for one place that has them.
     """
 
+    scratch: ScratchTables
     levels: list[tuple[int, DataFrame]] = field(default_factory=list)
 
     def add(self, suffixes: DataFrame) -> None:
         """Sort a batch and merge it with the tables that are no larger, one after the other."""
-        witness = F.struct("row", "first")
+        witness = F.xxhash64("row", "first")
         table = suffixes.groupBy("suffix", "around").agg(F.count(F.lit(1)).alias("n"), F.min(witness).alias("witness"))
-        table = stage_table(table.sortWithinPartitions("suffix"), "suffixes")
+        table = self.scratch.stage(table.sortWithinPartitions("suffix"), "suffixes")
         size = table.count()
         while self.levels and self.levels[-1][0] <= 2 * size:
             _, other = self.levels.pop()
-            table = stage_table(_merged(table, other).sortWithinPartitions("suffix"), "suffixes")
+            merged = self.scratch.stage(_merged(table, other).sortWithinPartitions("suffix"), "suffixes")
+            self.scratch.drop(table, other)
+            table = merged
             size = table.count()
         self.levels.append((size, table))
 
@@ -145,15 +148,18 @@ def repeated_passages(texts: DataFrame, length: int = PASSAGE_BYTES, batches: in
 
     ``texts`` holds ``row`` (unique) and ``text`` (not null).
     """
-    suffixes = stage_table(anchored_suffixes(texts, length).withColumn("batch", F.pmod(F.xxhash64("row"), F.lit(batches))), "anchors")
-    index = SuffixIndex()
+    scratch = ScratchTables()
+    batch_of = F.pmod(F.xxhash64("row"), F.lit(batches)).cast("int")
+    suffixes = scratch.stage(anchored_suffixes(texts, length).withColumn("batch", batch_of), "anchors")
+    index = SuffixIndex(scratch)
     for batch in range(batches):
         index.add(suffixes.where(F.col("batch") == batch).drop("batch"))
     met = suffixes.drop("batch").join(index.repeated(), ["suffix", "around"])
     # Equal surroundings: every passage here is repeated. Other surroundings: one place for each asks.
-    asks = (F.col("kinds") > 1) & (F.struct("row", "first") == F.col("witness"))
+    asks = (F.col("kinds") > 1) & (F.xxhash64("row", "first") == F.col("witness"))
     found = met.select("row", "first", "last", (F.col("n") > 1).alias("sure"), asks.alias("asks"))
-    found = stage_table(found.where("sure or asks"), "repeats")
+    found = scratch.stage(found.where("sure or asks"), "repeats")
+    scratch.drop(suffixes, *(table for _, table in index.levels))
 
     ranges = found.where("asks").groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     digest = xxhash.xxh3_64_intdigest
@@ -170,12 +176,14 @@ def repeated_passages(texts: DataFrame, length: int = PASSAGE_BYTES, batches: in
                 )
 
     asked = texts.join(ranges, "row").select("row", "text", "ranges")
-    asked = stage_table(asked.mapInArrow(passages, "passage long, row long, start int"), "passages")
+    asked = scratch.stage(asked.mapInArrow(passages, "passage long, row long, start int"), "passages")
     # A sure range does not ask again, but its witness does, so a passage seen twice here is repeated.
     twice = asked.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("passage")
     single = asked.join(twice, "passage").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
     runs = found.where("sure").select("row", "first", "last").unionByName(single)
-    return runs.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+    runs = stage_table(runs.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("starts")), "runs")
+    scratch.drop(found, asked)
+    return runs
 
 
 def removed_runs(starts: list[dict] | None, length: int) -> list[tuple[int, int]]:

@@ -24,6 +24,29 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class ScratchTables:
+    """Tables that a job writes for itself and deletes once later tables replace them."""
+
+    def __init__(self) -> None:
+        self._held: list[tuple[DataFrame, str]] = []
+
+    def stage(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Like ``stage_table``, and remembered for ``drop``."""
+        spark = df.sparkSession
+        path = new_work_dir(spark, purpose)
+        df.write.option("compression", "zstd").parquet(path)
+        table = spark.read.schema(df.schema).parquet(path)
+        self._held.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that this object wrote; others are left alone."""
+        for table, path in [x for x in self._held if any(x[0] is t for t in tables)]:
+            folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+            self._held = [x for x in self._held if x[0] is not table]
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """A column name that ``df`` does not have yet, in any letter case."""
     taken = {c.lower() for c in df.columns}
