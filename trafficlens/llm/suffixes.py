@@ -177,6 +177,7 @@ def repeated_passages(texts: DataFrame, length: int = PASSAGE_BYTES, batches: in
 
     asked = texts.join(ranges, "row").select("row", "text", "ranges")
     asked = scratch.stage(asked.mapInArrow(passages, "passage long, row long, start int"), "passages")
+    scratch.drop()
     # A sure range does not ask again, but its witness does, so a passage seen twice here is repeated.
     twice = asked.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("passage")
     single = asked.join(twice, "passage").select("row", F.col("start").alias("first"), F.col("start").alias("last"))

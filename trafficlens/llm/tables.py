@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +42,17 @@ class ScratchTables:
         return table
 
     def drop(self, *tables: DataFrame) -> None:
-        """Delete tables that this object wrote; others are left alone."""
+        """Delete tables that this object wrote; others are left alone.
+
+        Spark deletes the shuffle files of finished steps only when the driver
+        collects its garbage, so that is asked for too.
+        """
         for table, path in [x for x in self._held if any(x[0] is t for t in tables)]:
             folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
             self._held = [x for x in self._held if x[0] is not table]
+        gc.collect()
+        SparkSession.active()._jvm.System.gc()
 
 
 def free_name(df: DataFrame, name: str) -> str:
