@@ -36,9 +36,14 @@ def spots(text: Column) -> Column:
     chain = f"(?<= )(?=({anchor}(?:{anchor})*+[^ ]++ (?:(?:{anchor})*+[^ ]++ )?)){anchor}"
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
     plain = F.concat(F.lit(" ^ "), F.ltrim(words), F.lit(" "))
-    found = F.regexp_extract_all(plain, F.lit(chain), F.lit(1))
-    found = F.when(F.size(found) > 0, found).otherwise(F.array(plain))
-    return F.array_sort(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
+
+    def found(words: Column) -> Column:
+        both = F.array(F.regexp_extract_all(words, F.lit(chain), F.lit(1)), F.array(words))
+        return F.filter(both, lambda a: F.size(a) > 0)[0]
+
+    # The one-element array makes Spark prepare and search each text once only.
+    strings = F.transform(F.array(plain), found)[0]
+    return F.array_sort(F.array_distinct(F.transform(strings, lambda s: F.xxhash64(s))))
 
 
 def fingerprint(spot_set: Column) -> Column:
