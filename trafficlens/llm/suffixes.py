@@ -10,8 +10,9 @@ and stand side by side in the sorted order.
 The index is a family of sorted suffix tables. A new batch is sorted and scanned
 against the tables that exist; tables of about equal size are merged, so their
 number grows with the logarithm of the batches and a suffix is rewritten as
-rarely. Suffixes whose surroundings differ only show that passages may be equal;
-those are compared in full, by the hashes of their passages.
+rarely. Suffixes whose surroundings differ only show that passages may be equal.
+Neighbouring passages have most of their bytes in common, so these shared parts are
+compared first, and only where they repeat the passages themselves, by their hashes.
 """
 
 from __future__ import annotations
@@ -32,9 +33,12 @@ PASSAGE_BYTES = 200
 # Places that share an anchor, as a share of the passage length.
 WINDOW_SHARE = 0.75
 BATCHES = 2
+# Neighbouring passages that are first compared by the bytes they share, as a share of the passage length.
+GROUP_SHARE = 0.08
 # Low bits of the anchor order that hold the place; longer texts are cut into pieces that overlap.
 PLACE_BITS = 28
 PIECE_BYTES = 1 << 22
+ROWS_PER_BATCH = 1 << 16
 
 
 def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,7 +82,7 @@ def anchored_suffixes(texts: DataFrame, length: int) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            suffix, around, rows, firsts, lasts = [], [], [], [], []
+            suffix, around, rows, firsts, lasts, places = [], [], [], [], [], []
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = text.as_py().encode("utf-8", "replace")
                 for begin in range(0, max(1, len(data) - length + 1), PIECE_BYTES):
@@ -90,6 +94,7 @@ def anchored_suffixes(texts: DataFrame, length: int) -> DataFrame:
                     rows.append(np.full(len(place), row))
                     firsts.append(first + begin)
                     lasts.append(last + begin)
+                    places.append(place + begin)
             if suffix:
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -98,11 +103,57 @@ def anchored_suffixes(texts: DataFrame, length: int) -> DataFrame:
                         pa.array(np.concatenate(rows).astype(np.int64)),
                         pa.array(np.concatenate(firsts).astype(np.int32)),
                         pa.array(np.concatenate(lasts).astype(np.int32)),
+                        pa.array(np.concatenate(places).astype(np.int32)),
                     ],
-                    names=["suffix", "around", "row", "first", "last"],
+                    names=["suffix", "around", "row", "first", "last", "place"],
                 )
 
-    return texts.mapInArrow(build, "suffix long, around long, row long, first int, last int")
+    return texts.mapInArrow(build, "suffix long, around long, row long, first int, last int, place int")
+
+
+def shared_parts(texts: DataFrame, ranges: DataFrame, length: int, group: int) -> DataFrame:
+    """Hashes of the bytes that up to ``group`` neighbouring passages have in common.
+
+    ``ranges (row, first, last, place)`` are passage starts with their anchor.
+    Groups are counted from the anchor, so equal passages fall into equal groups
+    and a part that occurs once rules out its whole group. With one passage to a
+    group the part is the passage. Returns ``(part, row, first, last, place)``.
+    """
+    digest = xxhash.xxh3_64_intdigest
+    names = ["part", "row", "first", "last", "place"]
+
+    def table(parts: list[int], others: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
+        numbers = np.array(others, dtype=np.int64).T
+        columns = [pa.array(np.array(parts, dtype=np.uint64).view(np.int64)), pa.array(numbers[0])]
+        return pa.RecordBatch.from_arrays([*columns, *(pa.array(n.astype(np.int32)) for n in numbers[1:])], names=names)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[int] = []
+        others: list[tuple[int, int, int, int]] = []
+        for batch in batches:
+            for row, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                data = text.as_py().encode("utf-8", "replace")
+                for span in spans.as_py():
+                    first, last, place = span["first"], span["last"], span["place"]
+                    for end in range(place - (place - last) // group * group, first - 1, -group):
+                        begin = end - group + 1
+                        parts.append(digest(data[end : begin + length]))
+                        others.append((row, max(begin, first), min(end, last), place))
+                if len(parts) >= ROWS_PER_BATCH:
+                    yield table(parts, others)
+                    parts, others = [], []
+        if parts:
+            yield table(parts, others)
+
+    spans = ranges.groupBy("row").agg(F.collect_list(F.struct("first", "last", "place")).alias("spans"))
+    asked = texts.join(spans, "row").select("row", "text", "spans")
+    return asked.mapInArrow(build, "part long, row long, first int, last int, place int")
+
+
+def _repeated(parts: DataFrame) -> DataFrame:
+    """The ranges whose part occurs more than once."""
+    twice = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
+    return parts.join(twice, "part").drop("part")
 
 
 @dataclass
@@ -157,33 +208,22 @@ def repeated_passages(texts: DataFrame, length: int = PASSAGE_BYTES, batches: in
     met = suffixes.drop("batch").join(index.repeated(), ["suffix", "around"])
     # Equal surroundings: every passage here is repeated. Other surroundings: one place for each asks.
     asks = (F.col("kinds") > 1) & (F.xxhash64("row", "first") == F.col("witness"))
-    found = met.select("row", "first", "last", (F.col("n") > 1).alias("sure"), asks.alias("asks"))
+    found = met.select("row", "first", "last", "place", (F.col("n") > 1).alias("sure"), asks.alias("asks"))
     found = scratch.stage(found.where("sure or asks"), "repeats")
     scratch.drop(suffixes, *(table for _, table in index.levels))
 
-    ranges = found.where("asks").groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    digest = xxhash.xxh3_64_intdigest
-
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-                data = text.encode("utf-8", "replace")
-                places = np.unique(np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans]))
-                hashes = np.array([digest(data[i : i + length]) for i in places.tolist()], dtype=np.uint64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(np.full(len(places), row)), pa.array(places.astype(np.int32))],
-                    names=["passage", "row", "start"],
-                )
-
-    asked = texts.join(ranges, "row").select("row", "text", "ranges")
-    asked = scratch.stage(asked.mapInArrow(passages, "passage long, row long, start int"), "passages")
-    scratch.drop()
     # A sure range does not ask again, but its witness does, so a passage seen twice here is repeated.
-    twice = asked.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("passage")
-    single = asked.join(twice, "passage").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
-    runs = found.where("sure").select("row", "first", "last").unionByName(single)
+    asked = found.where("asks").select("row", "first", "last", "place")
+    written = [found]
+    for group in sorted({max(1, int(length * GROUP_SHARE)), 1}, reverse=True):
+        parts = scratch.stage(shared_parts(texts, asked, length, group), "parts")
+        scratch.drop()
+        asked = scratch.stage(_repeated(parts), "asked")
+        scratch.drop(parts)
+        written.append(asked)
+    runs = found.where("sure").select("row", "first", "last").unionByName(asked.select("row", "first", "last"))
     runs = stage_table(runs.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("starts")), "runs")
-    scratch.drop(found, asked)
+    scratch.drop(*written)
     return runs
 
 
