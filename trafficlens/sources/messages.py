@@ -84,8 +84,16 @@ def ascii_text(value: Column) -> Column:
 
 
 def as_object(json_text: Column) -> Column:
-    """A JSON object as map<string, variant>; null when the text is not one."""
-    return variant_object(F.try_parse_json(json_text))
+    """A JSON object as map<string, variant>; null when the text is not one.
+
+    The parser stops after the first value. So the text is read as an element of
+    an array whose next element is the text's hash: anything else after the
+    object takes the place of the hash or breaks the array. An object that
+    repeats a key counts as one only with ``spark.sql.variant.allowDuplicateKeys``.
+    """
+    mark = F.xxhash64(json_text)
+    both = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", _OBJECT))
 
 
 def variant_object(v: Column) -> Column:
@@ -143,13 +151,13 @@ def parse_status(records: DataFrame) -> DataFrame:
     return records.withColumn("status", F.from_json(utf8_text(F.col("value")), RAW_STATUS))
 
 
-
 def field_paths(records: DataFrame, key_cols: list[str]) -> DataFrame:
     """(key_cols..., field_path, non_null) for every field of every JSON object.
 
     Nested objects are walked level by level (not inside arrays); each level
     is one ``explode`` over the previous level's object-valued fields. Records
-    that are not JSON objects yield one ``_corrupt_record`` path.
+    that are not JSON objects yield one ``_corrupt_record`` path. A path that a
+    record holds twice (a key ``a.b`` beside a key ``b`` inside ``a``) counts once.
     """
     objects = records.select(*key_cols, as_object(utf8_text(F.col("value"))).alias("_m"))
     corrupt = objects.filter(F.col("_m").isNull()).select(
@@ -175,4 +183,4 @@ def field_paths(records: DataFrame, key_cols: list[str]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.groupBy(*key_cols, "field_path").agg(F.max("non_null").alias("non_null"))
