@@ -27,7 +27,7 @@ from trafficlens.operators.dedupe import first_capture
 from trafficlens.operators.geocode import geocode, normalize_key
 from trafficlens.operators.labels import fit_vocabulary, with_terms, distinct_posts
 from trafficlens.operators.scoring import score_text
-from trafficlens.session import small_side, use_utc
+from trafficlens.session import new_work_dir, small_side, use_utc, write_new_table
 from trafficlens.sources.tables import read_gazetteer, read_labeled_posts, read_statuses
 
 # The 13 phrases of the live incident feed: 'traffic nyc' and every pair of
@@ -79,9 +79,9 @@ def normalize_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive with one row per status (its first capture) and capture counts."""
+    """Write the archive with one row per status (its first capture) and capture counts."""
     use_utc(spark)
-    return first_capture(read_statuses(spark, data_dir), with_counts=True)
+    return write_new_table(first_capture(read_statuses(spark, data_dir), with_counts=True), "archive")
 
 
 def collapse_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,12 +158,6 @@ def corpus_rows(statuses: DataFrame, query: str = CORPUS_QUERY, lang: str = CORP
     )
 
 
-def collect_traffic_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """English 'traffic nyc' posts, cleaned and time-stamped: the corpus snapshot."""
-    s = _statuses(spark, data_dir, ["status_id", "created_at", "text", "lang", "received_at", "captured_via"])
-    return corpus_rows(s)
-
-
 # ---------------------------------------------------------------- messages
 
 
@@ -172,7 +166,10 @@ def _message_json(fields: dict) -> F.Column:
 
 
 def publish_clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned post messages {text, created_at, geo, coordinates} as JSON."""
+    """Publish cleaned posts {text, created_at, geo, coordinates} as files of JSON lines.
+
+    Returns the messages with the status each one stands for.
+    """
     s = _one_per_status(spark, data_dir, ["text", "created_at", "geo", "coordinates"], text_required=True)
     msg = _message_json(
         {
@@ -182,7 +179,9 @@ def publish_clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
             "coordinates": F.col("coordinates"),
         }
     )
-    return s.select("status_id", msg.alias("message"))
+    messages = write_new_table(s.select("status_id", msg.alias("message")), "messages")
+    messages.select("message").write.text(new_work_dir(spark, "message-lines"))
+    return messages
 
 
 def publish_v1_messages(spark: SparkSession, data_dir: str) -> DataFrame:

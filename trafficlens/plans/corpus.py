@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.operators.regions import _ensure_checkpoint_dir
 from trafficlens.plans.archive import corpus_rows
-from trafficlens.session import use_utc
+from trafficlens.session import new_work_dir, use_utc
 from trafficlens.sinks.tables import read_corpus, write_corpus_snapshot
 from trafficlens.sources.tables import read_statuses
 from trafficlens.streaming.jobs import _fs_exists
@@ -31,6 +31,11 @@ def collect_corpus(spark: SparkSession, data_dir: str, corpus_path: str) -> Data
     return read_corpus(spark, corpus_path)
 
 
+def collect_traffic_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a first corpus snapshot: English 'traffic nyc' posts, cleaned and time-stamped."""
+    return collect_corpus(spark, data_dir, new_work_dir(spark, "corpus"))
+
+
 def _mark_path(corpus_path: str) -> str:
     return corpus_path.rstrip("/") + "_complete_until"
 

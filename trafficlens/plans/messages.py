@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.operators.dedupe import distinct_records
-from trafficlens.session import use_utc
+from trafficlens.session import use_utc, write_new_table
 from trafficlens.sources.messages import POST_MESSAGE, decode_posts, field_paths, validate_statuses
 from trafficlens.sources.tables import read_status_messages
 
@@ -27,9 +27,14 @@ def decode_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each firehose record (copies once) with valid / reject_reason."""
+    """Each firehose record (copies once) with valid / reject_reason.
+
+    Rejected records are also written to a quarantine table, with their value.
+    """
     records = distinct_records(_topic(spark, data_dir, FIREHOSE_TOPIC).select("kafka_partition", "kafka_offset", "value"))
-    return validate_statuses(records).select("kafka_partition", "kafka_offset", "valid", "reject_reason")
+    checked = validate_statuses(records)
+    write_new_table(checked.where("not valid").drop("valid"), "quarantine")
+    return checked.select("kafka_partition", "kafka_offset", "valid", "reject_reason")
 
 
 def profile_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
