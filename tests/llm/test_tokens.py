@@ -73,6 +73,36 @@ def test_segmentations_are_distinct_and_drawn_by_their_chances():
 
 def test_segmentations_decode_to_the_text(on_disk, odd_rows):
     docs = on_disk(odd_rows)
-    got = pieces.sample_segmentations(docs, ["doc_id"], docs["text"], pieces.default_model(), samples=3).collect()
+    got = pieces.sample_segmentations(docs, ["doc_id"], docs["text"], pieces.default_model(), samples=3)
+    got = pieces.decode_ids(got, pieces.default_model()).collect()
     assert {(r.doc_id, r.decoded) for r in got} == {(i, t or "") for i, t in odd_rows}
     assert all(r.log_inclusion <= 0 for r in got)
+
+
+def test_a_text_has_the_same_samples_alone_and_among_others():
+    sampler = pieces.PieceSampler(pieces.default_model())
+    texts = ["", "the old mill", "  two  spaces ", "naïve 😀一\U0001f9ff x", "a" * 300, "the old mill", "\n"]
+    together = sampler.sample_texts(texts, [3, 4, 5, 6, 7, 4, 9], 5)
+    parts = np.split(together.ids, np.cumsum(together.n_ids)[:-1])
+    for i, (text, seed) in enumerate(zip(texts, [3, 4, 5, 6, 7, 4, 9])):
+        alone = sampler.sample(text, 5, seed)
+        assert [s.ids for s in alone] == [parts[n].tolist() for n in np.flatnonzero(together.text == i)]
+        assert len({tuple(s.ids) for s in alone}) == len(alone) == (5 if text.strip() else 1)
+        assert {sampler.decode(s.ids) for s in alone} == {text}
+    assert len(sampler.sample_texts([], [], 5).text) == 0
+
+
+def test_later_samples_follow_sampling_without_replacement():
+    sampler = pieces.PieceSampler(pieces.default_model())
+    every = {tuple(s.ids): math.exp(s.log_probability) for s in sampler.sample("is it", 1000, 0)}
+    drawn = sampler.sample_texts(["is it"] * 20_000, list(range(20_000)), 3)
+    parts = np.split(drawn.ids, np.cumsum(drawn.n_ids)[:-1])
+    seen = collections.Counter((drawn.number[i], tuple(ids.tolist())) for i, ids in enumerate(parts))
+    for ids, p in every.items():
+        second = sum(q * p / (1 - q) for other, q in every.items() if other != ids)
+        third = sum(
+            q * r / (1 - q) * p / (1 - q - r)
+            for a, q in every.items() for b, r in every.items() if len({a, b, ids}) == 3
+        )
+        for number, chance in ((1, p), (2, second), (3, third)):
+            assert abs(seen[number, ids] / 20_000 - chance) < 0.02

@@ -3,28 +3,30 @@
 Training on varied segmentations makes a model robust to how words are cut.
 A text's possible segmentations form a lattice. Each gets a Gumbel-perturbed
 log-probability; the ``samples`` highest are a sample without replacement. The
-search finds them in order without listing the others: a partial segmentation's
-priority is the highest perturbed value below it, which can be drawn top-down,
-since the backward sums over the lattice give the weight of all its completions.
+search finds them in order without listing the others: it keeps sets of
+segmentations, each with the highest perturbed value in it, and opens the best
+one. That value can be drawn top-down, since the backward sums over the lattice
+give the weight of all ways to go on.
+
+Many texts are searched at once: every step is an array operation over all of them.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 import os
-from bisect import bisect_right
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute
 import sentencepiece
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 MODEL_FILE = "piece_bpe_32k.model"
 SAMPLES = 4
@@ -32,9 +34,12 @@ SEED = 7
 SPACE = "▁"
 # Characters without a piece of their own are spelt in bytes, at the weight of a rare piece.
 BYTE_WEIGHT = -15.0
-UNITS_REMEMBERED = 100_000
 # No piece holds a space after another character, so a text can be cut there.
-UNIT = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Texts are searched together until they hold this many characters.
+CHARACTERS_AT_ONCE = 2_000_000
+# Which choices of a place are used up is kept in the bits of one integer.
+LONGEST_PIECE = 63
 
 
 @dataclass
@@ -45,11 +50,55 @@ class Sample:
     log_inclusion: float
 
 
+@dataclass
+class Drawn:
+    """Samples of several texts; the ids of all samples lie end to end."""
+
+    text: np.ndarray
+    number: np.ndarray
+    ids: np.ndarray
+    n_ids: np.ndarray
+    log_probability: np.ndarray
+    log_inclusion: np.ndarray
+
+
+@dataclass
+class Lattice:
+    """Choices of the next piece at every place of some units, and at their ends, where there are none."""
+
+    unit_start: np.ndarray
+    first: np.ndarray
+    choices: np.ndarray
+    piece: np.ndarray
+    step: np.ndarray
+    log_chance: np.ndarray
+    # Of all other choices at the same place together.
+    log_others: np.ndarray
+    sums: np.ndarray
+
+    def left(self, place: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The choices at some places: row, rank and log-chance (none if taken), and where each row starts."""
+        n = self.choices[place]
+        starts = np.cumsum(n) - n
+        row = np.repeat(np.arange(len(place)), n)
+        rank = np.arange(len(row)) - starts[row]
+        used = (taken[row] >> rank) & 1 == 1
+        return row, rank, np.where(used, -np.inf, self.log_chance[self.first[place][row] + rank]), starts
+
+
 def default_model() -> str:
     """The model file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def _uniform(state: np.ndarray, draw: int) -> np.ndarray:
+    """Numbers between 0 and 1 that depend on the states and the number of the draw alone."""
+    x = state + np.uint64(draw * 0xD1342543DE82EF95 % 2**64)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(12)) * 2.0**-52 + 2.0**-53
+
+
 class PieceSampler:
     """Draws segmentations with the pieces of a model file.
 
@@ -59,127 +108,278 @@ class PieceSampler:
 
     def __init__(self, model_file: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        self._pieces: dict[str, tuple[tuple[int, ...], float]] = {}
+        self._spelt: list[tuple[int, ...]] = []
+        self._weights: list[float] = []
+        self._lengths: list[int] = []
+        # Unknown characters that have come up so far, with their numbers.
+        self._characters: dict[int, int] = {}
+        numbers: dict[str, int] = {}
         for i in range(self.model.get_piece_size()):
             if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i)):
-                rank = max(0.0, -self.model.get_score(i))
-                self._pieces[self.model.id_to_piece(i)] = ((i,), -math.log(rank + 3.0))
-        self._beginnings = {piece[:n] for piece in self._pieces for n in range(1, len(piece) + 1)}
-        self._bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self._units: dict[str, list[tuple]] = {}
+                piece = self.model.id_to_piece(i)
+                numbers[piece] = self._add((i,), -math.log(max(0.0, -self.model.get_score(i)) + 3.0), len(piece))
+        if max(self._lengths) > LONGEST_PIECE:
+            raise ValueError(f"{model_file} has pieces of more than {LONGEST_PIECE} characters")
+        # A tree of all beginnings of pieces: (beginning, next character) leads to a longer one.
+        nodes = {"": 0}
+        for piece in numbers:
+            for n in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:n], len(nodes))
+        branches = sorted((nodes[s[:-1]] << 21 | ord(s[-1]), node, numbers.get(s, -1)) for s, node in nodes.items() if s)
+        self._branches, self._nodes, self._pieces = np.array(branches, dtype=np.int64).T.copy()
 
-    def _lattice(self, unit: str) -> list[tuple]:
-        """For each place in a unit, the pieces that may come next.
+    def _add(self, ids: tuple[int, ...], weight: float, length: int) -> int:
+        self._spelt.append(ids)
+        self._weights.append(weight)
+        self._lengths.append(length)
+        return len(self._spelt) - 1
 
-        Per place: their chances summed up, the chances, their logarithms, those of
-        all other pieces together, the pieces' lengths and their ids.
-        """
-        known = self._units.get(unit)
-        if known is not None:
-            return known
-        n, pieces, beginnings, exp = len(unit), self._pieces, self._beginnings, math.exp
-        below = [0.0] * (n + 1)
-        steps: list[tuple] = [()] * n
-        for at in range(n - 1, -1, -1):
-            found = []
-            for end in range(at + 1, n + 1):
-                part = unit[at:end]
-                if part not in beginnings and end > at + 1:
-                    break
-                piece = pieces.get(part)
-                if piece is None and end == at + 1:
-                    spelt = tuple(self._bytes[b] for b in unit[at].encode("utf-8", "replace"))
-                    piece = (spelt, BYTE_WEIGHT * len(spelt))
-                if piece is not None:
-                    found.append((piece[1] + below[end], end - at, piece[0]))
-            most = max(found)[0]
-            below[at] = most + math.log(sum([exp(w - most) for w, _, _ in found]))
-            logs = [w - below[at] for w, _, _ in found]
-            chances = [exp(w) for w in logs]
-            others = [math.log(1 - c) if len(found) > 1 and c < 1 - 1e-12 else None for c in chances]
-            steps[at] = (list(accumulate(chances)), chances, logs, others, [e for _, e, _ in found], [i for _, _, i in found])
-        if len(self._units) >= UNITS_REMEMBERED:
-            self._units.clear()
-        self._units[unit] = steps
-        return steps
+    def _spell(self, character: int) -> int:
+        """The number of a character that is spelt in bytes."""
+        if character not in self._characters:
+            ids = tuple(self.model.piece_to_id(f"<0x{b:02X}>") for b in chr(character).encode())
+            self._characters[character] = self._add(ids, BYTE_WEIGHT * len(ids), 1)
+        return self._characters[character]
 
-    def sample(self, text: str, samples: int, seed: int) -> list[Sample]:
-        """At most ``samples`` different segmentations, the highest perturbed value first.
+    def _lattice(self, units: list[str]) -> Lattice:
+        # Each unit's characters, then a place for its end.
+        sizes = np.array([len(u) + 1 for u in units], dtype=np.int64)
+        codes = np.frombuffer("".join([u + "\n" for u in units]).encode("utf-32-le"), dtype="<u4").astype(np.int64)
+        to_end = np.repeat(np.cumsum(sizes) - 1, sizes) - np.arange(len(codes))
+        at = np.flatnonzero(to_end)
+        node = np.zeros(len(at), dtype=np.int64)
+        places, found = [], []
+        depth = 0
+        while len(at):
+            key = node << 21 | codes[at + depth]
+            branch = np.minimum(np.searchsorted(self._branches, key), len(self._branches) - 1)
+            known = self._branches[branch] == key
+            number = np.where(known, self._pieces[branch], -1)
+            if depth == 0:
+                rare = np.flatnonzero(number < 0)
+                characters, which = np.unique(codes[at[rare]], return_inverse=True)
+                number[rare] = np.array([self._spell(c) for c in characters.tolist()], dtype=np.int64)[which]
+            places.append(at[number >= 0])
+            found.append(number[number >= 0])
+            depth += 1
+            longer = known & (to_end[at] > depth)
+            at, node = at[longer], self._nodes[branch[longer]]
+        # Long pieces first: they are chosen most often.
+        place = np.concatenate([np.zeros(0, dtype=np.int64), *places[::-1]])
+        order = np.argsort(place, kind="stable")
+        place, piece = place[order], np.concatenate([np.zeros(0, dtype=np.int64), *found[::-1]])[order]
+        choices = np.bincount(place, minlength=len(codes))
+        first = np.cumsum(choices) - choices
+        step = np.array(self._lengths)[piece]
+        log = np.array(self._weights)[piece]
+
+        # The weight of all ways from a place to the unit's end, by the distance to that end.
+        distance = to_end[place]
+        order = np.argsort(distance, kind="stable")
+        limits = np.cumsum(np.bincount(distance, minlength=1))
+        below = np.zeros(len(choices))
+        for a, b in zip(limits[:-1], limits[1:]):
+            some = order[a:b]
+            starts = np.flatnonzero(np.diff(place[some], prepend=-1))
+            ways = log[some] + below[place[some] + step[some]]
+            below[place[some[starts]]] = np.logaddexp.reduceat(ways, starts)
+        log_chance = np.minimum(log + below[place + step] - below[place], 0.0)
+        chance = np.exp(log_chance)
+        with np.errstate(divide="ignore"):
+            log_others = np.log1p(-chance)
+        lattice = Lattice(
+            np.cumsum(sizes) - sizes, first, choices, piece, step, log_chance, log_others, np.cumsum(chance)
+        )
+        # Close to 1 the difference is inexact, so the others are summed up.
+        near = np.flatnonzero(chance > 0.99)
+        if len(near):
+            _, _, logs, starts = lattice.left(place[near], np.int64(1) << (near - first[place[near]]))
+            log_others[near] = np.logaddexp.reduceat(logs, starts)
+        return lattice
+
+    def sample_texts(self, texts: list[str], seeds: list[int], samples: int) -> Drawn:
+        """At most ``samples`` different segmentations of each text, the highest perturbed value first.
 
         A text with fewer segmentations returns them all. The empty text has one,
-        without ids.
+        without ids. A text's samples depend on it and its seed alone.
         """
-        places: list[tuple] = []
-        for unit in UNIT.findall(self.model.normalize(text)):
-            places += self._units.get(unit) or self._lattice(unit)
-        random = np.random.Generator(np.random.PCG64(seed))
-        top = -math.log(-math.log(random.random()))
-        # An entry: what is left at one place of a path after taking out some pieces.
-        queue: list[tuple] = [(-top, 0, [], 0.0, frozenset())]
-        found: list[tuple[list[int], float]] = []
-        count = 0
-        while queue and len(found) < samples:
-            value, _, path, start, taken = heapq.heappop(queue)
-            value = -value
-            at = sum([step for step, _ in path])
-            kept = len(path)
-            path, logs, rest = list(path), [start], []
-            draws = iter(random.random(len(places) - at).tolist())
-            if taken:
-                # Only here some pieces are used up; the others share the chance that is left.
-                _, chances, own, _, steps, _ = places[at]
-                left = [0.0 if i in taken else c for i, c in enumerate(chances)]
-                sums = list(accumulate(left))
-                pick = bisect_right(sums, next(draws) * sums[-1], 0, max(i for i, c in enumerate(left) if c))
-                others = math.fsum(left[:pick] + left[pick + 1 :])
-                if others > 0:
-                    rest.append((kept, math.log(others) + start, taken | {pick}))
-                path.append((steps[pick], pick))
-                logs.append(start + own[pick])
-                at += steps[pick]
-            total, end = logs[-1], len(places)
-            while at < end:
-                sums, _, own, others, steps, _ = places[at]
-                pick = bisect_right(sums, next(draws), 0, len(sums) - 1)
-                if others[pick] is not None:
-                    rest.append((len(path), others[pick] + total, pick))
-                step = steps[pick]
-                path.append((step, pick))
-                total += own[pick]
-                logs.append(total)
-                at += step
-            found.append((path, logs[-1]))
-            if rest:
-                # The best of the others, given that it lies below the one just found.
-                middle = np.array([r[1] for r in rest])
-                noise = -np.log(random.random(len(rest)))
-                best = middle - np.logaddexp(middle - value, np.log(noise))
-                for i in np.argsort(-best)[: samples + 1 - len(found)]:
-                    count += 1
-                    length, _, out = rest[i]
-                    out = out if isinstance(out, frozenset) else frozenset([out])
-                    heapq.heappush(queue, (-float(best[i]), count, path[:length], logs[length - kept], out))
-        limit = -queue[0][0] if queue else -math.inf
-        return [Sample(self._ids(places, path), log, _log_inclusion(log, limit)) for path, log in found]
+        numbers: dict[str, int] = {}
+        unit_list: list[int] = []
+        n_units = []
+        for text in self.model.normalize(texts):
+            found = UNIT.findall(text)
+            unit_list += [numbers.setdefault(u, len(numbers)) for u in found]
+            n_units.append(len(found))
+        lattice = self._lattice(list(numbers))
+        first, choices, step = lattice.first, lattice.choices, lattice.step
+        before = np.concatenate([[0.0], lattice.sums])[first]
+
+        # All texts lie end to end, each with one more position at its end.
+        n_texts, units = len(texts), np.array(unit_list, dtype=np.int64)
+        of = np.repeat(np.arange(n_texts), n_units)
+        sizes = np.array([len(u) for u in numbers], dtype=np.int64)[units]
+        unit_at = np.cumsum(sizes) - sizes + of
+        lengths = np.bincount(of, sizes, minlength=n_texts).astype(np.int64) + 1
+        text_at = np.cumsum(lengths) - lengths
+        text_of = np.repeat(np.arange(n_texts), lengths)
+        positions = np.arange(len(text_of))
+        place = np.zeros(len(text_of), dtype=np.int64)
+        inside = np.repeat(unit_at, sizes) + (rank := np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes))
+        place[inside] = np.repeat(lattice.unit_start[units], sizes) + rank
+        state = np.array(seeds, dtype=np.uint64)[text_of]
+        state += (positions - text_at[text_of]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+        # Sets of segmentations still to open: those that share a found one up to a
+        # position and take none of the choices there that are used up.
+        value = np.full((n_texts, samples), -np.inf)
+        source, position, taken = (np.zeros((n_texts, samples), dtype=np.int64) for _ in range(3))
+        paths: list[np.ndarray] = []
+        found_texts, log_probabilities, perturbed = [], [], []
+        texts_now = np.arange(n_texts)
+        top = -np.log(-np.log(_uniform(state[text_at], 0)))
+        fork = text_at.copy()
+        while len(texts_now) and len(paths) < samples:
+            draw = 4 * len(paths) + 1
+            path = np.full(len(positions), -1, dtype=np.int32)
+            if not paths:
+                at = unit_at
+            else:
+                texts_now = np.flatnonzero(value[:, 0] > -np.inf)
+                if not len(texts_now):
+                    break
+                top, used = value[:, 0].copy(), taken[texts_now, 0]
+                fork = np.full(n_texts, len(positions))
+                fork[texts_now] = position[texts_now, 0]
+                # Keep the shared part, choose anew at the fork, and go on freely after it.
+                shared = positions < np.where(top > -np.inf, fork, 0)[text_of]
+                for earlier in np.unique(source[texts_now, 0]):
+                    same = shared & (source[:, 0] == earlier)[text_of]
+                    path[same] = paths[earlier][same]
+                forks = fork[texts_now]
+                row, rank, logs, starts = lattice.left(place[forks], used)
+                noise = _uniform(state[forks][row] ^ (rank.astype(np.uint64) << np.uint64(32)), draw)
+                noisy = logs - np.log(-np.log(noise))
+                best = np.flatnonzero(noisy == np.maximum.reduceat(noisy, starts)[row])
+                chosen = np.zeros(len(forks), dtype=np.int64)
+                chosen[row[best]] = rank[best]
+                path[forks] = first[place[forks]] + chosen
+                used = used | (np.int64(1) << chosen)
+                after = step[path[forks]]
+                at = np.concatenate([(forks + after)[choices[place[forks] + after] > 0], unit_at[unit_at > fork[of]]])
+            while len(at):
+                here = place[at]
+                pick = first[here]
+                last = pick + choices[here] - 1
+                goal = before[here] + _uniform(state[at], draw + 1)
+                low = np.flatnonzero((lattice.sums[pick] < goal) & (pick < last))
+                while len(low):
+                    pick[low] += 1
+                    low = low[(lattice.sums[pick[low]] < goal[low]) & (pick[low] < last[low])]
+                path[at] = pick
+                go = step[pick]
+                at = (at + go)[choices[here + go] > 0]
+
+            cut = np.flatnonzero(path >= 0)
+            own = np.zeros(len(positions))
+            own[cut] = lattice.log_chance[path[cut]]
+            totals = np.add.reduceat(own, text_at) if n_texts else own
+            found_texts.append(texts_now)
+            log_probabilities.append(totals[texts_now])
+            perturbed.append(top[texts_now])
+
+            # What is left of the opened set falls into one set for each piece of the new path.
+            cut = cut[cut >= fork[text_of[cut]]]
+            start = np.cumsum(own) - own
+            start -= start[text_at][text_of]
+            rest = lattice.log_others[path[cut]]
+            bits = np.int64(1) << (path[cut] - first[place[cut]])
+            if paths:
+                value[texts_now, 0] = -np.inf
+                where = np.searchsorted(cut, forks)
+                bits[where] = used
+                _, _, logs, starts = lattice.left(place[forks], used)
+                rest[where] = np.logaddexp.reduceat(logs, starts)
+            open_ = np.flatnonzero(rest > -np.inf)
+            cut, bits, middle = cut[open_], bits[open_], rest[open_] + start[cut[open_]]
+            # The highest value of each set, given that it lies below the one just found.
+            noise = np.log(-np.log(_uniform(state[cut], draw + 2)))
+            best = middle - np.logaddexp(middle - top[text_of[cut]], noise)
+            self._keep_best(text_of[cut], best, (cut, bits), len(paths), value, (position, taken), source)
+            paths.append(path)
+        return self._collect(lattice, paths, found_texts, log_probabilities, value[:, 0], text_of)
 
     @staticmethod
-    def _ids(places: list[tuple], path: list[tuple[int, int]]) -> list[int]:
-        at, ids = 0, []
-        for step, pick in path:
-            ids.extend(places[at][5][pick])
-            at += step
-        return ids
+    def _keep_best(text, best, new, number, value, held, source) -> None:
+        """Merge new sets, in order of their texts, into the best ones held for each text."""
+        width = value.shape[1]
+        starts = np.flatnonzero(np.diff(text, prepend=-1))
+        if not len(starts):
+            found = np.zeros((0, 0), dtype=np.int64)
+            texts = text[:0]
+        else:
+            texts, sizes = text[starts], np.diff(starts, append=len(text))
+            run = np.repeat(np.arange(len(starts)), sizes)
+            found = np.full((len(starts), min(width, int(sizes.max()))), -1)
+            left = best.copy()
+            for i in range(found.shape[1]):
+                hits = np.flatnonzero((left == np.maximum.reduceat(left, starts)[run]) & (left > -np.inf))
+                found[run[hits], i] = hits
+                left[found[run[hits], i]] = -np.inf
+        rows = np.arange(len(value))[:, None]
+        extra = np.full((len(value), found.shape[1]), -1)
+        extra[texts] = found
+        is_new = extra >= 0
+        every = np.concatenate([value, np.where(is_new, best[extra] if len(best) else -np.inf, -np.inf)], axis=1)
+        order = np.argsort(-every, axis=1, kind="stable")[:, :width]
+        value[:] = every[rows, order]
+        for table, column in zip((*held, source), (*new, None)):
+            added = np.full(extra.shape, number) if column is None else column[extra] if len(column) else extra
+            table[:] = np.concatenate([table, added], axis=1)[rows, order]
+
+    def _collect(self, lattice, paths, found_texts, log_probabilities, limit, text_of) -> Drawn:
+        first_id = np.array([ids[0] for ids in self._spelt], dtype=np.int32)
+        n_spelt = np.array([len(ids) for ids in self._spelt])
+        ids, counts = [], []
+        for path, texts in zip(paths, found_texts):
+            cut = np.flatnonzero(path >= 0)
+            piece = lattice.piece[path[cut]]
+            n = n_spelt[piece]
+            own = np.repeat(first_id[piece], n)
+            ends = np.cumsum(n)
+            for i in np.flatnonzero(n > 1):
+                own[ends[i] - n[i] : ends[i]] = self._spelt[piece[i]]
+            ids.append(own)
+            counts.append(np.bincount(text_of[cut], n, minlength=len(limit)).astype(np.int64)[texts])
+        if not paths:
+            none = np.zeros(0, dtype=np.int64)
+            return Drawn(none, none, none.astype(np.int32), none, none.astype(float), none.astype(float))
+        text, logs = np.concatenate(found_texts), np.concatenate(log_probabilities)
+        number = np.repeat(np.arange(1, len(paths) + 1), [len(t) for t in found_texts])
+        # 1 - exp(-exp(x)), as a logarithm
+        x = np.minimum(logs - limit[text], 700.0)
+        with np.errstate(divide="ignore"):
+            inclusion = np.where(x < -30, x, np.log(-np.expm1(-np.exp(np.maximum(x, -30)))))
+        return Drawn(text, number, np.concatenate(ids), np.concatenate(counts), logs, inclusion)
+
+    def sample(self, text: str, samples: int, seed: int) -> list[Sample]:
+        """The samples of a single text; see ``sample_texts``."""
+        drawn = self.sample_texts([text], [seed], samples)
+        parts = np.split(drawn.ids, np.cumsum(drawn.n_ids)[:-1])
+        scores = zip(drawn.log_probability.tolist(), drawn.log_inclusion.tolist())
+        return [Sample(ids.tolist(), *score) for ids, score in zip(parts, scores)]
 
     def decode(self, ids: list[int]) -> str:
         return self.model.decode(ids)
 
 
-def _log_inclusion(log_probability: float, limit: float) -> float:
-    """Of ``1 - exp(-exp(log_probability - limit))``."""
-    if limit == -math.inf:
-        return 0.0
-    x = log_probability - limit
-    return x if x < -30 else math.log(-math.expm1(-math.exp(min(x, 700))))
+def _pieces_of_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where its texts, the last column, reach ``CHARACTERS_AT_ONCE``."""
+    start = held = 0
+    for i, size in enumerate(pa.compute.binary_length(batch.column(batch.num_columns - 1)).to_pylist(), 1):
+        held += size
+        if held >= CHARACTERS_AT_ONCE or i == batch.num_rows:
+            yield batch.slice(start, i - start)
+            start, held = i, 0
 
 
 def sample_segmentations(
@@ -190,38 +390,51 @@ def sample_segmentations(
     samples: int = SAMPLES,
     seed: int = SEED,
 ) -> DataFrame:
-    """For each row its keys and ``sample, ids, n_pieces, log_probability, log_inclusion, decoded``.
+    """For each row its keys and ``sample, ids, n_pieces, log_probability, log_inclusion``.
 
     The draw depends on the seed and the keys alone, so rows with the same keys
     and text get the same samples. A null text counts as empty and has one
-    sample without ids. ``decoded`` is the text that the ids stand for.
+    sample without ids. ``decode_ids`` turns the ids back into text.
     """
     plain = rows.select(*keys, F.coalesce(text.cast("string"), F.lit("")).alias("text_to_cut"))
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = PieceSampler(model_file)
-        for batch in batches:
-            of, out = [], []
-            names = zip(*(c.to_pylist() for c in batch.columns[:-1]))
-            for i, (key, value) in enumerate(zip(names, batch.columns[-1])):
-                own = xxhash.xxh64_intdigest(repr(key).encode(), seed=seed)
-                for n, s in enumerate(sampler.sample(value.as_py(), samples, own), 1):
-                    of.append(i)
-                    out.append((n, s.ids, len(s.ids), s.log_probability, s.log_inclusion, sampler.decode(s.ids)))
-            kinds = [pa.int32(), pa.list_(pa.int32()), pa.int32(), pa.float64(), pa.float64(), pa.string()]
-            columns = [pa.array(c, k) for c, k in zip(zip(*out), kinds)] if out else [pa.array([], k) for k in kinds]
-            kept = [c.take(pa.array(of, pa.int64())) for c in batch.columns[:-1]]
-            names_out = [*keys, "sample", "ids", "n_pieces", "log_probability", "log_inclusion", "decoded"]
+        for part in (p for batch in batches for p in _pieces_of_batch(batch)):
+            names = zip(*(c.to_pylist() for c in part.columns[:-1]))
+            seeds = [xxhash.xxh64_intdigest(repr(key).encode(), seed=seed) for key in names]
+            drawn = sampler.sample_texts(part.column(part.num_columns - 1).to_pylist(), seeds, samples)
+            ends = pa.array(np.concatenate([[0], np.cumsum(drawn.n_ids)]), pa.int32())
+            columns = [
+                pa.array(drawn.number, pa.int32()),
+                pa.ListArray.from_arrays(ends, pa.array(drawn.ids, pa.int32())),
+                pa.array(drawn.n_ids, pa.int32()),
+                pa.array(drawn.log_probability),
+                pa.array(drawn.log_inclusion),
+            ]
+            kept = [c.take(pa.array(drawn.text)) for c in part.columns[:-1]]
+            names_out = [*keys, "sample", "ids", "n_pieces", "log_probability", "log_inclusion"]
             yield pa.RecordBatch.from_arrays([*kept, *columns], names=names_out)
 
     types = ", ".join(f"`{k}` {plain.schema[k].dataType.simpleString()}" for k in keys)
     return plain.mapInArrow(
-        draw,
-        f"{types}, sample int, ids array<int>, n_pieces int, log_probability double, log_inclusion double, decoded string",
+        draw, f"{types}, sample int, ids array<int>, n_pieces int, log_probability double, log_inclusion double"
     )
 
 
+def decode_ids(rows: DataFrame, model_file: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Add the text that a column of ids stands for; no ids give the empty text, null gives null."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        for batch in batches:
+            texts = [None if i is None else model.decode(i) for i in batch.column(ids).to_pylist()]
+            yield batch.append_column(decoded, pa.array(texts, pa.string()))
+
+    return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField(decoded, StringType())]))
+
+
 def conversation_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segmentations of every conversation turn, to vary a fine-tuning set."""
     turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
-    return sample_segmentations(turns, ["conv_id", "turn"], turns["text"], default_model()).drop("decoded")
+    return sample_segmentations(turns, ["conv_id", "turn"], turns["text"], default_model())
