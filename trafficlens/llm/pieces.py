@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +114,7 @@ class PieceSampler:
         self._lengths: list[int] = []
         # Unknown characters that have come up so far, with their numbers.
         self._characters: dict[int, int] = {}
+        self._known: tuple[np.ndarray, ...] | None = None
         numbers: dict[str, int] = {}
         for i in range(self.model.get_piece_size()):
             if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i)):
@@ -141,6 +143,14 @@ class PieceSampler:
             self._characters[character] = self._add(ids, BYTE_WEIGHT * len(ids), 1)
         return self._characters[character]
 
+    def _tables(self) -> tuple[np.ndarray, ...]:
+        """By a piece's number: its length, weight, first id and how many ids it has."""
+        if self._known is None or len(self._known[0]) < len(self._spelt):
+            first_ids = np.array([ids[0] for ids in self._spelt], dtype=np.int32)
+            n_ids = np.array([len(ids) for ids in self._spelt])
+            self._known = np.array(self._lengths), np.array(self._weights), first_ids, n_ids
+        return self._known
+
     def _lattice(self, units: list[str]) -> Lattice:
         # Each unit's characters, then a place for its end.
         sizes = np.array([len(u) + 1 for u in units], dtype=np.int64)
@@ -164,18 +174,24 @@ class PieceSampler:
             depth += 1
             longer = known & (to_end[at] > depth)
             at, node = at[longer], self._nodes[branch[longer]]
-        # Long pieces first: they are chosen most often.
-        place = np.concatenate([np.zeros(0, dtype=np.int64), *places[::-1]])
-        order = np.argsort(place, kind="stable")
-        place, piece = place[order], np.concatenate([np.zeros(0, dtype=np.int64), *found[::-1]])[order]
-        choices = np.bincount(place, minlength=len(codes))
+        choices = np.zeros(len(codes), dtype=np.int64)
+        for some in places:
+            choices[some] += 1
         first = np.cumsum(choices) - choices
-        step = np.array(self._lengths)[piece]
-        log = np.array(self._weights)[piece]
+        place = np.repeat(np.arange(len(codes)), choices)
+        # Long pieces first: they are chosen most often.
+        piece = np.zeros(len(place), dtype=np.int64)
+        free = first.copy()
+        for some, number in zip(places[::-1], found[::-1]):
+            piece[free[some]] = number
+            free[some] += 1
+        lengths, weights, _, _ = self._tables()
+        step, log = lengths[piece], weights[piece]
 
         # The weight of all ways from a place to the unit's end, by the distance to that end.
         distance = to_end[place]
-        order = np.argsort(distance, kind="stable")
+        # Sorting is much faster for numbers of 16 bits.
+        order = np.argsort(distance.astype(np.uint16) if sizes.max(initial=0) < 2**16 else distance, kind="stable")
         limits = np.cumsum(np.bincount(distance, minlength=1))
         below = np.zeros(len(choices))
         for a, b in zip(limits[:-1], limits[1:]):
@@ -203,21 +219,18 @@ class PieceSampler:
         A text with fewer segmentations returns them all. The empty text has one,
         without ids. A text's samples depend on it and its seed alone.
         """
-        numbers: dict[str, int] = {}
-        unit_list: list[int] = []
-        n_units = []
-        for text in self.model.normalize(texts):
-            found = UNIT.findall(text)
-            unit_list += [numbers.setdefault(u, len(numbers)) for u in found]
-            n_units.append(len(found))
-        lattice = self._lattice(list(numbers))
+        cut_texts = [UNIT.findall(text) for text in self.model.normalize(texts)]
+        every = list(chain.from_iterable(cut_texts))
+        distinct = list(dict.fromkeys(every))
+        numbers = dict(zip(distinct, range(len(distinct))))
+        lattice = self._lattice(distinct)
         first, choices, step = lattice.first, lattice.choices, lattice.step
         before = np.concatenate([[0.0], lattice.sums])[first]
 
         # All texts lie end to end, each with one more position at its end.
-        n_texts, units = len(texts), np.array(unit_list, dtype=np.int64)
-        of = np.repeat(np.arange(n_texts), n_units)
-        sizes = np.array([len(u) for u in numbers], dtype=np.int64)[units]
+        n_texts, units = len(texts), np.fromiter(map(numbers.__getitem__, every), np.int64, len(every))
+        of = np.repeat(np.arange(n_texts), [len(u) for u in cut_texts])
+        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))[units]
         unit_at = np.cumsum(sizes) - sizes + of
         lengths = np.bincount(of, sizes, minlength=n_texts).astype(np.int64) + 1
         text_at = np.cumsum(lengths) - lengths
@@ -337,8 +350,7 @@ class PieceSampler:
             table[:] = np.concatenate([table, added], axis=1)[rows, order]
 
     def _collect(self, lattice, paths, found_texts, log_probabilities, limit, text_of) -> Drawn:
-        first_id = np.array([ids[0] for ids in self._spelt], dtype=np.int32)
-        n_spelt = np.array([len(ids) for ids in self._spelt])
+        _, _, first_id, n_spelt = self._tables()
         ids, counts = [], []
         for path, texts in zip(paths, found_texts):
             cut = np.flatnonzero(path >= 0)
