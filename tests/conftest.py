@@ -15,6 +15,11 @@ def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def mid_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")

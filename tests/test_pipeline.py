@@ -12,11 +12,6 @@ from trafficlens.operators.regions import connected_regions
 from trafficlens.plans import archive, incidents, labeled
 
 
-@pytest.fixture(scope="module")
-def mid_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
-
-
 def test_dedupe_laws(spark, small_dir):
     d = archive.dedupe_statuses(spark, small_dir)
     raw = spark.read.parquet(os.path.join(small_dir, "statuses.parquet"))

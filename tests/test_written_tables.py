@@ -1,6 +1,7 @@
 """Queries that write tables: what they return can be read back from the work folder."""
 
-from trafficlens.plans import archive, corpus, incidents, messages
+from trafficlens.operators.classifier import load_model
+from trafficlens.plans import archive, corpus, incidents, labeled, messages, streams
 from trafficlens.session import checkpoint_root
 
 
@@ -46,3 +47,35 @@ def test_incident_table_is_partitioned_by_day(spark, small_dir):
     table = spark.read.parquet(path)
     assert table.count() == result.count() > 0
     assert table.where("not day <=> to_date(ts)").isEmpty()
+
+
+def test_split_counts(spark, small_dir):
+    result, path = _run(spark, labeled.split_train_test, small_dir, "split-counts")
+    counts = {r["split"]: r["count"] for r in result.groupBy("split").count().collect()}
+    assert {r["split"]: r["n_posts"] for r in spark.read.parquet(path).collect()} == counts
+
+
+def test_saved_featurizer_makes_the_same_features(spark, mid_dir):
+    result, path = _run(spark, labeled.featurize_labeled_posts, mid_dir, "featurizer")
+    posts = labeled._labelled(spark, mid_dir)
+    rows = load_model(path).transform(posts).select("post_id", "label", "features").collect()
+    want = {(r.post_id, r.label, int(i)): n for r in rows for i, n in zip(r.features.indices, r.features.values)}
+    assert {(r.post_id, r.label, r.term_index): r.n for r in result.collect()} == want
+    assert "features" in load_model(path).transform(posts.select("text")).columns
+
+
+def test_training_writes_its_report(spark, mid_dir):
+    result, path = _run(spark, labeled.train_incident_classifier, mid_dir, "training-report")
+    report = spark.read.parquet(path).first()
+    assert report.n_test == result.count() and report.n_train > report.n_test and report.weighted_f1 >= 0.8
+    best = sorted(((-r.p_incident, r.post_id) for r in result.where("prediction = 1").collect()))[:10]
+    assert [(-r.p_incident, r.post_id) for r in report.top_positive] == best
+
+
+def test_detector_with_the_saved_model_finds_what_the_model_predicts(spark, mid_dir):
+    model_dir = labeled.save_incident_model(spark, mid_dir)
+    found = streams.detect_incidents_trained_model(spark, mid_dir, model_dir).collect()
+    scores = streams.score_messages_with_saved_model(spark, mid_dir, model_dir).where("prediction = 1").collect()
+    key = lambda r: (r.kafka_partition, r.kafka_offset, r.p_incident)
+    assert sorted(map(key, found)) == sorted(map(key, scores)) and len(found) > 0
+    assert any(r.place_id is not None for r in found)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer, SQLTransformer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,12 @@ def featurizer_stages(vocabulary_terms: list[str]) -> list:
     ]
 
 
+def fitted_featurizer(vocabulary_terms: list[str], classes: list[str]) -> PipelineModel:
+    """Features from ``text`` and, where there is a ``class`` column, its number in ``label``."""
+    index = StringIndexerModel.from_labels(classes, inputCol="class", outputCol="label", handleInvalid="keep")
+    return PipelineModel(stages=[*featurizer_stages(vocabulary_terms), index])
+
+
 @dataclass
 class TrainedClassifier:
     model: PipelineModel

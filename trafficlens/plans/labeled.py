@@ -17,7 +17,7 @@ from trafficlens.operators import classifier as clf
 from trafficlens.operators.evaluation import confusion, threshold_sweep as sweep, weighted_f1
 from trafficlens.operators.labels import distinct_posts, fit_vocabulary, index_labels, is_test, split_name, term_counts, with_terms
 from trafficlens.operators.scoring import score_text
-from trafficlens.session import new_work_dir, use_utc
+from trafficlens.session import new_work_dir, use_utc, write_new_table
 from trafficlens.sources.tables import read_labeled_posts as read_labeled
 
 
@@ -77,13 +77,13 @@ def index_class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reproducible ~70/30 split of posts by a hash of their id."""
-    return _posts(spark, data_dir).select("post_id", split_name(F.col("post_id")).alias("split")).distinct()
+    """Reproducible ~70/30 split of posts by a hash of their id.
 
-
-def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of training and test posts."""
-    return split_train_test(spark, data_dir).groupBy("split").agg(F.count(F.lit(1)).alias("n_posts"))
+    Also writes the number of posts of each split as the table ``split-counts``.
+    """
+    split = _posts(spark, data_dir).select("post_id", split_name(F.col("post_id")).alias("split")).distinct()
+    write_new_table(split.groupBy("split").agg(F.count(F.lit(1)).alias("n_posts")), "split-counts")
+    return split
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +97,20 @@ def featurize_labeled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary and label index fitted on training posts, applied to all posts.
 
     One row per (post, vocabulary term in it): post_id, split, label,
-    term_index, n.
+    term_index, n. The fitted steps are saved as one model, ``featurizer``, so
+    that other jobs make the same features.
     """
     posts = with_terms(_labelled(spark, data_dir))
     train = posts.filter(F.col("split") == "train")
-    vocab = fit_vocabulary(train)
-    labels = F.broadcast(index_labels(train).select("class", "label"))  # one row per class value
+    # Both are small: the vocabulary has a fixed greatest size, the labels a row per class value.
+    terms = fit_vocabulary(train).orderBy("term_index").select("term_index", "term").collect()
+    classes = index_labels(train).orderBy("label").select("class", "label").collect()
+    clf.save_model(
+        clf.fitted_featurizer([r["term"] for r in terms], [str(r["class"]) for r in classes]),
+        new_work_dir(spark, "featurizer"),
+    )
+    vocab = spark.createDataFrame(terms, "term_index int, term string")
+    labels = F.broadcast(spark.createDataFrame(classes, "class int, label double"))
     counts = term_counts(posts, vocab)
     meta = posts.select("post_id", "split", "class").join(labels, "class", "left")
     return counts.join(meta, "post_id").select("post_id", "split", "label", "term_index", "n")
@@ -114,50 +122,57 @@ def _trained(spark: SparkSession, data_dir: str):
     return posts, clf.fit_classifier(train)
 
 
-def train_logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fitted weights per vocabulary term, plus the intercept (null term)."""
+def save_incident_model(spark: SparkSession, data_dir: str) -> str:
+    """Train the incident classifier and save it below the checkpoint root; return its folder."""
     _, trained = _trained(spark, data_dir)
-    return clf.exported_weights(trained.model, spark)
+    return clf.save_model(trained.model, new_work_dir(spark, "incident-model"))
 
 
-def train_incident_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Train, save and score the held-out split.
+def train_logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted weights per vocabulary term, plus the intercept (null term); the model is saved."""
+    return clf.exported_weights(clf.load_model(save_incident_model(spark, data_dir)), spark)
 
-    Saves the fitted pipeline (featurizer + classifier) as one model under
-    ``model_dir`` (default: a new folder below the checkpoint root) and
-    returns one row per test post: post_id, label, p_incident, prediction.
-    """
-    posts, trained = _trained(spark, data_dir)
-    clf.save_model(trained.model, model_dir or new_work_dir(spark, "incident-model"))
-    test = posts.filter(F.col("split") == "test")
-    scored = trained.score(test)
-    return scored.select(
-        "post_id", F.col("class").cast("double").alias("label"), "p_incident", "prediction"
-    )
 
+REPORT_SCHEMA = (
+    "n_train long, n_test long, weighted_f1 double, accuracy double, "
+    "top_positive array<struct<post_id: long, text: string, class: int, p_incident: double>>, model_dir string"
+)
 
-def training_report(spark: SparkSession, data_dir: str, model_dir: str) -> dict:
-    """Train and save the model; return row counts, test F1 and the top 10 positives."""
+
+def _train_and_report(spark: SparkSession, data_dir: str, model_dir: str) -> tuple[DataFrame, dict]:
     posts, trained = _trained(spark, data_dir)
     clf.save_model(trained.model, model_dir)
-    counts = {r["split"]: r["n"] for r in posts.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     scored = trained.score(posts.filter(F.col("split") == "test")).withColumn("label", F.col("class").cast("double"))
+    scored = write_new_table(scored, "test-scores")
     metrics = weighted_f1(scored).first().asDict()
-    top = (
-        scored.filter(F.col("prediction") == 1.0)
-        .orderBy(F.col("p_incident").desc(), F.col("post_id").asc())
-        .limit(10)
-        .select("post_id", "text", "class", "p_incident")
-        .collect()
-    )
-    return {
-        "n_train": counts.get("train", 0),
-        "n_test": counts.get("test", 0),
+    top = scored.filter(F.col("prediction") == 1.0).orderBy(F.col("p_incident").desc(), F.col("post_id").asc())
+    report = {
+        "n_train": posts.filter(F.col("split") == "train").count(),
+        "n_test": scored.count(),
         "weighted_f1": metrics["weighted_f1"],
         "accuracy": metrics["accuracy"],
-        "top_positive": [r.asDict() for r in top],
+        "top_positive": [r.asDict() for r in top.limit(10).select("post_id", "text", "class", "p_incident").collect()],
         "model_dir": model_dir,
     }
+    write_new_table(spark.createDataFrame([report], REPORT_SCHEMA), "training-report")
+    return scored, report
+
+
+def train_incident_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train, save and score the held-out split.
+
+    Saves the fitted pipeline (featurizer + classifier) as one model under
+    ``model_dir`` (default: a new folder below the checkpoint root), writes
+    what ``training_report`` returns as the table ``training-report``, and
+    returns one row per test post: post_id, label, p_incident, prediction.
+    """
+    scored, _ = _train_and_report(spark, data_dir, model_dir or new_work_dir(spark, "incident-model"))
+    return scored.select("post_id", "label", "p_incident", "prediction")
+
+
+def training_report(spark: SparkSession, data_dir: str, model_dir: str) -> dict:
+    """Train and save the model; return row counts, test F1 and the top 10 positives."""
+    return _train_and_report(spark, data_dir, model_dir)[1]
 
 
 def _fixed_model_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:

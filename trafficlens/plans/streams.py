@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.operators.classifier import load_model
 from trafficlens.operators.episodes import episodes, first_reports
-from trafficlens.plans.labeled import train_incident_classifier
+from trafficlens.plans.labeled import save_incident_model
 from trafficlens.session import new_work_dir, use_utc
 from trafficlens.sources.tables import read_gazetteer, table_path
 from trafficlens.streaming import jobs
@@ -36,6 +36,22 @@ def detect_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def detect_incidents_trained_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Incidents that the trained classifier finds in the post stream, located.
+
+    The model saved in ``model_dir`` is loaded once at start; without a folder,
+    one is trained on the labelled posts and saved first.
+    """
+    use_utc(spark)
+    model = load_model(model_dir or save_incident_model(spark, data_dir))
+    out = jobs.detect_incidents_stream(
+        spark, _messages(data_dir), read_gazetteer(spark, data_dir), new_work_dir(spark, "detect"), model=model
+    )
+    return out.read("incidents", jobs.INCIDENT_SCHEMA).select(
+        "kafka_partition", "kafka_offset", "p_incident", "text", "ts", "place_id", "lat", "lon"
+    )
+
+
 def windowed_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per 15-minute window of post time, every late arrival included."""
     out = detector_outputs(spark, data_dir)
@@ -137,10 +153,7 @@ def monitor_stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_messages_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The post stream scored by the saved classifier, loaded once at start."""
     use_utc(spark)
-    if model_dir is None:
-        model_dir = new_work_dir(spark, "incident-model")
-        train_incident_classifier(spark, data_dir, model_dir=model_dir)
-    model = load_model(model_dir)
+    model = load_model(model_dir or save_incident_model(spark, data_dir))
     out = jobs.run_record_job(
         spark,
         _messages(data_dir),

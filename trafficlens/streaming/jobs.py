@@ -188,8 +188,8 @@ def run_to_end(query: StreamingQuery) -> None:
 # ---------------------------------------------------------------- incident detector
 
 INCIDENT_SCHEMA = (
-    "kafka_partition int, kafka_offset bigint, message_ts timestamp, text string, ts timestamp, place_id bigint, "
-    "lat double, lon double, lat_e6 int, lon_e6 int"
+    "kafka_partition int, kafka_offset bigint, message_ts timestamp, p_incident double, text string, ts timestamp, "
+    "place_id bigint, lat double, lon double, lat_e6 int, lon_e6 int"
 )
 WINDOW_DELTA_SCHEMA = "window_start timestamp, window_end timestamp, n_incidents bigint, n_located bigint"
 CELL_DELTA_SCHEMA = "hour_start timestamp, cell_lat bigint, cell_lon bigint, n_incidents bigint"
@@ -219,14 +219,16 @@ class IncidentDetector:
         found = found.select(
             *RECORD_KEY,
             "message_ts",
+            "p_incident",
             "text",
             parse_service_time(F.col("created_at")).alias("ts"),
             clean_text_spaced(F.col("text")).alias("_clean"),
         )
-        located = geocode(found, "_clean", self.gazetteer, carry=RECORD_KEY + ["message_ts", "text", "ts"])
+        located = geocode(found, "_clean", self.gazetteer, carry=RECORD_KEY + ["message_ts", "p_incident", "text", "ts"])
         return located.select(
             *RECORD_KEY,
             "message_ts",
+            "p_incident",
             "text",
             "ts",
             "place_id",
