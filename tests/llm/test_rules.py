@@ -120,6 +120,23 @@ def test_toxicity_on_held_out_rows(spark, on_disk, odd_rows):
     assert toxicity.drop_toxic(docs, none).count() == len(rows)
 
 
+def test_a_capped_sample_gives_about_the_same_limit(spark, on_disk):
+    random.seed(8)
+    # Made-up texts: one marked word is in toxic texts only, the other one in some clean texts too.
+    plain = [f"w{c}" for c in "abcdefghijklmnopqrst"]
+    rows = []
+    for i in range(12_000):
+        marked = random.choices(["awful", "mildly", "quite"], (4, 6, 0) if i % 4 == 0 else (0, 2, 8))
+        rows.append((i, " ".join(random.sample(plain, 8) + marked)))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    docs = on_disk(rows)
+    every, capped = (toxicity.train_toxicity_model(docs, labels, n) for n in (12_000, 600))
+    # The limits lie at the same place if they reject the same texts; the chances are those of the whole table.
+    measures = F.count_if("toxic"), F.avg("toxic_probability")
+    (n, chance), (n_capped, chance_capped) = (toxicity.score_toxicity(docs, m).agg(*measures).first() for m in (every, capped))
+    assert abs(n - n_capped) < 0.1 * n and abs(chance - chance_capped) < 0.05
+
+
 def test_thresholds_stay_in_order():
     random.seed(6)
     features = [np.array(sorted(random.sample(range(20), 5))) for _ in range(600)]

@@ -49,10 +49,13 @@ class OrdinalModel:
     thresholds: np.ndarray
     # Documents at least this likely to be toxic at all are rejected.
     reject_at: float = 0.5
+    # How many times as many rows a clean row of the fitted sample stands for as a toxic one.
+    clean_odds: float = 1.0
 
     def above(self, score: np.ndarray) -> np.ndarray:
-        """For each document and threshold, the chance to lie above it."""
-        return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - np.asarray(score)[:, None], -60, 60)))
+        """For each document and threshold, the chance to lie above it among all labelled documents."""
+        chance = 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - np.asarray(score)[:, None], -60, 60)))
+        return chance / (chance[:, :1] + self.clean_odds * (1 - chance[:, :1]))
 
 
 def fit_ordinal(
@@ -146,8 +149,9 @@ def train_toxicity_model(
     sample = rows.toPandas().sort_values("doc_id")
     features = [np.asarray(f, dtype=np.int64) for f in sample["features"]]
     toxic = sample["toxic"].to_numpy() == 1
-    clean_share = known.where("toxic = 0").count() / max(1, int((~toxic).sum()))
-    return fit_and_calibrate(features, toxic, clean_share)
+    totals = {r["toxic"]: r["count"] for r in known.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
+    clean_weight, toxic_weight = (max(1.0, totals.get(label, 0) / sample_per_label) for label in (0, 1))
+    return fit_and_calibrate(features, toxic, clean_weight, toxic_weight)
 
 
 def telling_features(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
@@ -161,11 +165,16 @@ def telling_features(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarra
     return np.abs(counts[1] / n_toxic - counts[0] / n_clean) >= LEAST_DIFFERENCE * error
 
 
-def fit_and_calibrate(features: list[np.ndarray], toxic: np.ndarray, clean_weight: float = 1.0) -> OrdinalModel:
+def fit_and_calibrate(
+    features: list[np.ndarray],
+    toxic: np.ndarray,
+    clean_weight: float = 1.0,
+    toxic_weight: float = 1.0,
+) -> OrdinalModel:
     """Fit on four fifths of the rows and set the limit for rejecting on the last fifth.
 
     The limit is the one with the best F1 there, where each clean row stands for
-    ``clean_weight`` rows. If that fifth lacks toxic or clean rows, the limit is one
+    ``clean_weight`` rows and each toxic row for ``toxic_weight``. If that fifth lacks toxic or clean rows, the limit is one
     half; if all rows do, nothing is rejected.
     """
     held = np.arange(len(features)) % 5 == 4
@@ -173,6 +182,7 @@ def fit_and_calibrate(features: list[np.ndarray], toxic: np.ndarray, clean_weigh
     features = [f[telling[f]] for f in features]
     grades = severity_grades(features, toxic)
     model = fit_ordinal([f for f, h in zip(features, held) if not h], grades[~held], GRADES)
+    model.clean_odds = clean_weight / toxic_weight
     if not toxic.any() or toxic.all():
         model.reject_at = math.inf
     sums = np.array([model.weights[f].sum() for f, h in zip(features, held) if h])
@@ -180,8 +190,8 @@ def fit_and_calibrate(features: list[np.ndarray], toxic: np.ndarray, clean_weigh
     if truth.any() and not truth.all():
         chance = model.above(sums)[:, 0]
         order = np.argsort(-chance)
-        hits, alarms = np.cumsum(truth[order]), clean_weight * np.cumsum(~truth[order])
-        best = int(np.argmax(2 * hits / (hits + alarms + truth.sum())))
+        hits, alarms = toxic_weight * np.cumsum(truth[order]), clean_weight * np.cumsum(~truth[order])
+        best = int(np.argmax(2 * hits / (hits + alarms + toxic_weight * truth.sum())))
         below = chance[order[best + 1]] if best + 1 < len(order) else 0.0
         model.reject_at = float((chance[order[best]] + below) / 2)
     return model
