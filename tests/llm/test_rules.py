@@ -32,6 +32,16 @@ def test_fingerprints_tell_edits_from_other_texts(on_disk, odd_rows):
     assert spots.with_next_text(on_disk(odd_rows)).where("doc_id = 7").first().next_text == odd_rows[6][1] and ids[-1] == 7
 
 
+def test_texts_without_common_words_are_told_apart(on_disk):
+    random.seed(7)
+    # Made-up words and made-up Chinese letters: no text holds a common word, and the first words are the same.
+    rows = [(i, "item price " + " ".join(f"k{random.randrange(10**6)}" for _ in range(300))) for i in range(3)]
+    rows += [(i, "\u4e00\u4e8c" + "".join(chr(random.randrange(0x4E10, 0x9000)) for _ in range(300))) for i in range(3, 6)]
+    got = spots.compare_with_edits(on_disk(rows)).collect()
+    assert len({r.fingerprint for r in got}) == len(rows)
+    assert all(r.near_next < 0.1 and 0.3 < r.near_edited < 0.8 and r.n_spots > 50 for r in got)
+
+
 def test_similar_documents_equal_brute_force(on_disk):
     random.seed(5)
     words = "the of and in river stone cloud green quiet market lamp winter".split()

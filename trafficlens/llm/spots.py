@@ -2,8 +2,9 @@
 
 A spot is a common word (an anchor such as "the" or "der") with the content
 words that follow it. Boilerplate holds few anchors, running text many, so the
-set of a text's spots stands for its content. Texts are compared by the share of
-spots they have in common.
+set of a text's spots stands for its content. Where many words follow each other
+without an anchor, as in tables, code and other languages, some groups of three
+words are spots too. Texts are compared by the share of spots they have in common.
 """
 
 from __future__ import annotations
@@ -23,6 +24,12 @@ ANCHORS = (
     "el los las y que es un una del se con por para"
 ).split()
 
+# So many words in a row without an anchor are a stretch; one in three of its groups of three words is a spot.
+STRETCH_WORDS = 12
+STRETCH_SHARE = 3
+# Letters of scripts that write words without blanks: each counts as a word.
+UNSPACED = r"[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff]"
+
 THRESHOLD = 0.8
 
 
@@ -30,16 +37,25 @@ def spots(text: Column) -> Column:
     """The distinct hashed spots of a whole text: each anchor with the next two content words.
 
     The start of the text counts as an anchor. A text with no content word has
-    one spot, made of all its words; so has a text without words.
+    one spot, made of all its words; so has a text without words. In stretches
+    without anchors, groups of three words are chosen by their hash. What is
+    chosen depends on the stretch alone, so an edit leaves the spots elsewhere.
     """
     anchor = "(?:" + "|".join(sorted({*ANCHORS, r"\^"})) + ") "
     chain = f"(?<= )(?=({anchor}(?:{anchor})*+[^ ]++ (?:(?:{anchor})*+[^ ]++ )?)){anchor}"
+    other = f"[^ ]{{{max(map(len, ANCHORS)) + 1},}}+ |(?!{anchor})[^ ]++ "
+    stretch = f"(?<= )(?:{other}){{{STRETCH_WORDS},}}+"
+    group = "(?=([^ ]++ [^ ]++ [^ ]++ ))[^ ]++ "
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
+    words = F.regexp_replace(words, UNSPACED + "(?=[^ ])", "$0 ")
     plain = F.concat(F.lit(" ^ "), F.ltrim(words), F.lit(" "))
 
     def found(words: Column) -> Column:
         both = F.array(F.regexp_extract_all(words, F.lit(chain), F.lit(1)), F.array(words))
-        return F.filter(both, lambda a: F.size(a) > 0)[0]
+        stretches = F.regexp_extract_all(words, F.lit(stretch), F.lit(0))
+        groups = F.flatten(F.transform(stretches, lambda s: F.regexp_extract_all(s, F.lit(group), F.lit(1))))
+        chosen = F.filter(groups, lambda g: F.pmod(F.xxhash64(g), F.lit(STRETCH_SHARE)) == 0)
+        return F.concat(F.filter(both, lambda a: F.size(a) > 0)[0], chosen)
 
     # The one-element array makes Spark prepare and search each text once only.
     strings = F.transform(F.array(plain), found)[0]
