@@ -79,6 +79,15 @@ def test_segmentations_decode_to_the_text(on_disk, odd_rows):
     assert all(r.log_inclusion <= 0 for r in got)
 
 
+def test_every_document_is_cut_and_restored(spark, on_disk, odd_rows, tmp_path):
+    rows = odd_rows + EXTRA + [(10, "a\u2581b  c ")]
+    on_disk(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    got = pieces.document_segmentations(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in got} == {i for i, _ in rows} and all(r.restored for r in got)
+    sampler = pieces.PieceSampler(pieces.default_model())
+    assert sampler.restored(["the old mill"], sampler.sample_texts(["the new mill"], [1], 2)) == [False, False]
+
+
 def test_a_text_has_the_same_samples_alone_and_among_others():
     sampler = pieces.PieceSampler(pieces.default_model())
     texts = ["", "the old mill", "  two  spaces ", "naïve 😀一\U0001f9ff x", "a" * 300, "the old mill", "\n"]

@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from trafficlens.llm.tables import read_documents
+
 MODEL_FILE = "piece_bpe_32k.model"
 SAMPLES = 4
 SEED = 7
@@ -383,6 +385,15 @@ class PieceSampler:
     def decode(self, ids: list[int]) -> str:
         return self.model.decode(ids)
 
+    def restored(self, texts: list[str], drawn: Drawn) -> list[bool]:
+        """For each sample, whether its ids decode to the normalized text."""
+        # The model puts a space before a text and takes it off when it decodes.
+        added = " " if self.model.normalize("x").startswith(SPACE) else ""
+        plain = [t.replace(SPACE, " ").removeprefix(added) for t in self.model.normalize(texts)]
+        ends = np.cumsum(drawn.n_ids)
+        parts = zip(drawn.text.tolist(), (ends - drawn.n_ids).tolist(), ends.tolist())
+        return [self.decode(drawn.ids[a:b].tolist()) == plain[i] for i, a, b in parts]
+
 
 def _pieces_of_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch where its texts, the last column, reach ``CHARACTERS_AT_ONCE``."""
@@ -401,12 +412,14 @@ def sample_segmentations(
     model_file: str,
     samples: int = SAMPLES,
     seed: int = SEED,
+    check: bool = False,
 ) -> DataFrame:
     """For each row its keys and ``sample, ids, n_pieces, log_probability, log_inclusion``.
 
     The draw depends on the seed and the keys alone, so rows with the same keys
     and text get the same samples. A null text counts as empty and has one
-    sample without ids. ``decode_ids`` turns the ids back into text.
+    sample without ids. ``decode_ids`` turns the ids back into text. With ``check``, the column
+    ``restored`` says whether a sample's ids decode to the normalized text.
     """
     plain = rows.select(*keys, F.coalesce(text.cast("string"), F.lit("")).alias("text_to_cut"))
 
@@ -415,7 +428,8 @@ def sample_segmentations(
         for part in (p for batch in batches for p in _pieces_of_batch(batch)):
             names = zip(*(c.to_pylist() for c in part.columns[:-1]))
             seeds = [xxhash.xxh64_intdigest(repr(key).encode(), seed=seed) for key in names]
-            drawn = sampler.sample_texts(part.column(part.num_columns - 1).to_pylist(), seeds, samples)
+            texts = part.column(part.num_columns - 1).to_pylist()
+            drawn = sampler.sample_texts(texts, seeds, samples)
             ends = pa.array(np.concatenate([[0], np.cumsum(drawn.n_ids)]), pa.int32())
             columns = [
                 pa.array(drawn.number, pa.int32()),
@@ -426,12 +440,14 @@ def sample_segmentations(
             ]
             kept = [c.take(pa.array(drawn.text)) for c in part.columns[:-1]]
             names_out = [*keys, "sample", "ids", "n_pieces", "log_probability", "log_inclusion"]
+            if check:
+                columns.append(pa.array(sampler.restored(texts, drawn), pa.bool_()))
+                names_out.append("restored")
             yield pa.RecordBatch.from_arrays([*kept, *columns], names=names_out)
 
     types = ", ".join(f"`{k}` {plain.schema[k].dataType.simpleString()}" for k in keys)
-    return plain.mapInArrow(
-        draw, f"{types}, sample int, ids array<int>, n_pieces int, log_probability double, log_inclusion double"
-    )
+    types += ", sample int, ids array<int>, n_pieces int, log_probability double, log_inclusion double"
+    return plain.mapInArrow(draw, types + ", restored boolean" * check)
 
 
 def decode_ids(rows: DataFrame, model_file: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -446,6 +462,12 @@ def decode_ids(rows: DataFrame, model_file: str, ids: str = "ids", decoded: str
     return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField(decoded, StringType())]))
 
 
+def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four segmentations of every document, each decoded again and compared with its text."""
+    documents = read_documents(spark, data_dir)
+    return sample_segmentations(documents, ["doc_id"], documents["text"], default_model(), check=True)
+
+
 def conversation_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segmentations of every conversation turn, to vary a fine-tuning set."""
     turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
