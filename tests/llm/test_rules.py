@@ -147,6 +147,19 @@ def test_a_capped_sample_gives_about_the_same_limit(spark, on_disk):
     assert abs(n - n_capped) < 0.1 * n and abs(chance - chance_capped) < 0.05
 
 
+def test_weighted_toxic_rows_keep_the_limit_in_place():
+    random.seed(8)
+    # Made-up features: toxic rows hold more of the marked ones (20 to 29), and the two kinds overlap.
+    toxic = np.arange(12_000) % 4 == 0
+    marked = [random.choice((1, 2, 3, 4, 5) if t else (0, 0, 0, 0, 1, 1, 2, 3)) for t in toxic]
+    features = [np.array(random.sample(range(20), 8) + random.sample(range(20, 30), n)) for n in marked]
+    few = np.sort(np.r_[np.flatnonzero(toxic)[:1000], np.flatnonzero(~toxic)[:1000]])
+    every = toxicity.fit_and_calibrate(features, toxic)
+    capped = toxicity.fit_and_calibrate([features[i] for i in few], toxic[few], 9.0, 3.0)
+    rejected = [sum(m.above(np.array([m.weights[f].sum() for f in features]))[:, 0] >= m.reject_at) for m in (every, capped)]
+    assert abs(rejected[0] - rejected[1]) < 0.25 * rejected[0]
+
+
 def test_thresholds_stay_in_order():
     random.seed(6)
     features = [np.array(sorted(random.sample(range(20), 5))) for _ in range(600)]
