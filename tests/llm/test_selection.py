@@ -100,6 +100,7 @@ def test_audit_equals_a_plain_version(table, texts):
 def test_blocks_of_terms_add_up(table, monkeypatch):
     whole = set(map(tuple, divergence.audit_sources(table).collect()))
     monkeypatch.setattr(divergence, "BLOCK_ENTRIES", 7)
+    monkeypatch.setattr(divergence, "BLOCK_TERMS", 2)
     monkeypatch.setattr(divergence, "TERMS_HELD", 3)
     assert set(map(tuple, divergence.audit_sources(table).collect())) == whole
 

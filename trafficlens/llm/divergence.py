@@ -30,8 +30,9 @@ TOP_TERMS = 50
 # Added to every count; shares are whole numbers in units of 1 / SHARE_UNITS.
 SMOOTHING = 5
 SHARE_UNITS = 10**9
-# Entries (terms times sources) that one block holds at most, on average.
-BLOCK_ENTRIES = 1_000_000
+# A block holds about this many entries (terms times sources), and at least so many terms.
+BLOCK_ENTRIES = 50_000
+BLOCK_TERMS = 256
 # Distinct terms that a task counts before it hands them on.
 TERMS_HELD = 400_000
 
@@ -190,7 +191,7 @@ def audit_sources(documents: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
 
 
 def _pair_distances(kept: DataFrame, groups: DataFrame) -> DataFrame:
-    n_blocks = F.ceil((F.col("n_terms") * F.col("n_sources") + 1) / BLOCK_ENTRIES)
+    n_blocks = F.ceil((F.col("n_terms") + 1) / F.greatest(F.lit(BLOCK_TERMS), BLOCK_ENTRIES / F.col("n_sources")))
     blocks = groups.select("lang", "source", "total", "n_terms", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)).alias("block"))
     langs = groups.select("lang", n_blocks.alias("n_blocks")).distinct()
     terms = kept.join(langs, "lang").withColumn("block", F.pmod(F.xxhash64("term"), F.col("n_blocks")))
