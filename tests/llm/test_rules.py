@@ -1,6 +1,7 @@
 """Shards, fingerprints, quality, personal data and toxicity on small made-up rows."""
 
 import collections
+import math
 import random
 import re
 
@@ -147,8 +148,9 @@ def test_a_capped_sample_gives_about_the_same_limit(spark, on_disk):
     assert abs(n - n_capped) < 0.1 * n and abs(chance - chance_capped) < 0.05
 
 
-def test_weighted_toxic_rows_keep_the_limit_in_place():
-    random.seed(8)
+@pytest.mark.parametrize("seed", range(4))
+def test_weighted_sample_gives_as_good_a_limit(seed):
+    random.seed(seed)
     # Made-up features: toxic rows hold more of the marked ones (20 to 29), and the two kinds overlap.
     toxic = np.arange(12_000) % 4 == 0
     marked = [random.choice((1, 2, 3, 4, 5) if t else (0, 0, 0, 0, 1, 1, 2, 3)) for t in toxic]
@@ -156,8 +158,27 @@ def test_weighted_toxic_rows_keep_the_limit_in_place():
     few = np.sort(np.r_[np.flatnonzero(toxic)[:1000], np.flatnonzero(~toxic)[:1000]])
     every = toxicity.fit_and_calibrate(features, toxic)
     capped = toxicity.fit_and_calibrate([features[i] for i in few], toxic[few], 9.0, 3.0)
-    rejected = [sum(m.above(np.array([m.weights[f].sum() for f in features]))[:, 0] >= m.reject_at) for m in (every, capped)]
-    assert abs(rejected[0] - rejected[1]) < 0.25 * rejected[0]
+
+    def f1(model):
+        rejected = model.above(np.array([model.weights[f].sum() for f in features]))[:, 0] >= model.reject_at
+        return 2 * (rejected & toxic).sum() / (rejected.sum() + toxic.sum())
+
+    assert f1(every) > 0.6 and f1(capped) > f1(every) - 0.03
+
+
+def test_limit_never_parts_equal_chances():
+    chance, toxic = np.array([0.9, 0.5, 0.5, 0.5, 0.5, 0.1]), np.array([True, True, False, False, False, False])
+    assert toxicity.best_limit(chance, toxic) == 0.7
+    assert toxicity.best_limit(chance, toxic, 0.1) == 0.3
+    assert toxicity.best_limit(chance, toxic & False) == math.inf
+
+
+def test_few_labelled_rows_leave_clean_documents(spark, small_dir):
+    documents, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
+    kept = toxicity.drop_toxic(documents, toxicity.train_toxicity_model(documents, labels))
+    known = labels.groupBy("toxic").count().collect()
+    left = dict(kept.join(labels, "doc_id").groupBy("toxic").count().collect())
+    assert left[0] >= dict(known)[0] - 2 and left.get(1, 0) <= dict(known)[1] / 2
 
 
 def test_thresholds_stay_in_order():

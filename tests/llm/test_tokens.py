@@ -37,6 +37,21 @@ def test_pieces_put_together_are_the_documents(on_disk, odd_rows):
     assert found == sorted(ids for _, ids in _ids(rows))
 
 
+def test_every_letter_before_every_mark_has_the_tokenizers_ids():
+    encoder, tokenizer = tokens.WordEncoder(tokens.default_tokenizer()), Tokenizer.from_file(tokens.default_tokenizer())
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha()]
+    for mark in encoder.PUNCTUATION:
+        text = " ".join([f"a{c}{mark}" for c in letters])
+        assert encoder.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_other_tokenizers_encode_whole_texts():
+    path = os.path.join(os.path.dirname(tokens.default_tokenizer()), "byte_bpe_50k.json")
+    text = "The  mill.\n Été, 'tis"
+    want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(tokens.WordEncoder(path).encode(text), "<u4").tolist() == want
+
+
 def test_token_files_give_back_every_document(on_disk, odd_rows):
     rows = odd_rows + EXTRA
     shards = wavelet.write_token_shards(on_disk(rows), tokens.default_tokenizer(), shard_tokens=100)

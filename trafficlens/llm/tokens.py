@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -26,12 +27,18 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+# Tokenizers that cut texts by this pattern, after these normalizers, never join characters across white space.
+CUT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+CUT_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of each word.
 
-    The tokenizer drops white space and never joins characters across it, nor a
-    letter with the punctuation after it. So a text's ids are those of its
-    words in order, and each distinct word needs encoding only once.
+    A tokenizer with the settings above drops white space and never joins
+    characters across it, nor a plain letter with the punctuation after it. So a
+    text's ids are those of its words in order, and each distinct word needs
+    encoding only once. With any other tokenizer, whole texts are encoded.
     """
 
     PUNCTUATION = ".,;:!?|#$%&*"
@@ -42,9 +49,16 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._known: dict[str, bytes] = {}
+        with open(tokenizer_file, encoding="utf-8") as file:
+            settings = json.load(file)
+        steps = [n["type"] for n in (settings["normalizer"] or {}).get("normalizers", [])]
+        cuts = (settings["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0].get("pattern", {}).get("Regex")
+        self._by_word = steps == CUT_NORMALIZERS and cuts == CUT_PATTERN
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        if not self._by_word:
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         words = text.replace("\n", " ").split(" ")
         known = self._known
         try:
@@ -71,7 +85,8 @@ class WordEncoder:
 
     def _parts(self, word: str) -> tuple[str, ...]:
         core = word.rstrip(self.PUNCTUATION)
-        if not core or not core[-1].isalpha():
+        # Normalizing can turn other letters into several characters, so only plain ones are parted from what follows.
+        if not core or not (core[-1].isascii() and core[-1].isalpha()):
             return (word,)
         tail = word[len(core) :]
         core = core.lower() if core.isascii() else core

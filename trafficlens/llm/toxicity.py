@@ -29,6 +29,8 @@ GRADES = 4
 # Features whose share among toxic and clean documents differs by less than so many
 # standard errors are left out, so that long texts don't add up noise.
 LEAST_DIFFERENCE = 4.0
+# The limit for rejecting is found with as many fits, each of which leaves one part of the rows out.
+FOLDS = 5
 # A word marks toxic text if it is so much more common there, in so many documents.
 MARKER_RATIO, MARKER_DOCUMENTS = 8.0, 5
 
@@ -171,32 +173,48 @@ def fit_and_calibrate(
     clean_weight: float = 1.0,
     toxic_weight: float = 1.0,
 ) -> OrdinalModel:
-    """Fit on four fifths of the rows and set the limit for rejecting on the last fifth.
+    """Fit on all rows, and set the limit for rejecting by scores of rows that a fit has not seen.
 
-    The limit is the one with the best F1 there, where each clean row stands for
-    ``clean_weight`` rows and each toxic row for ``toxic_weight``. If that fifth lacks toxic or clean rows, the limit is one
-    half; if all rows do, nothing is rejected.
+    Each fifth of the rows is scored by a model of the other four. The limit is
+    the one with the best F1 over all these scores, where each clean row stands
+    for ``clean_weight`` rows and each toxic row for ``toxic_weight``; of equally
+    good limits, the one that rejects least. Without toxic or clean rows, nothing is rejected.
     """
-    held = np.arange(len(features)) % 5 == 4
-    telling = telling_features([f for f, h in zip(features, held) if not h], toxic[~held])
+    fold = np.arange(len(features)) % FOLDS
+    chance = np.zeros(len(features))
+    if toxic.any() and not toxic.all():
+        for held in (fold == k for k in range(FOLDS)):
+            model = _fit([f for f, h in zip(features, held) if not h], toxic[~held], clean_weight / toxic_weight)
+            chance[held] = model.above(np.array([model.weights[f].sum() for f, h in zip(features, held) if h]))[:, 0]
+    model = _fit(features, toxic, clean_weight / toxic_weight)
+    model.reject_at = best_limit(chance, toxic, clean_weight, toxic_weight)
+    return model
+
+
+def _fit(features: list[np.ndarray], toxic: np.ndarray, clean_odds: float) -> OrdinalModel:
+    telling = telling_features(features, toxic)
     features = [f[telling[f]] for f in features]
-    grades = severity_grades(features, toxic)
-    model = fit_ordinal([f for f, h in zip(features, held) if not h], grades[~held], GRADES)
-    model.clean_odds = clean_weight / toxic_weight
-    if not toxic.any() or toxic.all():
-        model.reject_at = math.inf
-    sums = np.array([model.weights[f].sum() for f, h in zip(features, held) if h])
-    truth = toxic[held]
-    if truth.any() and not truth.all():
-        chance = model.above(sums)[:, 0]
-        order = np.argsort(-chance)
-        hits, alarms = toxic_weight * np.cumsum(truth[order]), clean_weight * np.cumsum(~truth[order])
-        best = int(np.argmax(2 * hits / (hits + alarms + toxic_weight * truth.sum())))
-        below = chance[order[best + 1]] if best + 1 < len(order) else 0.0
-        model.reject_at = float((chance[order[best]] + below) / 2)
+    model = fit_ordinal(features, severity_grades(features, toxic), GRADES)
+    model.clean_odds = clean_odds
     return model
 
 
+def best_limit(chance: np.ndarray, toxic: np.ndarray, clean_weight: float = 1.0, toxic_weight: float = 1.0) -> float:
+    """The limit with the best weighted F1, halfway between two chances that occur.
+
+    Rows with equal chances are rejected together or not at all. Infinite where
+    one of the two kinds of rows is missing.
+    """
+    if not toxic.any() or toxic.all():
+        return math.inf
+    order = np.argsort(-chance)
+    last = np.flatnonzero(np.diff(chance[order], append=-1.0))
+    hits, alarms = (toxic_weight * np.cumsum(toxic[order]))[last], (clean_weight * np.cumsum(~toxic[order]))[last]
+    best = int(np.argmax(2 * hits / (hits + alarms + toxic_weight * toxic.sum())))
+    below = chance[order[last[best + 1]]] if best + 1 < len(last) else 0.0
+    return float((chance[order[last[best]]] + below) / 2)
+
+
 def severity(text: Column, model: OrdinalModel) -> Column:
     """``struct(expected_severity, toxic_probability)`` of a text column."""
 
