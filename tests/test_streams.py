@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trafficlens.operators.geocode import geocode
 from trafficlens.operators.scoring import score_text
 from trafficlens.sources.messages import POST_MESSAGE, decode_posts
-from trafficlens.sources.tables import read_gazetteer, read_status_messages
+from trafficlens.sources.tables import STATUS_MESSAGES, read_gazetteer, read_status_messages
 from trafficlens.streaming import jobs
 
 
@@ -69,8 +69,13 @@ def test_ingest_quarantines_and_publishes(spark, small_dir, split_messages):
     assert published.count() == published.select("kafka_partition", "kafka_offset").distinct().count()
     assert quarantined.count() + published.count() <= n_records
     assert quarantined.filter("reject_reason is null").count() == 0
-    messages = spark.read.text(out.table("messages"))
+    messages = out.read("messages", "kafka_partition int, kafka_offset bigint, value binary, key binary")
     assert messages.count() == published.count()
+    # Each partition of the message log is numbered from 0 without gaps, over all batches.
+    ends = messages.groupBy("kafka_partition").agg(F.count_distinct("kafka_offset").alias("n"), F.max("kafka_offset").alias("last"))
+    assert ends.where("n <> last + 1").count() == 0
+    keys = messages.select(F.from_json(F.col("key").cast("string"), jobs.ORIGIN).alias("o")).select("o.*")
+    assert keys.exceptAll(published.select(keys.columns)).count() == 0
 
 
 def _record(partition, offset, minute, text, day=1):
@@ -91,7 +96,7 @@ def test_records_count_once_however_late_they_or_their_copies_arrive(spark):
         [_record(1, 1, 0, "e", 2), _record(0, 0, 0, "a", 10), _record(0, 2, 0, "d", 20)],
     ]
     for rows in batches:
-        spark.createDataFrame(rows, jobs.STATUS_MESSAGES).coalesce(1).write.mode("append").parquet(folder + "/in")
+        spark.createDataFrame(rows, STATUS_MESSAGES).coalesce(1).write.mode("append").parquet(folder + "/in")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = jobs.run_record_job(spark, folder + "/in", "traffic_posts", work, jobs.dedupe_batch, max_files_per_trigger=1)
     assert sorted(r.text for r in out.read("records", jobs.DEDUPED_SCHEMA).collect()) == ["a", "b", "c", "d", "e"]
@@ -99,7 +104,7 @@ def test_records_count_once_however_late_they_or_their_copies_arrive(spark):
 
 def test_monitor_reports_a_topic_without_records(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/in"
-    spark.createDataFrame([_record(0, 0, 0, "a")], jobs.STATUS_MESSAGES).write.parquet(folder)
+    spark.createDataFrame([_record(0, 0, 0, "a")], STATUS_MESSAGES).write.parquet(folder)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = jobs.run_record_job(spark, folder, "no_such_topic", work, jobs.monitor_batch, empty_batches=True)
     assert [tuple(r) for r in out.read("monitor", jobs.MONITOR_SCHEMA).collect()] == [(0, None, None, None)]

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from trafficlens.operators.regions import _ensure_checkpoint_dir
 from trafficlens.plans.archive import corpus_rows
-from trafficlens.session import new_work_dir, use_utc
+from trafficlens.session import new_work_dir, path_exists, use_utc
 from trafficlens.sinks.tables import read_corpus, write_corpus_snapshot
 from trafficlens.sources.tables import read_statuses
-from trafficlens.streaming.jobs import _fs_exists
 
 _STATUS_COLS = ["status_id", "created_at", "text", "lang", "received_at", "captured_via"]
 
@@ -46,7 +45,7 @@ def _write_mark(spark: SparkSession, corpus_path: str, mark) -> None:
 
 def complete_until(spark: SparkSession, corpus_path: str):
     """The received_at up to which the corpus is complete (None before any run)."""
-    if not _fs_exists(spark, _mark_path(corpus_path)):
+    if not path_exists(spark, _mark_path(corpus_path)):
         return None
     return spark.read.parquet(_mark_path(corpus_path)).first()["received_at"]
 
@@ -64,7 +63,7 @@ def refresh_corpus(spark: SparkSession, statuses: DataFrame, corpus_path: str) -
         fresh = fresh.filter(F.col("received_at") > F.lit(mark))
     upto = fresh.agg(F.max("received_at")).first()[0]
     rows = corpus_rows(fresh)
-    if _fs_exists(spark, corpus_path):
+    if path_exists(spark, corpus_path):
         _ensure_checkpoint_dir(spark)
         existing = read_corpus(spark, corpus_path)
         added = rows.join(existing.select("status_id"), "status_id", "left_anti")

@@ -13,6 +13,7 @@ from trafficlens.operators.classifier import load_model
 from trafficlens.operators.episodes import episodes, first_reports
 from trafficlens.plans.labeled import save_incident_model
 from trafficlens.session import new_work_dir, use_utc
+from trafficlens.sinks.tables import merge_incident_batches, read_merged_incidents
 from trafficlens.sources.tables import read_gazetteer, table_path
 from trafficlens.streaming import jobs
 
@@ -162,3 +163,24 @@ def score_messages_with_saved_model(spark: SparkSession, data_dir: str, model_di
         lambda w: jobs.score_batch(w, model),
     )
     return out.read("scores", jobs.SCORED_SCHEMA)
+
+
+def firehose_to_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole service: tracked statuses of the raw feed published as messages, and the incidents among them.
+
+    One row per incident with the position of its firehose record, located where its text names a street.
+    """
+    use_utc(spark)
+    service = jobs.IncidentService(spark, read_gazetteer(spark, data_dir), new_work_dir(spark, "service"))
+    service.publish(_messages(data_dir))
+    service.detect()
+    return service.merge().select("kafka_partition", "kafka_offset", "status_id", "text", "ts", "place_id", "lat", "lon")
+
+
+def stream_incident_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detector's incidents of all micro-batches, merged into one table partitioned by day."""
+    found = detector_outputs(spark, data_dir)
+    path = new_work_dir(spark, "incident-table")
+    merge_incident_batches(found, path, jobs.INCIDENT_SCHEMA)
+    columns = ["kafka_partition", "kafka_offset", "text", "ts", "place_id", "lat", "lon", "day"]
+    return read_merged_incidents(spark, path, jobs.INCIDENT_SCHEMA).select(*columns)

@@ -64,3 +64,30 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def _folder(spark: SparkSession, path: str):
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, found = _folder(spark, path)
+    return fs.exists(found)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, found = _folder(spark, path)
+    fs.mkdirs(found)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if there is no such folder."""
+    fs, found = _folder(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(found)] if fs.exists(found) else []
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    fs, found = _folder(spark, path)
+    fs.delete(found, True)

@@ -1,26 +1,19 @@
 """Structured Streaming jobs over broker records.
 
-Every job reads records with a declared schema and hands each micro-batch to
-``foreachBatch``. Redelivered copies are dropped by comparing the record keys
-with those of earlier batches, within the offset ranges of the batch, so a
-record counts once however late it or its copy arrives. Per-batch outputs are
-written under ``run=<id>/batch_id=<n>`` folders, where the run is named after
-its checkpoint; a batch that already finished is skipped and readers see
-finished batches only, so a replay after a restart adds nothing twice.
-Aggregates are kept as additive per-batch deltas and summed when read, so no
-result depends on batch boundaries.
+Every job reads records with a declared schema, from Kafka or from files, and
+hands each micro-batch to ``foreachBatch``. ``batches`` sees to it that every
+record and every batch counts once. Aggregates are kept as additive per-batch
+deltas and summed when read, so no result depends on batch boundaries.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.functions.geo import cell
 from trafficlens.functions.text import clean_text_spaced
@@ -29,160 +22,17 @@ from trafficlens.operators.classifier import score_with_model
 from trafficlens.operators.geocode import geocode
 from trafficlens.operators.scoring import FIXED_INCIDENT_MODEL, TermWeights, score_text
 from trafficlens.plans.archive import track_follow_flags
+from trafficlens.session import make_folder
+from trafficlens.sinks.tables import merge_incident_batches, read_merged_incidents
 from trafficlens.sources.messages import POST_MESSAGE, POST_MESSAGE_V1, decode_posts, parse_status, validate_statuses
-from trafficlens.sources.tables import STATUS_MESSAGES
+from trafficlens.sources.records import record_stream, topic_records
+from trafficlens.streaming.batches import RECORD_KEY, BatchWriter, run_batches, run_to_end
 
-RECORD_KEY = ["kafka_partition", "kafka_offset"]
 WINDOW = "15 minutes"
 # How far post time may run ahead before an earlier 15-minute window counts as closed.
 ALLOWED_LATENESS = "1 hour"
-
-
-def _file_glob(path: str) -> str:
-    # A file stream source lists a directory or a glob; '[x]' on the last
-    # character turns a single file into a glob that matches only itself.
-    if path.endswith(".parquet") and not path.endswith("/"):
-        return re.sub(r"(.)$", r"[\1]", path)
-    return path
-
-
-def record_stream(spark: SparkSession, path: str, topic: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Broker records as a stream; copies are dropped batch by batch (``run_batches``)."""
-    reader = spark.readStream.schema(STATUS_MESSAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(_file_glob(path))
-    if topic is not None:
-        df = df.filter(F.col("topic") == topic)
-    return df
-
-
-def kafka_record_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """The same records read from Kafka (needs the Kafka connector on the classpath)."""
-    return (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .load()
-        .select(
-            "topic",
-            F.col("partition").alias("kafka_partition"),
-            F.col("offset").alias("kafka_offset"),
-            F.col("timestamp").alias("message_ts"),
-            "value",
-        )
-    )
-
-
-# ---------------------------------------------------------------- batch outputs
-
-
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
-class BatchWriter:
-    """Writes per-batch outputs under ``root/<table>/run=<id>/batch_id=<n>``.
-
-    A batch whose outputs are complete (marker written last) is skipped when
-    replayed; a batch that failed half-way is rewritten.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.run = "none"
-
-    def table(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def done_marker(self, batch_id: int) -> str:
-        return f"{self.root}/finished/run={self.run}/batch_id={batch_id}"
-
-    def is_done(self, batch_id: int) -> bool:
-        return _fs_exists(self.spark, self.done_marker(batch_id) + "/_SUCCESS")
-
-    def write(self, name: str, df: DataFrame, batch_id: int, fmt: str = "parquet") -> None:
-        df.write.mode("overwrite").format(fmt).save(f"{self.table(name)}/run={self.run}/batch_id={batch_id}")
-
-    def finish(self, batch_id: int) -> None:
-        self.spark.range(1).write.mode("overwrite").parquet(self.done_marker(batch_id))
-
-    def read(self, name: str, schema: str) -> DataFrame:
-        path = self.table(name)
-        if not _fs_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        if not _fs_exists(self.spark, self.table("finished")):
-            return self.spark.createDataFrame([], schema)
-        # The batches of a run finish in order, so one number per run tells which ones count.
-        last = self.spark.read.parquet(self.table("finished")).groupBy("run").agg(F.max("batch_id").alias("last"))
-        finished = F.lit(False)
-        for r in last.collect():
-            finished = finished | ((F.col("run") == r["run"]) & (F.col("batch_id") <= r["last"]))
-        return self.spark.read.parquet(path).filter(finished).drop("run", "batch_id")
-
-    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The records of ``batch`` that no earlier batch of any run had, once each.
-
-        Only the offset ranges that the batch covers are looked up.
-        """
-        once = batch.dropDuplicates(RECORD_KEY)
-        seen = self.read("seen", "kafka_partition int, kafka_offset bigint")
-        ranges = batch.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
-        within = F.lit(False)
-        for r in ranges.collect():  # one row per broker partition
-            part = F.col("kafka_partition").eqNullSafe(F.lit(r["kafka_partition"]))
-            within = within | (part & F.col("kafka_offset").between(r["lo"], r["hi"]))
-        return once.join(seen.filter(within), RECORD_KEY, "left_anti")
-
-
-def run_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    writer: BatchWriter,
-    checkpoint: str,
-    available_now: bool = True,
-    processing_time: str = "1 second",
-    empty_batches: bool = False,
-) -> StreamingQuery:
-    """Run ``handle`` on the new records of every micro-batch, once per batch id.
-
-    Batches without records are passed on only with ``empty_batches``.
-    """
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        writer.run = _checkpoint_id(batch.sparkSession, checkpoint)
-        if writer.is_done(batch_id):
-            return
-        batch = batch.persist()
-        try:
-            new = writer.unseen(batch, batch_id).persist()
-            try:
-                if empty_batches or not new.isEmpty():
-                    handle(new, batch_id)
-                    writer.write("seen", new.select(*RECORD_KEY), batch_id)
-            finally:
-                new.unpersist()
-        finally:
-            batch.unpersist()
-        writer.finish(batch_id)
-
-    w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return w.start()
-
-
-def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
-    """The id that Spark gives a query when it first writes the checkpoint."""
-    return "r" + re.sub(r"[^0-9a-f]", "", spark.read.text(f"{checkpoint}/metadata").first()[0].split(":")[1])
-
-
-def run_to_end(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+POSTS_TOPIC = "traffic_posts"
+FIREHOSE_TOPIC = "status_firehose"
 
 
 # ---------------------------------------------------------------- incident detector
@@ -207,6 +57,8 @@ class IncidentDetector:
     gazetteer: DataFrame
     writer: BatchWriter
     model: TermWeights | PipelineModel = FIXED_INCIDENT_MODEL
+    # Further columns of the records that incidents keep.
+    carry: list[str] = field(default_factory=list)
 
     def score(self, posts: DataFrame) -> DataFrame:
         if isinstance(self.model, PipelineModel):
@@ -214,20 +66,19 @@ class IncidentDetector:
         return score_text(posts, "text", self.model)
 
     def incidents(self, batch: DataFrame) -> DataFrame:
-        decoded = decode_posts(batch.select(*RECORD_KEY, "message_ts", "value"), POST_MESSAGE)
+        keys = [*RECORD_KEY, *self.carry, "message_ts"]
+        decoded = decode_posts(batch.select(*keys, "value"), POST_MESSAGE)
         found = self.score(decoded.filter(F.col("text").isNotNull())).filter(F.col("prediction") == 1.0)
         found = found.select(
-            *RECORD_KEY,
-            "message_ts",
+            *keys,
             "p_incident",
             "text",
             parse_service_time(F.col("created_at")).alias("ts"),
             clean_text_spaced(F.col("text")).alias("_clean"),
         )
-        located = geocode(found, "_clean", self.gazetteer, carry=RECORD_KEY + ["message_ts", "p_incident", "text", "ts"])
+        located = geocode(found, "_clean", self.gazetteer, carry=[*keys, "p_incident", "text", "ts"])
         return located.select(
-            *RECORD_KEY,
-            "message_ts",
+            *keys,
             "p_incident",
             "text",
             "ts",
@@ -268,17 +119,22 @@ class IncidentDetector:
 
 def detect_incidents_stream(
     spark: SparkSession,
-    messages_path: str,
+    messages: str | DataFrame,
     gazetteer: DataFrame,
     work_dir: str,
     model: TermWeights | PipelineModel = FIXED_INCIDENT_MODEL,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> BatchWriter:
-    """Run the streaming detector over the post topic until the input is consumed."""
+    """Run the streaming detector over the post topic.
+
+    ``messages`` is a folder of record files or a stream of records, as for all
+    jobs here. With ``available_now`` the job ends once the input is consumed;
+    otherwise it runs every second and the caller waits for the session's queries.
+    """
     writer = BatchWriter(spark, f"{work_dir}/out")
     detector = IncidentDetector(spark, gazetteer, writer, model)
-    stream = record_stream(spark, messages_path, "traffic_posts", max_files_per_trigger)
+    stream = topic_records(spark, messages, POSTS_TOPIC, max_files_per_trigger)
     q = run_batches(stream, detector.handle, writer, f"{work_dir}/checkpoint", available_now)
     if available_now:
         run_to_end(q)
@@ -300,8 +156,36 @@ PUBLISHED_SCHEMA = (
 REJECT_DELTA_SCHEMA = "hour_start timestamp, reject_reason string, n_records bigint"
 
 
-def ingest_batch(writer: BatchWriter) -> Callable[[DataFrame, int], None]:
-    """Validate, quarantine, filter, clean and publish one firehose micro-batch."""
+LOG_END_SCHEMA = "kafka_partition int, next_offset bigint"
+
+
+def as_messages(published: DataFrame, log_end: DataFrame) -> DataFrame:
+    """Published posts as records of the post topic, numbered on from ``log_end``.
+
+    A message has the value ``{text, created_at, geo, coordinates}``; its key
+    names the status and the firehose record that it comes from. A firehose
+    partition becomes the partition of the same number, in the same order.
+    """
+    value = F.to_json(F.struct("text", "created_at", "geo", "coordinates"), {"ignoreNullFields": "false"})
+    origin = F.to_json(F.struct("status_id", *RECORD_KEY))
+    ends = log_end.withColumnRenamed("kafka_partition", "_partition")
+    nth = F.row_number().over(Window.partitionBy("kafka_partition").orderBy("kafka_offset")) - 1
+    numbered = published.withColumn("nth", nth).join(ends, F.col("kafka_partition").eqNullSafe(F.col("_partition")), "left")
+    return numbered.select(
+        F.lit(POSTS_TOPIC).alias("topic"),
+        "kafka_partition",
+        (F.coalesce("next_offset", F.lit(0)) + F.col("nth")).cast("long").alias("kafka_offset"),
+        "message_ts",
+        value.cast("binary").alias("value"),
+        origin.cast("binary").alias("key"),
+    )
+
+
+def ingest_batch(writer: BatchWriter, publish: Callable[[DataFrame], None] | None = None) -> Callable[[DataFrame, int], None]:
+    """Validate, quarantine, filter, clean and publish one firehose micro-batch.
+
+    Messages go to files of the job's own folder, and to ``publish`` if given.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = validate_statuses(batch).persist()
@@ -317,6 +201,7 @@ def ingest_batch(writer: BatchWriter) -> Callable[[DataFrame, int], None]:
             )
             statuses = parse_status(checked.filter(F.col("valid"))).select(
                 *RECORD_KEY,
+                "message_ts",
                 F.col("status.id").alias("status_id"),
                 F.col("status.text").alias("text"),
                 F.col("status.lang").alias("lang"),
@@ -332,29 +217,96 @@ def ingest_batch(writer: BatchWriter) -> Callable[[DataFrame, int], None]:
                 "created_at",
                 "geo",
                 "coordinates",
+                "message_ts",
             )
-            writer.write("published", published, batch_id)
-            message = F.to_json(
-                F.struct("text", "created_at", "geo", "coordinates"), {"ignoreNullFields": "false"}
-            )
-            writer.write("messages", published.select(message.alias("value")), batch_id, fmt="text")
+            writer.write("published", published.drop("message_ts"), batch_id)
+            log_end = writer.read_last("log_end", LOG_END_SCHEMA).groupBy("kafka_partition").agg(F.max("next_offset").alias("next_offset"))
+            messages = as_messages(published, log_end).persist()
+            writer.append_once("messages", messages, batch_id)
+            grown = messages.select("kafka_partition", (F.col("kafka_offset") + 1).alias("next_offset")).unionByName(log_end)
+            writer.write("log_end", grown.groupBy("kafka_partition").agg(F.max("next_offset").alias("next_offset")), batch_id)
+            if publish is not None:
+                publish(messages)
+            messages.unpersist()
         finally:
             checked.unpersist()
 
     return handle
 
 
-def ingest_status_stream(spark: SparkSession, messages_path: str, work_dir: str, available_now: bool = True,
-                         max_files_per_trigger: int | None = None) -> BatchWriter:
+def ingest_status_stream(
+    spark: SparkSession,
+    messages: str | DataFrame,
+    work_dir: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    publish: Callable[[DataFrame], None] | None = None,
+) -> BatchWriter:
     """Stream the firehose topic through validation and the live-feed filter."""
     writer = BatchWriter(spark, f"{work_dir}/out")
-    stream = record_stream(spark, messages_path, "status_firehose", max_files_per_trigger)
-    q = run_batches(stream, ingest_batch(writer), writer, f"{work_dir}/checkpoint", available_now)
+    stream = topic_records(spark, messages, FIREHOSE_TOPIC, max_files_per_trigger)
+    q = run_batches(stream, ingest_batch(writer, publish), writer, f"{work_dir}/checkpoint", available_now)
     if available_now:
         run_to_end(q)
     return writer
 
 
+# ---------------------------------------------------------------- publisher and detector together
+
+ORIGIN = "status_id bigint, kafka_partition int, kafka_offset bigint"
+SERVICE_INCIDENT_SCHEMA = INCIDENT_SCHEMA + ", status_id bigint"
+
+
+@dataclass
+class IncidentService:
+    """Publishes the tracked statuses of the firehose and finds the incidents among them.
+
+    Publisher and detector are two streams with a checkpoint each. The detector
+    reads nothing but the published messages, so either half can stop, fail and
+    start again by itself. Incidents carry the position of their firehose record,
+    and ``merge`` adds them to one table partitioned by day, each once.
+    """
+
+    spark: SparkSession
+    gazetteer: DataFrame
+    work_dir: str
+    model: TermWeights | PipelineModel = FIXED_INCIDENT_MODEL
+
+    @property
+    def messages_path(self) -> str:
+        return f"{self.work_dir}/publisher/out/messages"
+
+    @property
+    def table_path(self) -> str:
+        return f"{self.work_dir}/incidents"
+
+    def publish(self, firehose: str | DataFrame, available_now: bool = True, max_files_per_trigger: int | None = None) -> BatchWriter:
+        return ingest_status_stream(self.spark, firehose, f"{self.work_dir}/publisher", available_now, max_files_per_trigger)
+
+    def detect(self, messages: DataFrame | None = None, available_now: bool = True, max_files_per_trigger: int | None = None) -> BatchWriter:
+        """Detect incidents in the published messages, or in a stream of the topic that they were sent to."""
+        if messages is None:
+            make_folder(self.spark, self.messages_path)
+            messages = record_stream(self.spark, self.messages_path, POSTS_TOPIC, max_files_per_trigger)
+        writer = BatchWriter(self.spark, f"{self.work_dir}/detector/out")
+        detector = IncidentDetector(self.spark, self.gazetteer, writer, self.model, carry=["status_id"])
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            origin = F.from_json(F.col("key").cast("string"), ORIGIN)
+            detector.handle(batch.select(origin.alias("o"), "message_ts", "value").select("o.*", "message_ts", "value"), batch_id)
+
+        q = run_batches(messages, handle, writer, f"{self.work_dir}/detector/checkpoint", available_now)
+        if available_now:
+            run_to_end(q)
+        return writer
+
+    def merge(self) -> DataFrame:
+        """Add the incidents found since the last call to the incident table, and return the table."""
+        found = BatchWriter(self.spark, f"{self.work_dir}/detector/out")
+        merge_incident_batches(found, self.table_path, SERVICE_INCIDENT_SCHEMA)
+        return read_merged_incidents(self.spark, self.table_path, SERVICE_INCIDENT_SCHEMA)
+
+
 # ---------------------------------------------------------------- simple record jobs
 
 
@@ -412,7 +364,7 @@ def monitor_batch(writer: BatchWriter, sample: int = 10) -> Callable[[DataFrame,
 
 def run_record_job(
     spark: SparkSession,
-    messages_path: str,
+    messages: str | DataFrame,
     topic: str,
     work_dir: str,
     handler_factory: Callable[[BatchWriter], Callable[[DataFrame, int], None]],
@@ -421,7 +373,7 @@ def run_record_job(
     empty_batches: bool = False,
 ) -> BatchWriter:
     writer = BatchWriter(spark, f"{work_dir}/out")
-    stream = record_stream(spark, messages_path, topic, max_files_per_trigger)
+    stream = topic_records(spark, messages, topic, max_files_per_trigger)
     handler = handler_factory(writer)
     q = run_batches(stream, handler, writer, f"{work_dir}/checkpoint", available_now, empty_batches=empty_batches)
     if available_now:
