@@ -12,17 +12,20 @@ start-up). Training aggregates gradients on executors (``treeAggregate``).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer, SQLTransformer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions.text import CLEAN_PATTERN, stop_words_remover
+from trafficlens.operators.evaluation import weighted_f1
 from trafficlens.operators.labels import MIN_DOC_FREQ, VOCAB_SIZE, fit_vocabulary, with_terms
+from trafficlens.session import write_new_table
 
 REG_PARAM = 0.3
 MAX_ITER = 20
@@ -60,6 +63,63 @@ class TrainedClassifier:
         return score_with_model(self.model, df)
 
 
+def fold_of(key: Column, folds: int) -> Column:
+    """A fold number that depends on the post's own id only."""
+    return F.pmod(F.xxhash64(F.lit("fold"), key), F.lit(folds)).cast("int")
+
+
+def cross_validate(
+    posts: DataFrame,
+    penalties: list[float],
+    folds: int = 5,
+    positive_class: int = 1,
+    key: str = "post_id",
+    parallelism: int = 4,
+) -> DataFrame:
+    """Compare L2 penalties by weighted F1 on posts that a fit has not seen.
+
+    For each fold, vocabulary and classifier are fitted on the other folds; the
+    penalties share the fold's features and are fitted side by side. Returns
+    ``reg_param``, ``n_posts`` (scored over all folds), ``mean_f1`` and ``best``,
+    which marks the highest mean, or the largest penalty among equals. Folds
+    without posts are left out.
+    """
+    spark = posts.sparkSession
+    posts = posts.withColumn("fold", fold_of(F.col(key), folds)).withColumn("incident", (F.col("class") == positive_class).cast("double"))
+    posts = write_new_table(posts.select(key, "text", "class", "fold", "incident"), "folds")
+    found: dict[float, list[tuple[int, float]]] = {p: [] for p in penalties}
+
+    def judge(features: DataFrame, fold: int, penalty: float) -> None:
+        model = logistic_regression(penalty).fit(features.where(F.col("fold") != fold))
+        scored = model.transform(features.where(F.col("fold") == fold)).select("incident", "prediction")
+        row = weighted_f1(scored, "incident").first()
+        found[penalty].append((row["n_test"], row["weighted_f1"]))
+
+    for fold in range(folds):
+        if posts.where(F.col("fold") == fold).isEmpty():
+            continue
+        vocabulary = fit_vocabulary(with_terms(posts.where(F.col("fold") != fold)), key=key)
+        terms = [r["term"] for r in vocabulary.orderBy("term_index").select("term").collect()]  # a vocabulary's greatest size at most
+        features = PipelineModel(stages=featurizer_stages(terms)).transform(posts).select("fold", "incident", "features").persist()
+        with ThreadPoolExecutor(parallelism) as pool:
+            list(pool.map(lambda p: judge(features, fold, p), penalties))
+        features.unpersist()
+    rows = [(p, sum(n for n, _ in f), sum(v for _, v in f) / max(1, len(f))) for p, f in found.items()]
+    best = max(rows, key=lambda r: (r[2], r[0]), default=None)
+    return spark.createDataFrame([(*r, r is best) for r in rows], "reg_param double, n_posts bigint, mean_f1 double, best boolean")
+
+
+def logistic_regression(penalty: float = REG_PARAM) -> LogisticRegression:
+    return LogisticRegression(
+        featuresCol="features",
+        labelCol="incident",
+        maxIter=MAX_ITER,
+        regParam=penalty,
+        elasticNetParam=0.0,
+        standardization=True,
+    )
+
+
 def score_with_model(model: PipelineModel, df: DataFrame) -> DataFrame:
     out = model.transform(df)
     keep = [c for c in df.columns] + ["p_incident", "prediction"]
@@ -86,15 +146,7 @@ def fit_classifier(
     featurized = PipelineModel(stages=stages).transform(
         train_posts.withColumn("incident", (F.col("class") == positive_class).cast("double"))
     )
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="incident",
-        maxIter=MAX_ITER,
-        regParam=REG_PARAM,
-        elasticNetParam=0.0,
-        standardization=True,
-    )
-    lr_model = lr.fit(featurized)
+    lr_model = logistic_regression().fit(featurized)
     return TrainedClassifier(PipelineModel(stages=stages + [lr_model]), vocabulary)
 
 

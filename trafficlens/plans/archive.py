@@ -4,6 +4,8 @@ scores and archive profiles. Each takes ``(spark, data_dir)``.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from trafficlens.functions.timestamps import parse_service_time
 from trafficlens.operators.dedupe import first_capture
 from trafficlens.operators.geocode import geocode, normalize_key
 from trafficlens.operators.labels import fit_vocabulary, with_terms, distinct_posts
+from trafficlens.operators.nearest import nearest_place
 from trafficlens.operators.scoring import score_text
 from trafficlens.session import new_work_dir, small_side, use_utc, write_new_table
 from trafficlens.sources.tables import read_gazetteer, read_labeled_posts, read_statuses
@@ -112,8 +115,8 @@ def collapse_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- search
 
 
-def search_posts(statuses: DataFrame, query: str, lang: str) -> DataFrame:
-    """Statuses in ``lang`` whose raw text holds every query term (any order).
+def search_posts(statuses: DataFrame, query: str, lang: str, since: datetime | None = None) -> DataFrame:
+    """Statuses in ``lang`` whose raw text holds every query term (any order), posted at ``since`` or later.
 
     Captures of one status can differ, so the first one is kept before the
     filter looks at it.
@@ -121,31 +124,71 @@ def search_posts(statuses: DataFrame, query: str, lang: str) -> DataFrame:
     terms = query.split()
     tokens = keyword_tokens(F.col("text"))
     matches = (F.col("lang") == lang) & F.col("text").isNotNull() & all_terms_match(tokens, terms)
+    if since is not None:
+        matches = matches & (parse_service_time(F.col("created_at")) >= F.lit(since))
     return first_capture(statuses).filter(matches)
 
 
-def keyword_search_posts(spark: SparkSession, data_dir: str, query: str = CORPUS_QUERY, lang: str = CORPUS_LANG) -> DataFrame:
-    """Statuses matching all terms of the corpus query, in English."""
+def keyword_search_posts(
+    spark: SparkSession, data_dir: str, query: str = CORPUS_QUERY, lang: str = CORPUS_LANG, since: datetime | None = None
+) -> DataFrame:
+    """Statuses matching all terms of a query, by default the corpus query in English."""
     s = _statuses(spark, data_dir, ["status_id", "created_at", "text", "lang", "received_at", "captured_via"])
-    return search_posts(s, query, lang).select("status_id", "created_at", "text")
+    return search_posts(s, query, lang, since).select("status_id", "created_at", "text")
+
 
+def track_follow_flags(
+    statuses: DataFrame,
+    phrases: list[list[str]] = TRACKED_PHRASES,
+    user_ids: list[int] = FOLLOWED_USER_IDS,
+    langs: list[str] = TRACKED_LANGS,
+) -> DataFrame:
+    """Add by_phrase / by_account and keep statuses of the live feed filter.
 
-def track_follow_flags(statuses: DataFrame) -> DataFrame:
-    """Add by_phrase / by_account and keep statuses of the live feed filter."""
+    A status passes in one of the languages if its text holds all terms of a
+    phrase, or if one of the accounts wrote it.
+    """
     tokens = keyword_tokens(F.col("text"))
     by_phrase = F.lit(False)
-    for phrase in TRACKED_PHRASES:
+    for phrase in phrases:
         by_phrase = by_phrase | all_terms_match(tokens, phrase)
     by_phrase = F.coalesce(by_phrase, F.lit(False))
-    by_account = F.coalesce(F.col("user.id").isin(FOLLOWED_USER_IDS), F.lit(False))
+    by_account = F.coalesce(F.col("user.id").isin(user_ids), F.lit(False))
     flagged = statuses.withColumn("by_phrase", by_phrase).withColumn("by_account", by_account)
-    return flagged.filter(F.col("lang").isin(TRACKED_LANGS) & (F.col("by_phrase") | F.col("by_account")))
+    return flagged.filter(F.col("lang").isin(langs) & (F.col("by_phrase") | F.col("by_account")))
 
 
-def track_follow_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """English statuses matching a tracked phrase or written by the followed account."""
+def track_follow_filter(
+    spark: SparkSession,
+    data_dir: str,
+    phrases: list[list[str]] = TRACKED_PHRASES,
+    user_ids: list[int] = FOLLOWED_USER_IDS,
+    langs: list[str] = TRACKED_LANGS,
+) -> DataFrame:
+    """Statuses matching a tracked phrase or written by a followed account; by default those of the live feed."""
     s = _statuses(spark, data_dir, ["status_id", "text", "lang", "user", "received_at", "captured_via"])
-    return track_follow_flags(first_capture(s)).select("status_id", "by_phrase", "by_account")
+    return track_follow_flags(first_capture(s), phrases, user_ids, langs).select("status_id", "by_phrase", "by_account")
+
+
+def tracked_phrase_yield(
+    spark: SparkSession, data_dir: str, phrases: list[list[str]] = TRACKED_PHRASES, lang: str = TRACKED_LANGS[0]
+) -> DataFrame:
+    """How many posts and incidents each tracked phrase brings in, and how many posts no other phrase does.
+
+    Each text is searched once for all phrases; only phrases that match give rows.
+    """
+    s = _one_per_status(spark, data_dir, ["text", "lang"], text_required=True).filter(F.col("lang") == lang)
+    tokens = s.select("text", keyword_tokens(F.col("text")).alias("tokens"))
+    names = [" ".join(p) for p in phrases]
+    hits = F.array_compact(F.array(*[F.when(all_terms_match(F.col("tokens"), p), F.lit(n)) for n, p in zip(names, phrases)]))
+    posts = score_text(tokens.withColumn("hits", hits).filter(F.size("hits") > 0), "text")
+    per_phrase = posts.select(F.explode("hits").alias("phrase"), F.size("hits").alias("n_hits"), "prediction").groupBy("phrase").agg(
+        F.count(F.lit(1)).alias("n_statuses"),
+        F.count_if(F.col("n_hits") == 1).alias("n_only"),
+        F.count_if(F.col("prediction") == 1.0).alias("n_incidents"),
+    )
+    every = spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "phrase string")
+    return every.join(per_phrase, "phrase", "left").fillna(0)
 
 
 def corpus_rows(statuses: DataFrame, query: str = CORPUS_QUERY, lang: str = CORPUS_LANG) -> DataFrame:
@@ -270,6 +313,16 @@ def geocode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _geocoded(spark, data_dir).select("status_id", "matched_key", "place_id", "lat_e6", "lon_e6")
 
 
+def geocode_ambiguous_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts whose best street key names places in more than one borough, for review of the gazetteer."""
+    keys = read_gazetteer(spark, data_dir).groupBy(normalize_key(F.col("street_key")).alias("matched_key")).agg(
+        F.count(F.lit(1)).alias("n_places"), F.sort_array(F.collect_set("borough")).alias("boroughs")
+    )
+    matched = _geocoded(spark, data_dir).filter(F.col("place_id").isNotNull())
+    listed = matched.join(small_side(keys.filter(F.size("boroughs") > 1)), "matched_key")
+    return listed.select("status_id", "matched_key", "place_id", "n_places", "boroughs")
+
+
 def gazetteer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts matched each gazetteer place (0 when never)."""
     per_place = (
@@ -300,6 +353,14 @@ def heat_map_own_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _own_cells(spark, data_dir, []).groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
+def nearest_street_by_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gazetteer street nearest to each geotagged post, whatever its text says."""
+    s = _one_per_status(spark, data_dir, ["geo", "coordinates"])
+    points = s.select("status_id", own_point(F.col("geo"), F.col("coordinates")).alias("p")).filter(F.col("p").isNotNull())
+    places = read_gazetteer(spark, data_dir).select("place_id", (F.col("lat_e6") / F.lit(1e6)).alias("lat"), (F.col("lon_e6") / F.lit(1e6)).alias("lon"))
+    return nearest_place(points.select("status_id", "p.lat", "p.lon"), places, "status_id")
+
+
 # HLL sketch precision: 2^14 registers, about 0.8% standard error.
 POSTER_SKETCH_LG_K = 14
 

@@ -58,11 +58,14 @@ def refresh_corpus(spark: SparkSession, statuses: DataFrame, corpus_path: str) -
     """
     use_utc(spark)
     mark = complete_until(spark, corpus_path)
-    fresh = statuses.select(*_STATUS_COLS)
-    if mark is not None:
-        fresh = fresh.filter(F.col("received_at") > F.lit(mark))
+    archive = statuses.select(*_STATUS_COLS)
+    fresh = archive if mark is None else archive.filter(F.col("received_at") > F.lit(mark))
     upto = fresh.agg(F.max("received_at")).first()[0]
     rows = corpus_rows(fresh)
+    if mark is not None:
+        # A later capture of a status can differ from the first one, which an earlier run has judged.
+        judged = archive.filter(F.col("received_at") <= F.lit(mark)).select("status_id")
+        rows = rows.join(judged, "status_id", "left_anti")
     if path_exists(spark, corpus_path):
         _ensure_checkpoint_dir(spark)
         existing = read_corpus(spark, corpus_path)
@@ -75,3 +78,19 @@ def refresh_corpus(spark: SparkSession, statuses: DataFrame, corpus_path: str) -
     if upto is not None or mark is None:
         _write_mark(spark, corpus_path, upto if mark is None or (upto is not None and upto > mark) else mark)
     return read_corpus(spark, corpus_path)
+
+
+def refresh_traffic_corpus(spark: SparkSession, data_dir: str, corpus_path: str | None = None) -> DataFrame:
+    """Bring the corpus up to date with the archive, as a daily job does.
+
+    Without a corpus, one is made of all statuses received up to a day before
+    the newest; the refresh then adds the last day's.
+    """
+    use_utc(spark)
+    statuses = read_statuses(spark, data_dir)
+    if corpus_path is None:
+        corpus_path = new_work_dir(spark, "corpus") + "/snapshot"
+        newest = statuses.agg(F.max("received_at").alias("newest"))
+        earlier = statuses.join(F.broadcast(newest), F.col("received_at") <= F.col("newest") - F.expr("INTERVAL 1 DAY")).drop("newest")
+        refresh_corpus(spark, earlier, corpus_path)
+    return refresh_corpus(spark, statuses, corpus_path)

@@ -14,11 +14,13 @@ from trafficlens.functions.text import regex_tokens as regex_token_expr
 from trafficlens.functions.text import remove_stop_words as remove_stop_words_op
 from trafficlens.functions.text import whitespace_tokens as whitespace_token_expr
 from trafficlens.operators import classifier as clf
+from trafficlens.operators.dedupe import first_capture
 from trafficlens.operators.evaluation import confusion, threshold_sweep as sweep, weighted_f1
 from trafficlens.operators.labels import distinct_posts, fit_vocabulary, index_labels, is_test, split_name, term_counts, with_terms
-from trafficlens.operators.scoring import score_text
+from trafficlens.operators.scoring import score_text, score_with_weight_table
 from trafficlens.session import new_work_dir, use_utc, write_new_table
 from trafficlens.sources.tables import read_labeled_posts as read_labeled
+from trafficlens.sources.tables import read_statuses
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +135,22 @@ def train_logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.exported_weights(clf.load_model(save_incident_model(spark, data_dir)), spark)
 
 
+PENALTIES = [0.01, 0.1, 0.3, 1.0]
+
+
+def tune_classifier_penalty(spark: SparkSession, data_dir: str, penalties: list[float] = PENALTIES, folds: int = 5) -> DataFrame:
+    """Compare penalties for the incident classifier by cross-validation on the training posts."""
+    return clf.cross_validate(_labelled(spark, data_dir).filter(F.col("split") == "train"), penalties, folds)
+
+
+def score_archive_exported_weights(spark: SparkSession, data_dir: str, weights: DataFrame | None = None) -> DataFrame:
+    """Every archived post scored with an exported weight table; by default that of a newly trained classifier."""
+    use_utc(spark)
+    weights = weights or train_logistic_classifier(spark, data_dir)
+    posts = first_capture(read_statuses(spark, data_dir).select("status_id", "text", "received_at", "captured_via"))
+    return score_with_weight_table(posts.filter(F.col("text").isNotNull()), weights)
+
+
 REPORT_SCHEMA = (
     "n_train long, n_test long, weighted_f1 double, accuracy double, "
     "top_positive array<struct<post_id: long, text: string, class: int, p_incident: double>>, model_dir string"

@@ -14,8 +14,13 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; all post times are UTC instants."""
+    """Settings that results depend on.
+
+    The time zone is UTC, as all post times are UTC instants. JSON objects that
+    repeat a key are read like others; the last value counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -83,17 +83,18 @@ def ascii_text(value: Column) -> Column:
     return F.regexp_replace(utf8_text(value), r"[^\x00-\x7F]", "")
 
 
-def as_object(json_text: Column) -> Column:
-    """A JSON object as map<string, variant>; null when the text is not one.
+def as_object(json_text: Column, kind: str = _OBJECT) -> Column:
+    """A JSON object as map<string, variant> (or another ``kind``); null when the text is not one.
 
     The parser stops after the first value. So the text is read as an element of
     an array whose next element is the text's hash: anything else after the
-    object takes the place of the hash or breaks the array. An object that
-    repeats a key counts as one only with ``spark.sql.variant.allowDuplicateKeys``.
+    object takes the place of the hash or breaks the array. Objects that repeat a
+    key are read with the session settings of ``use_utc`` only.
     """
     mark = F.xxhash64(json_text)
     both = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", _OBJECT))
+    is_object = F.try_variant_get(both, "$[0]", _OBJECT).isNotNull() if kind != _OBJECT else F.lit(True)
+    return F.when((F.try_variant_get(both, "$[1]", "bigint") == mark) & is_object, F.try_variant_get(both, "$[0]", kind))
 
 
 def variant_object(v: Column) -> Column:

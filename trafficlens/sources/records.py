@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trafficlens.session import use_utc
 from trafficlens.sources.tables import STATUS_MESSAGES
 
 RECORDS = T.StructType([*STATUS_MESSAGES.fields, T.StructField("key", T.BinaryType())])
@@ -63,6 +64,7 @@ def kafka_publisher(servers: str, topic: str) -> Callable[[DataFrame], None]:
 
 def topic_records(spark: SparkSession, messages: str | DataFrame, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The records of one topic from a folder of files, or from a stream that the caller has opened."""
+    use_utc(spark)
     if isinstance(messages, DataFrame):
         return messages.filter(F.col("topic") == topic)
     return record_stream(spark, messages, topic, max_files_per_trigger)

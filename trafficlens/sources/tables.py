@@ -71,11 +71,24 @@ GAZETTEER = T.StructType(
     ]
 )
 
+DETECTOR_BATCHES = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("finished_at", T.TimestampType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("oldest_message_ts", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "statuses": STATUSES,
     "status_messages": STATUS_MESSAGES,
     "labeled_posts": LABELED_POSTS,
     "gazetteer": GAZETTEER,
+    "detector_batches": DETECTOR_BATCHES,
 }
 
 
