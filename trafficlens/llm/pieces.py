@@ -117,6 +117,11 @@ class PieceSampler:
         # Unknown characters that have come up so far, with their numbers.
         self._characters: dict[int, int] = {}
         self._known: tuple[np.ndarray, ...] | None = None
+        # What each id stands for, in bytes; all ids lie end to end.
+        surfaces = [self._surface(i) for i in range(self.model.get_piece_size())]
+        self._surface_size = np.fromiter(map(len, surfaces), np.int64, len(surfaces))
+        self._surface_at = np.cumsum(self._surface_size) - self._surface_size
+        self._surface_bytes = np.frombuffer(b"".join(surfaces), dtype=np.uint8)
         numbers: dict[str, int] = {}
         for i in range(self.model.get_piece_size()):
             if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i)):
@@ -153,6 +158,10 @@ class PieceSampler:
             self._known = np.array(self._lengths), np.array(self._weights), first_ids, n_ids
         return self._known
 
+    def _surface(self, i: int) -> bytes:
+        piece = self.model.id_to_piece(i)
+        return bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.encode()
+
     def _lattice(self, units: list[str]) -> Lattice:
         # Each unit's characters, then a place for its end.
         sizes = np.array([len(u) + 1 for u in units], dtype=np.int64)
@@ -386,13 +395,22 @@ class PieceSampler:
         return self.model.decode(ids)
 
     def restored(self, texts: list[str], drawn: Drawn) -> list[bool]:
-        """For each sample, whether its ids decode to the normalized text."""
-        # The model puts a space before a text and takes it off when it decodes.
-        added = " " if self.model.normalize("x").startswith(SPACE) else ""
-        plain = [t.replace(SPACE, " ").removeprefix(added) for t in self.model.normalize(texts)]
-        ends = np.cumsum(drawn.n_ids)
-        parts = zip(drawn.text.tolist(), (ends - drawn.n_ids).tolist(), ends.tolist())
-        return [self.decode(drawn.ids[a:b].tolist()) == plain[i] for i, a, b in parts]
+        """For each sample, whether its ids decode to the normalized text.
+
+        Samples are decoded together: the bytes of their ids are put end to end.
+        """
+        plain = [t.encode() for t in self.model.normalize(texts)]
+        out = []
+        last = np.cumsum(drawn.n_ids)
+        for number in np.unique(drawn.number):
+            some = np.flatnonzero(drawn.number == number)
+            ids = drawn.ids[last[some[0]] - drawn.n_ids[some[0]] : last[some[-1]]]
+            size = self._surface_size[ids]
+            ends = np.cumsum(size)
+            decoded = self._surface_bytes[np.repeat(self._surface_at[ids] - ends + size, size) + np.arange(size.sum())].tobytes()
+            after = np.concatenate([[0], ends])[np.cumsum(drawn.n_ids[some])]
+            out += [decoded[a:b] == plain[i] for i, a, b in zip(drawn.text[some].tolist(), [0, *after[:-1].tolist()], after.tolist())]
+        return out
 
 
 def _pieces_of_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -466,9 +484,3 @@ def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segmentations of every document, each decoded again and compared with its text."""
     documents = read_documents(spark, data_dir)
     return sample_segmentations(documents, ["doc_id"], documents["text"], default_model(), check=True)
-
-
-def conversation_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segmentations of every conversation turn, to vary a fine-tuning set."""
-    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
-    return sample_segmentations(turns, ["conv_id", "turn"], turns["text"], default_model())
