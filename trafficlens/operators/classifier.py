@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from trafficlens.functions.text import CLEAN_PATTERN, stop_words_remover
 from trafficlens.operators.evaluation import weighted_f1
 from trafficlens.operators.labels import MIN_DOC_FREQ, VOCAB_SIZE, fit_vocabulary, with_terms
-from trafficlens.session import write_new_table
+from trafficlens.session import list_folder, path_exists, write_new_table
 
 REG_PARAM = 0.3
 MAX_ITER = 20
@@ -169,3 +169,21 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def promote_model(spark: SparkSession, model_path: str, registry: str) -> None:
+    """Make a saved model the one that detectors load from now on.
+
+    A promotion adds an entry and never changes an earlier one, so there is a
+    complete model to load at every moment.
+    """
+    number = max((int(n.split("=")[1]) for n in list_folder(spark, registry)), default=0) + 1
+    spark.createDataFrame([(model_path,)], "model_path string").coalesce(1).write.parquet(f"{registry}/promotion={number}")
+
+
+def active_model_path(spark: SparkSession, registry: str) -> str | None:
+    """The folder of the model promoted last, or None."""
+    for number in sorted((int(n.split("=")[1]) for n in list_folder(spark, registry)), reverse=True):
+        if path_exists(spark, f"{registry}/promotion={number}/_SUCCESS"):
+            return spark.read.parquet(f"{registry}/promotion={number}").first()["model_path"]
+    return None

@@ -167,3 +167,62 @@ def geocode(
     )
     places = small_side(places)
     return best.join(places, "place_id", "left").select(*carry, "matched_key", "place_id", *place_columns)
+
+
+# A word of a street key can be misspelt if it is at least this long and has letters only.
+MISSPELT_WORD = "^[a-z]{5,}$"
+# The characters that cleaned, lower-cased text can hold in a word.
+WORD_CHARACTERS = "abcdefghijklmnopqrstuvwxyz0123456789"
+# A street key has a few hundred misspellings, of some 20 bytes each.
+MISSPELLINGS_MAX_ROWS = 2_000_000
+
+
+def slips(word: Column) -> Column:
+    """Every word that one slip makes of a word: a character left out, swapped with the next, replaced or added."""
+    letters = F.array(*[F.lit(c) for c in WORD_CHARACTERS])
+    spots = F.sequence(F.lit(1), F.length(word))
+
+    def head(i: Column) -> Column:
+        return F.substring(word, F.lit(1), i - 1)
+
+    def tail(i: Column) -> Column:
+        return F.substring(word, i, F.length(word))
+
+    left_out = F.transform(spots, lambda i: F.concat(head(i), tail(i + 1)))
+    swapped = F.transform(spots, lambda i: F.concat(head(i), F.substring(word, i + 1, F.lit(1)), F.substring(word, i, F.lit(1)), tail(i + 2)))
+    replaced = F.flatten(F.transform(spots, lambda i: F.transform(letters, lambda c: F.concat(head(i), c, tail(i + 1)))))
+    gaps = F.sequence(F.lit(1), F.length(word) + 1)
+    added = F.flatten(F.transform(gaps, lambda i: F.transform(letters, lambda c: F.concat(head(i), c, tail(i)))))
+    return F.array_remove(F.array_distinct(F.concat(left_out, swapped, replaced, added)), word)
+
+
+def misspelt_keys(gazetteer: DataFrame) -> DataFrame:
+    """Every street key with one slip in one word, and the place that it then means.
+
+    Where several street keys can be misspelt alike, the lower ``place_rank`` and
+    ``place_id`` win, as for places that share a key.
+    """
+    keys = gazetteer.select(normalize_key(F.col("street_key")).alias("matched_key"), "place_id", "place_rank")
+    words = keys.withColumn("words", F.split("matched_key", " ")).select("*", F.posexplode("words").alias("at", "word"))
+    words = words.filter(F.col("word").rlike(MISSPELT_WORD)).withColumn("slip", F.explode(slips(F.col("word"))))
+    rest = F.slice("words", F.col("at") + 2, F.size("words"))
+    written = F.array_join(F.concat(F.slice("words", F.lit(1), F.col("at")), F.array("slip"), rest), " ")
+    order = F.struct(F.coalesce("place_rank", F.lit(2**31 - 1)).alias("rank"), "place_id")
+    best = words.groupBy(written.alias("written")).agg(F.min_by(F.struct("matched_key", "place_id"), order).alias("meant"))
+    return best.select("written", "meant.*")
+
+
+def geocode_misspelt(df: DataFrame, text_col: str, gazetteer: DataFrame, key: str) -> DataFrame:
+    """The place of each cleaned text by a street key with one slip in it.
+
+    Candidates and preferences are those of ``geocode``. Returns ``key``,
+    ``written`` (the candidate), ``matched_key`` and ``place_id``, all but the key
+    null on a miss. All misspellings of the gazetteer are listed first, so a text
+    is looked up as it stands.
+    """
+    known = small_side(misspelt_keys(gazetteer), MISSPELLINGS_MAX_ROWS)
+    candidates = with_candidate_keys(df.select(key, text_col), text_col).select(key, F.explode_outer("_cands").alias("_cand"))
+    found = candidates.join(known, F.col("_cand.key") == F.col("written"), "left")
+    rank = F.when(F.col("written").isNotNull(), _packed_rank(F.col("_cand")))
+    best = found.groupBy(key).agg(F.min_by(F.struct("written", "matched_key", "place_id"), rank).alias("best"))
+    return best.select(key, "best.*")

@@ -26,7 +26,7 @@ from trafficlens.functions.text import (
 )
 from trafficlens.functions.timestamps import parse_service_time
 from trafficlens.operators.dedupe import first_capture
-from trafficlens.operators.geocode import geocode, normalize_key
+from trafficlens.operators.geocode import geocode, geocode_misspelt, normalize_key
 from trafficlens.operators.labels import fit_vocabulary, with_terms, distinct_posts
 from trafficlens.operators.nearest import nearest_place
 from trafficlens.operators.scoring import score_text
@@ -313,6 +313,17 @@ def geocode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _geocoded(spark, data_dir).select("status_id", "matched_key", "place_id", "lat_e6", "lon_e6")
 
 
+def geocode_misspelt_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts without an exact match, placed by a street name with one slip in it."""
+    places = read_gazetteer(spark, data_dir)
+    posts = _one_per_status(spark, data_dir, ["text"], text_required=True).select("status_id", spaced_expr(F.col("text")).alias("clean_text"))
+    missed = geocode(posts, "clean_text", places, carry=["status_id", "clean_text"]).filter(F.col("place_id").isNull())
+    found = geocode_misspelt(missed, "clean_text", places, "status_id")
+    return found.join(small_side(places.select("place_id", "lat_e6", "lon_e6")), "place_id", "left").select(
+        "status_id", "written", "matched_key", "place_id", "lat_e6", "lon_e6"
+    )
+
+
 def geocode_ambiguous_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts whose best street key names places in more than one borough, for review of the gazetteer."""
     keys = read_gazetteer(spark, data_dir).groupBy(normalize_key(F.col("street_key")).alias("matched_key")).agg(

@@ -7,17 +7,21 @@ evaluation of the incident classifier. Each function takes
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trafficlens.functions.text import regex_tokens as regex_token_expr
+from trafficlens.functions.text import clean_text_joined, regex_tokens as regex_token_expr
 from trafficlens.functions.text import remove_stop_words as remove_stop_words_op
 from trafficlens.functions.text import whitespace_tokens as whitespace_token_expr
 from trafficlens.operators import classifier as clf
 from trafficlens.operators.dedupe import first_capture
 from trafficlens.operators.evaluation import confusion, threshold_sweep as sweep, weighted_f1
 from trafficlens.operators.labels import distinct_posts, fit_vocabulary, index_labels, is_test, split_name, term_counts, with_terms
+from trafficlens.operators.ranking import with_rank
 from trafficlens.operators.scoring import score_text, score_with_weight_table
+from trafficlens.plans.archive import corpus_rows
 from trafficlens.session import new_work_dir, use_utc, write_new_table
 from trafficlens.sources.tables import read_labeled_posts as read_labeled
 from trafficlens.sources.tables import read_statuses
@@ -151,6 +155,45 @@ def score_archive_exported_weights(spark: SparkSession, data_dir: str, weights:
     return score_with_weight_table(posts.filter(F.col("text").isNotNull()), weights)
 
 
+LABELS_KNOWN_UNTIL = datetime(2018, 3, 1, tzinfo=timezone.utc)
+
+
+def retrain_and_promote_classifier(
+    spark: SparkSession, data_dir: str, known_until: datetime = LABELS_KNOWN_UNTIL, registry: str | None = None
+) -> DataFrame:
+    """Retrain on all labels, and promote the new model only if it beats the one of the labels known before.
+
+    Both models are saved. ``registry`` lists the models promoted; detectors load
+    ``classifier.active_model_path`` of it. One row per model with its weighted F1 on the test posts.
+    """
+    registry = registry or new_work_dir(spark, "promoted-models")
+    posts = _posts(spark, data_dir).filter(F.col("text").isNotNull() & F.col("class").isNotNull())
+    posts = posts.withColumn("split", split_name(F.col("post_id")))
+    train, test = (posts.filter(F.col("split") == s) for s in ("train", "test"))
+    rows = []
+    for name, known in (("current", train.filter(F.col("timestamp") < F.lit(known_until))), ("candidate", train)):
+        path = clf.save_model(clf.fit_classifier(known).model, new_work_dir(spark, f"{name}-model"))
+        scored = clf.score_with_model(clf.load_model(path), test)
+        metrics = weighted_f1(scored.withColumn("label", F.col("class").cast("double"))).first()
+        rows.append([name, known.count(), metrics["n_test"], metrics["weighted_f1"], path])
+        if name == "current" or metrics["weighted_f1"] > rows[0][3]:
+            clf.promote_model(spark, path, registry)
+    active = clf.active_model_path(spark, registry)
+    results = [(*row, path == active) for *row, path in rows]
+    return spark.createDataFrame(results, "model string, n_train bigint, n_test bigint, weighted_f1 double, active boolean")
+
+
+def rank_posts_to_label(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Corpus texts that nobody has labelled, those first that the classifier is least sure about."""
+    model = clf.load_model(model_dir or save_incident_model(spark, data_dir))
+    statuses = read_statuses(spark, data_dir).select("status_id", "created_at", "text", "lang", "received_at", "captured_via")
+    texts = corpus_rows(statuses).filter(F.col("text") != "").groupBy("text").agg(F.count(F.lit(1)).alias("n_posts"))
+    labelled = _posts(spark, data_dir).filter(F.col("class").isNotNull()).select(clean_text_joined(F.col("text")).alias("text"))
+    scored = clf.score_with_model(model, texts.join(labelled, "text", "left_anti")).drop("prediction")
+    ranked = with_rank(scored.withColumn("unsure", F.abs(F.col("p_incident") - 0.5)), [F.col("unsure"), F.col("text")])
+    return ranked.select("text", "n_posts", "p_incident", "rank")
+
+
 REPORT_SCHEMA = (
     "n_train long, n_test long, weighted_f1 double, accuracy double, "
     "top_positive array<struct<post_id: long, text: string, class: int, p_incident: double>>, model_dir string"

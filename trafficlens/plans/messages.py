@@ -33,7 +33,7 @@ def validate_raw_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     Rejected records are also written to a quarantine table, with their value.
     """
     records = distinct_records(_topic(spark, data_dir, FIREHOSE_TOPIC).select("kafka_partition", "kafka_offset", "value"))
-    checked = validate_statuses(records)
+    checked = write_new_table(validate_statuses(records), "checked")
     write_new_table(checked.where("not valid").drop("valid"), "quarantine")
     return checked.select("kafka_partition", "kafka_offset", "valid", "reject_reason")
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from trafficlens.operators.classifier import load_model
 from trafficlens.operators.episodes import episodes, first_reports
 from trafficlens.plans.labeled import save_incident_model
-from trafficlens.session import new_work_dir, use_utc
+from trafficlens.session import new_work_dir, use_utc, write_new_table
 from trafficlens.sinks.tables import merge_incident_batches, read_merged_incidents
-from trafficlens.sources.tables import read_gazetteer, table_path
+from trafficlens.sources.tables import read_gazetteer, read_statuses, table_path
 from trafficlens.streaming import jobs
 
 
@@ -66,16 +66,16 @@ def late_incidents(incidents: DataFrame) -> DataFrame:
     A window is closed once an earlier record (by broker time, then partition and
     offset) was posted an hour after its end. This follows from the records' order
     alone, not from how the stream was cut into batches. The latest post time so
-    far is found per broker hour first, then over the hours.
+    far is found per broker minute first, then over the minutes.
     """
-    timed = incidents.filter(F.col("ts").isNotNull()).withColumn("hour", F.date_trunc("hour", "message_ts"))
-    hours = timed.groupBy("hour").agg(F.max("ts").alias("latest"))  # as many rows as hours in the stream
-    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select(F.col("hour").alias("_hour"), F.max("latest").over(earlier).alias("before_hour"))
-    order = Window.partitionBy("hour").orderBy("message_ts", "kafka_partition", "kafka_offset")
-    in_hour = F.max("ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    placed = timed.withColumn("in_hour", in_hour).join(hours, F.col("hour").eqNullSafe(F.col("_hour")))
-    closed = F.greatest("in_hour", "before_hour") - F.expr(f"INTERVAL {jobs.ALLOWED_LATENESS}")
+    timed = incidents.filter(F.col("ts").isNotNull()).withColumn("minute", F.date_trunc("minute", "message_ts"))
+    minutes = timed.groupBy("minute").agg(F.max("ts").alias("latest"))  # as many rows as minutes in the stream
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.select(F.col("minute").alias("_minute"), F.max("latest").over(earlier).alias("before_minute"))
+    order = Window.partitionBy("minute").orderBy("message_ts", "kafka_partition", "kafka_offset")
+    in_minute = F.max("ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = timed.withColumn("in_minute", in_minute).join(minutes, F.col("minute").eqNullSafe(F.col("_minute")))
+    closed = F.greatest("in_minute", "before_minute") - F.expr(f"INTERVAL {jobs.ALLOWED_LATENESS}")
     window = F.window("ts", jobs.WINDOW)
     late = placed.select(window.alias("w"), closed.alias("closed")).filter(F.col("w.end") <= F.col("closed"))
     return late.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
@@ -184,3 +184,17 @@ def stream_incident_table_compaction(spark: SparkSession, data_dir: str) -> Data
     merge_incident_batches(found, path, jobs.INCIDENT_SCHEMA)
     columns = ["kafka_partition", "kafka_offset", "text", "ts", "place_id", "lat", "lon", "day"]
     return read_merged_incidents(spark, path, jobs.INCIDENT_SCHEMA).select(*columns)
+
+
+def sync_status_archive(spark: SparkSession, data_dir: str, firehose: str | DataFrame | None = None, work_dir: str | None = None) -> DataFrame:
+    """The status archive with what the raw feed adds and without what it deletes.
+
+    ``firehose`` is a folder of records or a stream of them; with the same
+    ``work_dir``, a later call goes on where this one ended. The merged archive is
+    written as a new table.
+    """
+    use_utc(spark)
+    work_dir = work_dir or new_work_dir(spark, "archive-sync")
+    out = jobs.run_record_job(spark, firehose if firehose is not None else _messages(data_dir), jobs.FIREHOSE_TOPIC, work_dir, jobs.archive_batch)
+    captures, deletions = out.read("captures", jobs.CAPTURE_SCHEMA), out.read("deletions", "status_id bigint")
+    return write_new_table(jobs.merged_archive(read_statuses(spark, data_dir), captures, deletions), "archive")

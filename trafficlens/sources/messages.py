@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trafficlens.session import write_new_table
 from trafficlens.sources.tables import POINT
 
 POST_MESSAGE = T.StructType(
@@ -160,7 +161,8 @@ def field_paths(records: DataFrame, key_cols: list[str]) -> DataFrame:
     that are not JSON objects yield one ``_corrupt_record`` path. A path that a
     record holds twice (a key ``a.b`` beside a key ``b`` inside ``a``) counts once.
     """
-    objects = records.select(*key_cols, as_object(utf8_text(F.col("value"))).alias("_m"))
+    # Parsed once; each level starts from the objects that the one above has stored.
+    objects = write_new_table(records.select(*key_cols, as_object(utf8_text(F.col("value"))).alias("_m")), "objects")
     corrupt = objects.filter(F.col("_m").isNull()).select(
         *key_cols, F.lit("_corrupt_record").alias("field_path"), F.lit(True).alias("non_null")
     )
@@ -176,9 +178,9 @@ def field_paths(records: DataFrame, key_cols: list[str]) -> DataFrame:
         )
         parts.append(fields.select(*key_cols, "field_path", (~F.is_variant_null(F.col("_v"))).alias("non_null")))
         nested = fields.select(*key_cols, F.col("field_path").alias("_prefix"), variant_object(F.col("_v")).alias("_m"))
-        nested = nested.filter(F.col("_m").isNotNull())
+        nested = write_new_table(nested.filter(F.col("_m").isNotNull()), "objects")
         # Stop at the first level without nested objects (at most the JSON depth).
-        if nested.limit(1).count() == 0:
+        if nested.isEmpty():
             break
         level = nested
     out = parts[0]

@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.session import delete_folder, list_folder, path_exists
@@ -97,7 +98,7 @@ class BatchWriter:
             delete_folder(self.spark, old_path)
         self._written = self._written[-2:]
 
-    def read(self, name: str, schema: str, after: dict[str, int] | None = None) -> DataFrame:
+    def read(self, name: str, schema: str | T.StructType, after: dict[str, int] | None = None) -> DataFrame:
         """The rows of all finished batches; with ``after``, only of later batches than those named there."""
         finished = self.finished()
         if not finished or not path_exists(self.spark, self.table(name)):
@@ -105,7 +106,8 @@ class BatchWriter:
         wanted = F.lit(False)
         for run, last in finished.items():
             wanted = wanted | ((F.col("run") == run) & F.col("batch_id").between((after or {}).get(run, -1) + 1, last))
-        table = self.spark.read.schema(f"{schema}, run string, batch_id bigint").parquet(self.table(name))
+        fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else T.StructType(list(schema))
+        table = self.spark.read.schema(fields.add("run", "string").add("batch_id", "long")).parquet(self.table(name))
         return table.filter(wanted).drop("run", "batch_id")
 
     def read_last(self, name: str, schema: str) -> DataFrame:

@@ -14,18 +14,21 @@ from dataclasses import dataclass, field
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trafficlens.functions.geo import cell
 from trafficlens.functions.text import clean_text_spaced
 from trafficlens.functions.timestamps import parse_service_time
 from trafficlens.operators.classifier import score_with_model
+from trafficlens.operators.dedupe import first_capture
 from trafficlens.operators.geocode import geocode
 from trafficlens.operators.scoring import FIXED_INCIDENT_MODEL, TermWeights, score_text
 from trafficlens.plans.archive import track_follow_flags
 from trafficlens.session import make_folder
 from trafficlens.sinks.tables import merge_incident_batches, read_merged_incidents
-from trafficlens.sources.messages import POST_MESSAGE, POST_MESSAGE_V1, decode_posts, parse_status, validate_statuses
+from trafficlens.sources.messages import POST_MESSAGE, POST_MESSAGE_V1, decode_posts, parse_status, utf8_text, validate_statuses
 from trafficlens.sources.records import record_stream, topic_records
+from trafficlens.sources.tables import STATUS_MESSAGES, STATUSES
 from trafficlens.streaming.batches import RECORD_KEY, BatchWriter, run_batches, run_to_end
 
 WINDOW = "15 minutes"
@@ -251,6 +254,54 @@ def ingest_status_stream(
     return writer
 
 
+# ---------------------------------------------------------------- archive kept in step with the feed
+
+DELETION = "delete struct<status: struct<id: bigint>>"
+CAPTURE_SCHEMA = T.StructType([*STATUSES.fields, *[f for f in STATUS_MESSAGES.fields if f.name in RECORD_KEY]])
+
+
+def archive_batch(writer: BatchWriter) -> Callable[[DataFrame, int], None]:
+    """Sort the records of a firehose micro-batch into captures, deletions and rejected ones."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_status(validate_statuses(batch))
+        deleted = F.from_json(utf8_text(F.col("value")), DELETION)["delete"]["status"]["id"]
+        is_capture = F.col("valid") & F.col("status.id").isNotNull()
+        parsed = parsed.withColumn("capture", is_capture).withColumn(
+            "deleted_id", F.when(~is_capture & ~F.col("reject_reason").eqNullSafe("malformed"), deleted)
+        )
+        parsed = parsed.persist()
+        try:
+            own = {"status_id": F.col("status.id"), "repost_of_id": F.lit(None), "captured_via": F.lit("stream"), "received_at": F.col("message_ts")}
+            fields = [own.get(f.name, F.col(f.name if f.name in RECORD_KEY else f"status.{f.name}")).cast(f.dataType).alias(f.name) for f in CAPTURE_SCHEMA]
+            writer.write("captures", parsed.filter("capture").select(*fields), batch_id)
+            writer.write("deletions", parsed.filter("deleted_id is not null").select(F.col("deleted_id").alias("status_id")), batch_id)
+            reason = F.coalesce("reject_reason", F.lit("invalid:id")).alias("reject_reason")
+            rejected = parsed.filter("not capture and deleted_id is null").select(*RECORD_KEY, "message_ts", reason, "value")
+            writer.write("quarantine", rejected, batch_id)
+        finally:
+            parsed.unpersist()
+
+    return handle
+
+
+def merged_archive(statuses: DataFrame, captures: DataFrame, deletions: DataFrame) -> DataFrame:
+    """The archive after the captures and deletions of the feed, one row per status.
+
+    A status keeps its earliest capture; at the same time one of ``statuses`` comes
+    first, then the lowest record. Deleted statuses keep a row without content, so
+    that no later capture brings them back. The order of events does not matter,
+    and merging the same ones again changes nothing.
+    """
+    record = [F.lit(None).cast(f.dataType).alias(f.name) for f in CAPTURE_SCHEMA if f.name in RECORD_KEY]
+    every = first_capture(statuses.select(*STATUSES.names)).select("*", *record).unionByName(captures)
+    order = Window.partitionBy("status_id").orderBy(F.col("received_at").asc_nulls_last(), *[F.col(k).asc_nulls_first() for k in RECORD_KEY])
+    first = every.withColumn("_nth", F.row_number().over(order)).filter("_nth = 1")
+    erased = deletions.select("status_id").distinct().withColumn("deleted", F.lit(True))
+    both = first.join(erased, "status_id", "full").withColumn("deleted", F.coalesce("deleted", F.lit(False)))
+    return both.select("status_id", "deleted", *[F.when(~F.col("deleted"), F.col(c)).alias(c) for c in STATUSES.names if c != "status_id"])
+
+
 # ---------------------------------------------------------------- publisher and detector together
 
 ORIGIN = "status_id bigint, kafka_partition int, kafka_offset bigint"
