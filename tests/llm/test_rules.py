@@ -13,15 +13,30 @@ from trafficlens.llm import perplexity, personal, sharding, spots, toxicity
 
 
 @pytest.mark.parametrize("limit", [10**9, 2000, 100])
-def test_shards_stay_below_the_limit(on_disk, odd_rows, limit):
+def test_shards_stay_below_the_limit(on_disk, odd_rows, tmp_path, limit):
     rows = odd_rows + [(100, "same")] * 90 + [(1000 + i, "abcde" * (i % 7)) for i in range(300)]
-    got = sharding.assign_shards(on_disk(rows), F.col("doc_id"), F.octet_length("text"), limit).collect()
-    assert collections.Counter(r.key for r in got) == collections.Counter(i for i, _ in rows)
+    docs = on_disk(rows)
+    table = sharding.write_shards(docs, docs["doc_id"], F.octet_length("text"), str(tmp_path / "shards"), limit)
+    got = table.collect()
+    assert collections.Counter((r.doc_id, r.text) for r in got) == collections.Counter(rows)
     sums, most = collections.Counter(), collections.defaultdict(int)
     for r in got:
-        sums[r.shard_id] += r.n_bytes
-        most[r.shard_id] = max(most[r.shard_id], r.n_bytes)
+        size = len((r.text or "").encode())
+        assert r.shard.n_bytes == size and r.shard.id == r.shard_id
+        sums[r.shard_id] += size
+        most[r.shard_id] = max(most[r.shard_id], size)
     assert all(total <= max(limit, most[s]) for s, total in sums.items())
+    some = got[-1].shard_id
+    assert table.where(F.col("shard_id") == some).count() == sum(r.shard_id == some for r in got)
+    assert sharding.assign_shards(docs.limit(0), docs["doc_id"], F.octet_length("text"), limit).count() == 0
+
+
+def test_a_large_key_fills_few_shards(spark):
+    rows = spark.range(1000).select(F.lit("hot").alias("source"), F.repeat(F.lit("x"), 1500).alias("text"), F.col("id").alias("shard"))
+    got = sharding.assign_shards(rows, rows["source"], F.octet_length("text"), 200_000).groupBy("shard_.id").agg(F.sum("shard_.n_bytes").alias("n")).collect()
+    assert len(got) == 8 and sum(r["n"] for r in got) == 1_500_000
+    large = sharding.assign_shards(rows, rows["source"], F.octet_length("text"), 10_000).groupBy("shard_.id").agg(F.sum("shard_.n_bytes").alias("n")).collect()
+    assert len(large) < 190 and max(r["n"] for r in large) <= 10_000
 
 
 def test_fingerprints_tell_edits_from_other_texts(on_disk, odd_rows):
