@@ -98,8 +98,9 @@ def find_similar(queries: DataFrame, corpus: DataFrame, threshold: float = THRES
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
-    """Add ``next_text``: the text of the next document by id; the first one's after the last.
+    """The documents with ``next_text``, the text of the next one by id; the last one's is the first text.
 
+    ``spots`` and ``next_spots`` hold the spots of both texts, each found once.
     Ids are cut into ranges of about equal size. Each range gets the first
     document of the following range as an extra row, so a window within the
     range finds every successor. Null ids come first; rows with the same id
@@ -124,7 +125,7 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     order = Window.orderBy("range")
     last = F.max("range").over(Window.partitionBy())
     firsts = firsts.select("place", F.coalesce(F.lag("range").over(order), last).alias("before"))
-    extra = ranged.join(firsts, "place").withColumn("hash", F.xxhash64("text"))
+    extra = ranged.join(F.broadcast(firsts), "place").withColumn("hash", F.xxhash64("text"))
     extra = extra.groupBy("before").agg(F.min_by("text", "hash").alias("text"))
     extra = extra.select(
         F.lit(None).cast("long").alias("doc_id"), "text", F.col("before").alias("range"), F.lit(0).cast("long").alias("place"),
@@ -132,9 +133,10 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     )
     rows = ranged.withColumn("extra", F.lit(False)).unionByName(extra).withColumn("hash", F.xxhash64("text"))
     following = Window.partitionBy("range").orderBy("extra", "place", "hash")
-    return rows.withColumn("next_text", F.lead("text").over(following)).where("not extra").select(
-        "doc_id", "text", "next_text"
-    )
+    # Spots are found after the shuffle that the window needs, so only texts are sent.
+    rows = rows.repartition("range").withColumn("spots", spots(F.col("text")))
+    both = rows.select("*", *[F.lead(c).over(following).alias(f"next_{c}") for c in ("text", "spots")])
+    return both.where("not extra").select("doc_id", "text", "spots", "next_text", "next_spots")
 
 
 def compare_with_edits(documents: DataFrame) -> DataFrame:
@@ -150,9 +152,9 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
         "doc_id",
         n.cast("long").alias("n_chars"),
         F.sha2(edited, 256).alias("edited_sha256"),
-        spots(F.col("text")).alias("own"),
+        F.col("spots").alias("own"),
         spots(edited).alias("edited"),
-        spots(F.col("next_text")).alias("next"),
+        F.col("next_spots").alias("next"),
     )
     return rows.select(
         "doc_id",
