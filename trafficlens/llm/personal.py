@@ -157,8 +157,8 @@ def train_span_model(documents: DataFrame, training_spans: int = TRAINING_SPANS)
     """Fit the trees on spans that the corpus itself labels.
 
     A span counts as private where a word such as "token" or "account" announces
-    it or where a checked span has the same value elsewhere in the sample. The
-    trees also see format, so they find such values without the word. At most
+    it. The trees see format only, so they find such values without the word. A
+    kind of span that is never announced gets no limit and adds nothing. At most
     ``training_spans`` spans are used, drawn by a hash. With too few examples of
     either sort nothing is proposed beyond the checked spans.
     """

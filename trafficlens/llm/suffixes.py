@@ -7,10 +7,10 @@ eight bytes have the smallest hash. Equal passages have their anchors at equal
 places, so their anchored suffixes agree in at least ``length - WINDOW + 1`` bytes
 and stand side by side in the sorted order.
 
-The index is a family of sorted suffix tables. A new batch is sorted and scanned
-against the tables that exist; tables of about equal size are merged, so their
-number grows with the logarithm of the batches and a suffix is rewritten as
-rarely. Suffixes whose surroundings differ only show that passages may be equal.
+The index is a family of tables of these suffixes, each kept as a hash of its
+bytes. A new batch becomes a table and is merged with those that are not much
+larger, so their number grows with the logarithm of the batches and a suffix is
+rewritten as rarely. Repeats are looked up over all tables at the end. Suffixes whose surroundings differ only show that passages may be equal.
 Neighbouring passages have most of their bytes in common, so these shared parts are
 compared first, and only where they repeat the passages themselves, by their hashes.
 """
