@@ -105,3 +105,14 @@ def test_standardize_is_idempotent(spark, small_dir):
     std = standardize_street_names(spark, small_dir).select("status_id", "standardized")
     again = with_standardized(std, "standardized", prefix="re_")
     assert again.filter(F.col("re_standardized") != F.col("standardized")).count() == 0
+
+
+def parses(df) -> int:
+    """How often the plan of a query parses each text."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("[parse(")
+
+
+def test_a_filter_on_a_part_does_not_repeat_the_parse(spark, small_dir):
+    from trafficlens.plans import archive
+
+    assert parses(archive.standardize_street_names(spark, small_dir)) == 1
