@@ -169,3 +169,23 @@ def test_approx_posters_exact_for_small_cells(spark, mid_dir):
     joined = est.join(exact, ["cell_lat", "cell_lon"])
     assert joined.count() == exact.count()
     assert joined.filter((F.col("n") <= 100) & (F.col("n") != F.col("n_posters_est"))).count() == 0
+
+
+def test_candidate_keys_come_best_first():
+    from trafficlens.operators.geocode import candidate_keys
+
+    keys = candidate_keys("Crash Main Street now", "Crash Main St")
+    assert keys[:3] == ["crash main st", "main st", "st"]
+    assert keys[3:] == ["crash main st now", "crash main st", "main st now", "crash main", "main st", "st now", "crash", "main", "st", "now"]
+    assert candidate_keys("Crash Main Street now", None, frozenset(["main"])) == ["main st now", "main st", "main"]
+    assert candidate_keys("", None) == []
+
+
+def test_only_found_candidates_are_ranked(spark):
+    from trafficlens.operators.geocode import look_up_keys
+
+    # Made-up posts: one names a street, one does not, one is empty.
+    posts = spark.createDataFrame([(1, "Crash on Main Street now"), (2, "nothing here"), (3, "")], "id int, t string")
+    keys = spark.createDataFrame([("main st", 7)], "key_norm string, _place int")
+    got = {(r["id"], r["_place"]) for r in look_up_keys(posts, "t", ["id"], keys, "key_norm").collect()}
+    assert got == {(1, 7), (2, None), (3, None)}
