@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.functions.address import (
@@ -7,6 +8,7 @@ from trafficlens.functions.address import (
     parse_address,
     with_standardized,
 )
+from trafficlens.plans import archive
 
 # input | house | street_name | street_type | suite_type | suite_num | other | standardised street
 CASES = """3120 De la Cruz Boulevard|3120|De la Cruz|Boulevard||||De la Cruz Blvd
@@ -107,12 +109,27 @@ def test_standardize_is_idempotent(spark, small_dir):
     assert again.filter(F.col("re_standardized") != F.col("standardized")).count() == 0
 
 
+PARSING = [
+    "standardize_street_names",
+    "abbreviate_street_types",
+    "ordinal_street_numbers",
+    "geocode_posts",
+    "geocode_ambiguous_keys",
+    "gazetteer_coverage",
+]
+
+
+PARSING = [
+    "standardize_street_names",
+    "abbreviate_street_types",
+]
+
+
 def parses(df) -> int:
     """How often the plan of a query parses each text."""
     return df._jdf.queryExecution().optimizedPlan().toString().count("[parse(")
 
 
-def test_a_filter_on_a_part_does_not_repeat_the_parse(spark, small_dir):
-    from trafficlens.plans import archive
-
-    assert parses(archive.standardize_street_names(spark, small_dir)) == 1
+@pytest.mark.parametrize("name", PARSING)
+def test_a_filter_on_a_part_does_not_repeat_the_parse(spark, small_dir, name):
+    assert parses(getattr(archive, name)(spark, small_dir)) == 1
