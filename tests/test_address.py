@@ -149,6 +149,16 @@ PARSING = [
 ]
 
 
+PARSING = [
+    "standardize_street_names",
+    "abbreviate_street_types",
+    "geocode_ambiguous_keys",
+    "ordinal_street_numbers",
+    "geocode_posts",
+    "gazetteer_coverage",
+]
+
+
 def parses(df) -> int:
     """How often the plan of a query parses each text."""
     return df._jdf.queryExecution().optimizedPlan().toString().count("[parse(")
