@@ -1,6 +1,7 @@
 """Shards, fingerprints, quality, personal data and toxicity on small made-up rows."""
 
 import collections
+import itertools
 import math
 import random
 import re
@@ -77,12 +78,27 @@ def test_quality_measures(on_disk, odd_rows):
     assert got[30].base_failed and got[1].base_failed and not got[1].kept and not got[31].base_failed
 
 
-def test_language_model_sums_to_one():
-    keys = perplexity.ngram_keys("the cat sat on the mat and the cat ran to the man with a hat " * 3)
-    model = perplexity.KneserNey.fit(*np.unique(keys, return_counts=True))
-    for context in (keys[5] // 32, 0, 12345):
-        every = context * 32 + np.arange(32)
-        assert abs(np.exp(model.log_probability(every)).sum() - 1) < 1e-6
+def test_language_model_sums_to_one(spark):
+    random.seed(3)
+    every = ["".join(x) for x in itertools.product("ab\u03b1\U0001f600\n", repeat=4)]
+    # Most n-grams are unseen, and some contexts are too.
+    counts = spark.createDataFrame([("en", x, random.choice((0, 0, 0, 0, 0, 0, 1, 1, 2, 3, 4, 9))) for x in every], "lang string, ngram string, n long")
+    chances = {r.ngram: r.chance for r in perplexity.fit_kneser_ney(counts).collect()}
+    assert chances.keys() == set(every) and min(chances.values()) > 0
+    for context in {x[:3] for x in every}:
+        assert abs(sum(c for x, c in chances.items() if x[:3] == context) - 1) < 1e-6
+
+
+def test_random_letters_are_rejected_in_any_alphabet(on_disk):
+    random.seed(9)
+    # Made-up Greek words; the last texts have the same letters in random order.
+    letters = "αβγδεζηθικλμνξοπρστυφχψω"
+    words = ["".join(random.choices(letters, k=random.randint(3, 8))) for _ in range(60)]
+    rows = [(i, " ".join(random.choices(words, k=150))) for i in range(300)]
+    noise = [(i, " ".join("".join(random.choices(letters, k=random.randint(3, 8))) for _ in range(150))) for i in range(300, 306)]
+    got = {r.doc_id: r for r in perplexity.judge_documents(on_disk(rows + noise)).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert {i for i, r in got.items() if not r.kept} == {i for i, _ in noise}
 
 
 # Made up: no real person's data.

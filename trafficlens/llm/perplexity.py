@@ -2,27 +2,31 @@
 
 A modified Kneser-Ney model of character n-grams is counted over all documents
 of a language. Documents whose perplexity lies far below (copied phrases) or far
-above (noise) what is usual for their language are rejected. The characters are
-put into 32 classes, so a model of order 4 has at most 32**4 entries for each
-language, however large the corpus: small enough for every task to hold.
+above (noise) what is usual for their language are rejected.
+
+The model holds every n-gram of the corpus as it is written, so it grows with
+the corpus and never has to fit in one place: it is a table that Spark counts,
+fits and joins. Documents are scored in blocks, each beside the n-grams that
+occur in it. An n-gram counts as often as other documents hold it, so that no
+text makes itself look usual.
 """
 
 from __future__ import annotations
 
-import unicodedata
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens.llm.tables import read_documents, stage_table
 
 ORDER = 4
-CLASSES = 32
-SPACE, DIGIT, PUNCTUATION, LETTER, SYMBOL, START = 0, 27, 28, 29, 30, 31
+# Stands before the first character of a text.
+START = "\n"
+# Documents are counted and scored in blocks of about this many characters.
+BLOCK_CHARACTERS = 16_000_000
+# N-grams of single documents that are held before they are added up.
+NGRAMS_HELD = 1_000_000
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -34,129 +38,115 @@ BAND_WIDTHS = 12.0
 LEAST_WIDTH = 0.03
 
 
-# --- character classes and n-grams -----------------------------------------------------
+# --- character n-grams -------------------------------------------------------------------
 
 
-def _class_of(char: str) -> int:
-    base = unicodedata.normalize("NFD", char)[0].lower()
-    if "a" <= base <= "z":
-        return ord(base) - ord("a") + 1
-    kind = unicodedata.category(char)[0]
-    if char.isspace() or kind in "CZ":
-        return SPACE
-    if char in ".,;:!?'\"()-":
-        return PUNCTUATION
-    return {"L": LETTER, "M": LETTER, "N": DIGIT}.get(kind, SYMBOL)
+def ngrams_of(text: str, order: int = ORDER) -> np.ndarray:
+    """The code points of the n-gram that ends at each character, one row each."""
+    points = np.frombuffer((START * (order - 1) + text).encode("utf-32-le", "replace"), dtype="<u4")
+    return np.lib.stride_tricks.sliding_window_view(points, order)
 
 
-_LATIN = np.array([_class_of(chr(i)) for i in range(0x250)], dtype=np.int32)
+def ngram_keys(ngrams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of code points."""
+    keys = np.zeros(len(ngrams), dtype=np.uint64)
+    for column in ngrams.T:
+        keys ^= column
+        keys *= np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(32)
+    return keys
 
 
-def character_classes(text: str) -> np.ndarray:
-    points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4")
-    found = _LATIN[np.minimum(points, 0x24F)]
-    far = points >= 0x250
-    if far.any():
-        found[far] = [_class_of(chr(p)) for p in points[far]]
-    return found
+def _add_up(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys, numbers, ngrams = (np.concatenate(x) for x in zip(*parts))
+    keys, first, of = np.unique(keys, return_index=True, return_inverse=True)
+    return keys, np.bincount(of, numbers).astype(np.int64), ngrams[first]
 
 
-def ngram_keys(text: str, order: int = ORDER) -> np.ndarray:
-    """The key of the n-gram that ends at each character."""
-    classes = np.r_[np.full(order - 1, START, dtype=np.int32), character_classes(text)]
-    keys = classes[: len(classes) - order + 1].copy()
-    for i in range(1, order):
-        keys *= CLASSES
-        keys += classes[i : len(classes) - order + 1 + i]
-    return keys
+def in_blocks(documents: DataFrame) -> DataFrame:
+    """``doc_id, text, lang`` without nulls in text and language, and the ``block``, of one language, of each document."""
+
+    def filled(name: str) -> Column:
+        return F.coalesce(documents[name].cast("string"), F.lit("")).alias(name)
+
+    plain = documents.select("doc_id", filled("text"), filled("lang"))
+    blocks = plain.groupBy("lang").agg((F.sum(F.length("text").cast("long")) / BLOCK_CHARACTERS + 1).cast("long").alias("blocks"))
+    block = F.xxhash64("lang", F.pmod(F.xxhash64("doc_id", "text"), "blocks")).alias("block")
+    # One row for each language.
+    return plain.join(F.broadcast(blocks), "lang").select("doc_id", "text", "lang", block)
+
+
+def count_ngrams(blocks: DataFrame, order: int = ORDER) -> DataFrame:
+    """``(block, lang, ngram, n)``: how many documents of a block hold each n-gram."""
+
+    def count(group: pa.Table) -> pa.Table:
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        size = 0
+        for text in group["text"]:
+            ngrams = ngrams_of(text.as_py(), order)
+            keys = ngram_keys(ngrams)
+            by_key = np.argsort(keys)
+            first = by_key[np.r_[True, np.diff(keys[by_key]) != 0]]
+            held.append((keys[first], np.ones(len(first)), ngrams[first]))
+            size += len(first)
+            if size > NGRAMS_HELD:
+                held, size = [_add_up(held)], 0
+        _, numbers, ngrams = _add_up(held)
+        joined = ngrams.astype("<u4").tobytes().decode("utf-32-le")
+        written = [joined[i : i + order] for i in range(0, len(joined), order)]
+        block, lang = (pa.repeat(group[name][0], len(written)) for name in ("block", "lang"))
+        return pa.table([block, lang, pa.array(written, pa.string()), pa.array(numbers)], ["block", "lang", "ngram", "n"])
+
+    texts = blocks.where("text != ''").select("block", "lang", "text")
+    return texts.groupBy("block").applyInArrow(count, "block long, lang string, ngram string, n long")
 
 
 # --- the language model -----------------------------------------------------------------
 
 
-@dataclass
-class KneserNey:
-    """Sorted n-gram keys with their log-probabilities, and the weights of backing off.
+def _discounts(counts: DataFrame) -> DataFrame:
+    """What is taken off counts of one, two, and three or more in each language."""
+    ones = [F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]
+    share = F.col("n1") / F.greatest(F.lit(1), F.col("n1") + 2 * F.col("n2"))
 
-    ``levels[n]`` is for n-grams of length ``n + 1``: keys, log-probabilities,
-    context keys, log back-off weights.
-    """
+    def off(i: int) -> Column:
+        value = F.when(F.col(f"n{i}") > 0, i - (i + 1) * share * F.col(f"n{i + 1}") / F.col(f"n{i}")).otherwise(0.5)
+        return F.least(F.greatest(value, F.lit(0.1)), F.lit(i - 0.1)).alias(f"off{i}")
 
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-
-    @classmethod
-    def fit(cls, keys: np.ndarray, counts: np.ndarray, order: int = ORDER) -> KneserNey:
-        """From the counts of the longest n-grams; shorter ones count the contexts they continue."""
-        by_length = [(keys.astype(np.int64), counts.astype(np.float64))]
-        for n in range(order - 1, 0, -1):
-            shorter, continued = np.unique(by_length[0][0] % CLASSES**n, return_counts=True)
-            by_length.insert(0, (shorter, continued.astype(np.float64)))
-        levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        for found, number in by_length:
-            ones, twos, threes, fours = ((number == i).sum() for i in (1, 2, 3, 4))
-            share = ones / max(1, ones + 2 * twos)
-            steps = [(1, ones, twos), (2, twos, threes), (3, threes, fours)]
-            off = [min(max(i - (i + 1) * share * b / a if a else 0.5, 0.1), i - 0.1) for i, a, b in steps]
-            taken = np.choose(np.minimum(number, 3).astype(int) - 1, off)
-            contexts, of = np.unique(found // CLASSES, return_inverse=True)
-            total = np.bincount(of, number)
-            rest = np.bincount(of, taken) / total
-            lower = np.full(len(found), 1 / CLASSES)
-            if levels:
-                lower = np.exp(cls(levels).log_probability(found % CLASSES ** len(levels)))
-            chance = (number - taken) / total[of] + rest[of] * lower
-            levels.append((found, np.log(chance), contexts, np.log(rest)))
-        return cls(levels)
-
-    def log_probability(self, keys: np.ndarray) -> np.ndarray:
-        """Of the last character of each n-gram given those before it."""
-        return self._at(len(self.levels) - 1, keys)
-
-    def _at(self, level: int, keys: np.ndarray) -> np.ndarray:
-        if level < 0:
-            return np.full(len(keys), -np.log(CLASSES))
-        known, chances, contexts, weights = self.levels[level]
-        place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        result = chances[place]
-        new = np.flatnonzero(known[place] != keys)
-        if len(new):
-            rest = keys[new]
-            place = np.minimum(np.searchsorted(contexts, rest // CLASSES), len(contexts) - 1)
-            weight = np.where(contexts[place] == rest // CLASSES, weights[place], 0.0)
-            result[new] = weight + self._at(level - 1, rest % CLASSES**level)
-        return result
-
-
-def count_ngrams(documents: DataFrame, order: int = ORDER) -> DataFrame:
-    """``(lang, ngram, n)`` over the whole texts of all documents; tasks count before they send."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                keys = ngram_keys(text.as_py(), order)
-                if lang not in sums:
-                    sums[lang] = np.zeros(CLASSES**order, dtype=np.int64)
-                if len(keys) > CLASSES**order // 8:
-                    sums[lang] += np.bincount(keys, minlength=CLASSES**order)
-                else:
-                    np.add.at(sums[lang], keys, 1)
-        for lang, total in sums.items():
-            found = np.flatnonzero(total)
-            columns = [pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(total[found])]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "ngram", "n"])
-
-    counted = _plain(documents).select("lang", "text").mapInArrow(count, "lang string, ngram long, n long")
-    return counted.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
-
-
-def train_language_models(documents: DataFrame, order: int = ORDER) -> dict[str, KneserNey]:
-    """One model for each language; a null language has its own, under the empty name."""
-    counts = count_ngrams(documents, order).toPandas().sort_values(["lang", "ngram"])
-    return {
-        lang: KneserNey.fit(part["ngram"].to_numpy(), part["n"].to_numpy(), order)
-        for lang, part in counts.groupby("lang")
-    }
+    return counts.groupBy("lang").agg(*ones).select("lang", off(1), off(2), off(3))
+
+
+def fit_kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """``(lang, ngram, chance)``: the chance of each n-gram's last character after those before it.
+
+    ``counts`` has ``lang, ngram, n``. Rows with a count of 0 are n-grams that the
+    model has not seen; they get what backing off gives. Shorter n-grams count
+    the characters that they are seen to follow.
+    """
+    levels = [counts.select("lang", "ngram", "n")]
+    for length in range(order - 1, 0, -1):
+        shorter = F.substring("ngram", 2, length).alias("ngram")
+        levels.insert(0, levels[0].groupBy("lang", shorter).agg(F.count_if(F.col("n") > 0).alias("n")))
+    chances = levels[0].groupBy("lang").agg((1 / F.count(F.lit(1))).alias("lower")).withColumn("shorter", F.lit(""))
+    for length, level in enumerate(levels, 1):
+        after = Window.partitionBy("lang", F.substring("ngram", 1, length - 1))
+        n = F.col("n")
+        taken = F.when(n == 0, 0.0).when(n == 1, F.col("off1")).when(n == 2, F.col("off2")).otherwise(F.col("off3"))
+        level = level.join(F.broadcast(_discounts(level)), "lang").withColumn("taken", taken)
+        level = level.withColumn("total", F.sum("n").over(after)).withColumn("rest", F.sum("taken").over(after))
+        level = level.withColumn("shorter", F.substring("ngram", 2, length - 1)).join(chances, ["lang", "shorter"])
+        seen = (n - F.col("taken") + F.col("rest") * F.col("lower")) / F.col("total")
+        chance = F.when(F.col("total") > 0, seen).otherwise(F.col("lower"))
+        chances = level.select("lang", F.col("ngram").alias("shorter"), chance.alias("lower"))
+    return chances.select("lang", F.col("shorter").alias("ngram"), F.col("lower").alias("chance"))
+
+
+def ngram_chances(blocks: DataFrame, order: int = ORDER) -> DataFrame:
+    """``(block, ngram, chance)`` for the n-grams of each block, by the documents of all blocks."""
+    counted = stage_table(count_ngrams(blocks, order), "ngrams")
+    others = counted.groupBy("lang", "ngram").agg((F.sum("n") - 1).alias("n"))
+    chances = fit_kneser_ney(others, order)
+    return counted.join(chances, ["lang", "ngram"]).select("block", "ngram", F.col("chance").cast("float"))
 
 
 # --- rules on one text ---------------------------------------------------------------------
@@ -195,34 +185,32 @@ def repeated_words(words: list[bytes], size: int = WINDOW_WORDS) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
-def _plain(documents: DataFrame) -> DataFrame:
-    def filled(name: str):
-        return F.coalesce(documents[name].cast("string"), F.lit("")).alias(name)
-
-    return documents.select("doc_id", filled("text"), filled("lang"))
-
-
-def measure_documents(documents: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
-    """The measures of every whole text and its log-perplexity under its language's model."""
+def measure_documents(documents: DataFrame, order: int = ORDER) -> DataFrame:
+    """The measures of every whole text and its log-perplexity in its language; a null language is one of its own."""
     id_type = documents.schema["doc_id"].dataType.simpleString()
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, scores = [], []
-            for text, lang in zip(batch.column(1), batch.column(2).to_pylist()):
-                value = text.as_py()
-                rows.append(text_measures(value))
-                chances = models[lang].log_probability(ngram_keys(value)) if value else np.zeros(1)
-                scores.append(-float(chances.mean()))
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), *columns, pa.array(scores, pa.float64())],
-                names=["doc_id", "lang", *names, "log_perplexity"],
-            )
+    def measure(group: pa.Table, model: pa.Table) -> pa.Table:
+        points = np.frombuffer("".join(model["ngram"].to_pylist()).encode("utf-32-le"), dtype="<u4")
+        known = ngram_keys(points.reshape(-1, order))
+        by_key = np.argsort(known)
+        known, chances = known[by_key], np.log(model["chance"].to_numpy().astype(float))[by_key]
+        rows, scores = [], []
+        for text in group["text"]:
+            value = text.as_py()
+            rows.append(text_measures(value))
+            # In ascending order, keys are found several times as fast.
+            found = chances[np.searchsorted(known, np.sort(ngram_keys(ngrams_of(value, order))))] if value else np.zeros(1)
+            scores.append(-float(found.mean()))
+        columns = [pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 5
+        return pa.table(
+            [group["doc_id"], group["lang"], *columns, pa.array(scores, pa.float64())],
+            names=["doc_id", "lang", *names, "log_perplexity"],
+        )
 
     schema = f"doc_id {id_type}, lang string, {', '.join(f'{n} long' for n in names)}, log_perplexity double"
-    return _plain(documents).mapInArrow(measure, schema)
+    blocks = in_blocks(documents)
+    return blocks.groupBy("block").cogroup(ngram_chances(blocks, order).groupBy("block")).applyInArrow(measure, schema)
 
 
 def judge_documents(documents: DataFrame, band_widths: float = BAND_WIDTHS) -> DataFrame:
@@ -234,7 +222,7 @@ def judge_documents(documents: DataFrame, band_widths: float = BAND_WIDTHS) -> D
     times its width to either side. Null texts count as empty and fail; an
     empty table gives an empty result.
     """
-    measured = stage_table(measure_documents(documents, train_language_models(documents)), "text-measures")
+    measured = stage_table(measure_documents(documents), "text-measures")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
@@ -245,7 +233,7 @@ def judge_documents(documents: DataFrame, band_widths: float = BAND_WIDTHS) -> D
     margin = band_widths * F.greatest(high - low, F.lit(LEAST_WIDTH))
     bands = bands.select("lang", (low - margin).alias("lowest"), (high + margin).alias("highest"))
     inside = F.col("log_perplexity").between(F.col("lowest"), F.col("highest"))
-    # One row for each language, as many as there are models.
+    # One row for each language.
     return measured.join(F.broadcast(bands), "lang", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
 
 
