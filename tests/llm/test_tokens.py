@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from trafficlens.llm import packing, pieces, tokens, wavelet
@@ -45,6 +46,15 @@ def test_every_letter_before_every_mark_has_the_tokenizers_ids():
         assert encoder.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_many_texts_are_encoded_together(monkeypatch):
+    monkeypatch.setattr(tokens, "TEXT_BYTES", 20)
+    encoder, tokenizer = tokens.WordEncoder(tokens.default_tokenizer()), Tokenizer.from_file(tokens.default_tokenizer())
+    texts = ["", "Été, été. ÉTÉ!", " a  b\nc ", "J\u030c J\u030c, ß. ẞ; don't,", "x" * 50, ""]
+    got = list(encoder.encode_all(pa.array(["left out", *texts]).slice(1)))
+    assert got == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(encoder.encode_all(pa.array([], pa.string()))) == []
+
+
 def test_other_tokenizers_encode_whole_texts():
     path = os.path.join(os.path.dirname(tokens.default_tokenizer()), "byte_bpe_50k.json")
     text = "The  mill.\n Été, 'tis"

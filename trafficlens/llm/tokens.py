@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,8 @@ END_ID = 2
 SEQUENCE_TOKENS = 4096
 # Words whose ids one Python worker remembers before it starts afresh.
 WORDS_REMEMBERED = 1_000_000
+# Texts are cut into words together until they hold this many bytes.
+TEXT_BYTES = 4 << 20
 # Bytes of ids handed to Spark at once.
 OUTPUT_BYTES = 16 << 20
 
@@ -32,13 +35,18 @@ CUT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 CUT_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
 
+# Letters that stay single letters when they are normalized, whatever follows them.
+PLAIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of each word.
 
     A tokenizer with the settings above drops white space and never joins
     characters across it, nor a plain letter with the punctuation after it. So a
     text's ids are those of its words in order, and each distinct word needs
-    encoding only once. With any other tokenizer, whole texts are encoded.
+    encoding only once. Arrow cuts the texts and puts the ids of their words
+    together. With any other tokenizer, whole texts are encoded.
     """
 
     PUNCTUATION = ".,;:!?|#$%&*"
@@ -46,6 +54,7 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._known: dict[str, bytes] = {}
@@ -54,43 +63,65 @@ class WordEncoder:
         steps = [n["type"] for n in (settings["normalizer"] or {}).get("normalizers", [])]
         cuts = (settings["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0].get("pattern", {}).get("Regex")
         self._by_word = steps == CUT_NORMALIZERS and cuts == CUT_PATTERN
+        # The vocabulary spells letters beyond ASCII as one character for each byte.
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {c: spell(chr(c))[0][0] for c in range(0xDF, 0x100)}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if not self._by_word:
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        words = text.replace("\n", " ").split(" ")
-        known = self._known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            self._learn(set(words))
-            return b"".join([self._known[w] for w in words])
+        return next(self.encode_all(pa.array([text], pa.string())))
 
-    def _learn(self, words: set[str]) -> None:
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """``encode`` for each of many texts, in order."""
+        if not self._by_word:
+            for text in texts:
+                yield np.array(self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids, dtype="<u4").tobytes()
+            return
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(texts):
+            before = sizes[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(sizes, before + TEXT_BYTES, side="right")))
+            yield from self._encode_words(texts.slice(start, stop - start))
+            start = stop
+
+    def _encode_words(self, texts: pa.Array) -> Iterator[bytes]:
+        cut = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = cut.flatten().dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        ends = np.frombuffer(ids.buffers()[1], dtype=np.int64)[: len(ids) + 1]
+        limits = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy())])].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        for a, b in zip(limits[:-1], limits[1:]):
+            yield bytes(data[a:b])
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Case and the punctuation at its end are taken off first, so fewer are encoded."""
+        core = pc.utf8_rtrim(words, characters=self.PUNCTUATION)
+        lowers = pc.or_(pc.string_is_ascii(core), pc.match_substring_regex(core, f"^[{PLAIN}]+$"))
+        parted = pc.match_substring_regex(core, f"[{PLAIN}]$")
+        head = pc.if_else(parted, pc.if_else(lowers, pc.utf8_lower(core), core), words).dictionary_encode()
+        marks = pc.extract_regex(words, f"(?P<marks>[{self.PUNCTUATION}]*)$").field("marks")
+        tail = pc.if_else(parted, marks, "").dictionary_encode()
+        both = [self._look_up(part.dictionary).take(part.indices) for part in (head, tail)]
+        return pc.binary_join_element_wise(*both, pa.scalar(b"", pa.large_binary()))
+
+    def _look_up(self, parts: pa.Array) -> pa.Array:
         if len(self._known) > WORDS_REMEMBERED:
             self._known = {}
         known = self._known
-        parts = {w: self._parts(w) for w in words if w not in known}
-        new = list({p for both in parts.values() for p in both if p not in known})
-        # Plain lower-case letters need no normalizing or splitting, only the vocabulary's merges.
-        plain = self._tokenizer.model.tokenize
-        rest = [p for p in new if not (p.isascii() and p.isalpha() and p.islower())]
-        for part in set(new).difference(rest):
-            known[part] = np.array([t.id for t in plain(part)], dtype="<u4").tobytes()
+        names = parts.to_numpy(zero_copy_only=False).tolist()
+        new = pa.array([p for p in names if p not in known], pa.string())
+        # Lower-case letters need no normalizing or splitting, only the vocabulary's merges.
+        letters = pc.match_substring_regex(new, "^[a-zß-öø-ÿ]+$")
+        merge, spelling = self._tokenizer.model.tokenize, self._spelling
+        for part in new.filter(letters).to_numpy(zero_copy_only=False).tolist():
+            found = merge(part if part.isascii() else part.translate(spelling))
+            known[part] = b"".join([t.id.to_bytes(4, "little") for t in found])
+        rest = new.filter(pc.invert(letters)).to_pylist()
         for part, found in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            known[part] = np.array(found.ids, dtype="<u4").tobytes()
-        for word, both in parts.items():
-            known[word] = b"".join([known[p] for p in both])
-
-    def _parts(self, word: str) -> tuple[str, ...]:
-        core = word.rstrip(self.PUNCTUATION)
-        # Normalizing can turn other letters into several characters, so only plain ones are parted from what follows.
-        if not core or not (core[-1].isascii() and core[-1].isalpha()):
-            return (word,)
-        tail = word[len(core) :]
-        core = core.lower() if core.isascii() else core
-        return (core, tail) if tail else (core,)
+            known[part] = b"".join([i.to_bytes(4, "little") for i in found.ids])
+        return pa.array([known[p] for p in names], pa.large_binary())
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
@@ -110,8 +141,8 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int = EN
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             first, held, size = 0, [], 0
-            for i, value in enumerate(batch.column(1)):
-                held.append(encoder.encode(value.as_py()) + end)
+            for i, ids in enumerate(encoder.encode_all(batch.column(1))):
+                held.append(ids + end)
                 size += len(held[-1])
                 if size < OUTPUT_BYTES and i + 1 < batch.num_rows:
                     continue

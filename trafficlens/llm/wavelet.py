@@ -160,9 +160,9 @@ def write_token_shards(
 
         size = 0
         for batch in batches:
-            for name, value in zip(batch.column(0), batch.column(1)):
-                held.append(encoder.encode(value.as_py()) + end)
-                names.append(name.as_py())
+            for name, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
+                held.append(ids + end)
+                names.append(name)
                 size += len(held[-1]) // 4
                 if size >= shard_tokens:
                     yield shard()
