@@ -1,6 +1,10 @@
+import re
+import string
+
 from pyspark.sql import functions as F
 
 from trafficlens.functions.text import (
+    CLEAN_PATTERN,
     clean_text_joined,
     clean_text_spaced,
     keyword_tokens,
@@ -72,3 +76,10 @@ def test_service_time(spark):
     df = spark.createDataFrame([(r[0],) for r in rows], "c string")
     got = df.select(F.date_format(parse_service_time(F.col("c")), "yyyy-MM-dd HH:mm:ss").alias("t")).collect()
     assert [r.t for r in got] == [r[1] for r in rows]
+
+
+def test_cleaning_lists_the_characters_it_keeps():
+    kept = [c for c in map(chr, range(0x250)) if not re.fullmatch(CLEAN_PATTERN, c)]
+    assert kept == sorted(" \t" + string.digits + string.ascii_letters)
+    # With ranges in the pattern, cleaning takes ten times as long.
+    assert not re.search(r"\w-\w", CLEAN_PATTERN)
