@@ -140,3 +140,21 @@ def test_later_samples_follow_sampling_without_replacement():
         )
         for number, chance in ((1, p), (2, second), (3, third)):
             assert abs(seen[number, ids] / 20_000 - chance) < 0.02
+
+
+def test_a_word_is_one_unit_whatever_mark_follows():
+    sampler = pieces.PieceSampler(pieces.default_model())
+    text = "mill.\nmill,\nmill!\nmills"
+    starts, numbers, units = sampler._units(np.frombuffer(text.encode("utf-32-le"), "<u4"), np.array([0]))
+    found = [u.as_py().decode("utf-32-le") for u in units]
+    assert "".join(found[n] for n in numbers) == text and len(starts) == len(numbers)
+    assert len(found) == len(set(found)) and {"mill", "mills"} <= set(found)
+
+
+def test_asking_for_more_samples_keeps_the_first_ones():
+    sampler = pieces.PieceSampler(pieces.default_model())
+    text = "The old mill, by the river: naïve 😀 foxes jump over lazy dogs. " * 30
+    for seed in range(20):
+        many = sampler.sample(text, 40, seed)
+        assert [s.ids for s in sampler.sample(text, 3, seed)] == [s.ids for s in many[:3]]
+        assert len({tuple(s.ids) for s in many}) == 40

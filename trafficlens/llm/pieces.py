@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -34,15 +33,16 @@ from trafficlens.llm.tables import read_documents
 MODEL_FILE = "piece_bpe_32k.model"
 SAMPLES = 4
 SEED = 7
-SPACE = "▁"
 # Characters without a piece of their own are spelt in bytes, at the weight of a rare piece.
 BYTE_WEIGHT = -15.0
-# No piece holds a space after another character, so a text can be cut there.
-UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Texts are searched together until they hold this many characters.
 CHARACTERS_AT_ONCE = 2_000_000
 # Which choices of a place are used up is kept in the bits of one integer.
 LONGEST_PIECE = 63
+# Each position of a text has a random state of its own, this far from the one before.
+STATE_STEP = np.uint64(0x9E3779B97F4A7C15)
+# Which pairs of characters stand side by side in a piece is kept in a table of hashes.
+PAIR_HASHES = 2**22
 
 
 @dataclass
@@ -73,10 +73,13 @@ class Lattice:
     first: np.ndarray
     choices: np.ndarray
     piece: np.ndarray
+    # How far a choice leads, and its number among those at its place.
     step: np.ndarray
+    rank: np.ndarray
     log_chance: np.ndarray
     # Of all other choices at the same place together.
     log_others: np.ndarray
+    # The chances of all choices before each one, added up, and then the sum of all.
     sums: np.ndarray
 
     def left(self, place: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -88,6 +91,27 @@ class Lattice:
         used = (taken[row] >> rank) & 1 == 1
         return row, rank, np.where(used, -np.inf, self.log_chance[self.first[place][row] + rank]), starts
 
+    def walk(self, at: np.ndarray, place: np.ndarray, state: np.ndarray, draw: int, path: np.ndarray) -> None:
+        """Choose pieces from some places to the ends of their units, and note each in ``path``."""
+        while len(at):
+            pick = self.first[place]
+            goal = self.sums[pick] + _uniform(state, draw)
+            low = np.flatnonzero(self.sums[pick + 1] < goal)
+            goal, low_pick = goal[low], pick[low]
+            last = low_pick + self.choices[place[low]] - 1
+            going = np.flatnonzero(low_pick < last)
+            while len(going):
+                low_pick[going] += 1
+                on = (self.sums[low_pick[going] + 1] < goal[going]) & (low_pick[going] < last[going])
+                going = going[on]
+            pick[low] = low_pick
+            path[at] = pick
+            go = self.step[pick]
+            place = place + go
+            more = np.flatnonzero(self.choices[place])
+            go, place = go[more], place[more]
+            at, state = at[more] + go, state[more] + go.astype(np.uint64) * STATE_STEP
+
 
 def default_model() -> str:
     """The model file in the folder that ``TOKENIZER_DIR`` names."""
@@ -102,6 +126,16 @@ def _uniform(state: np.ndarray, draw: int) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(12)) * 2.0**-52 + 2.0**-53
 
 
+def _runs(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, one run after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _pair_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left * np.uint32(40503) + right) % np.uint32(PAIR_HASHES)
+
+
 class PieceSampler:
     """Draws segmentations with the pieces of a model file.
 
@@ -117,11 +151,9 @@ class PieceSampler:
         # Unknown characters that have come up so far, with their numbers.
         self._characters: dict[int, int] = {}
         self._known: tuple[np.ndarray, ...] | None = None
-        # What each id stands for, in bytes; all ids lie end to end.
+        # What each id stands for, in bytes.
         surfaces = [self._surface(i) for i in range(self.model.get_piece_size())]
-        self._surface_size = np.fromiter(map(len, surfaces), np.int64, len(surfaces))
-        self._surface_at = np.cumsum(self._surface_size) - self._surface_size
-        self._surface_bytes = np.frombuffer(b"".join(surfaces), dtype=np.uint8)
+        self._surfaces = pa.array(surfaces, pa.large_binary())
         numbers: dict[str, int] = {}
         for i in range(self.model.get_piece_size()):
             if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i)):
@@ -135,7 +167,34 @@ class PieceSampler:
             for n in range(1, len(piece) + 1):
                 nodes.setdefault(piece[:n], len(nodes))
         branches = sorted((nodes[s[:-1]] << 21 | ord(s[-1]), node, numbers.get(s, -1)) for s, node in nodes.items() if s)
-        self._branches, self._nodes, self._pieces = np.array(branches, dtype=np.int64).T.copy()
+        branches = np.array(branches, dtype=np.int64).reshape(-1, 3)
+        # A hash table of the branches; one whose slot is taken goes to the next free slot.
+        self._slot_bits = max(4, int(len(branches)).bit_length() + 2)
+        self._branches, self._nodes, self._pieces = np.full((3, 2**self._slot_bits), -1, dtype=np.int64)
+        slots = self._slots(branches[:, 0])
+        while len(branches):
+            free = np.flatnonzero(self._branches[slots] < 0)
+            self._branches[slots[free]] = branches[free, 0]
+            placed = self._branches[slots] == branches[:, 0]
+            self._nodes[slots[placed]], self._pieces[slots[placed]] = branches[placed, 1:].T
+            branches, slots = branches[~placed], (slots[~placed] + 1) % len(self._branches)
+        pairs = np.array([[ord(a), ord(b)] for a, b in {p[i : i + 2] for p in numbers for i in range(len(p) - 1)}], "<u4")
+        self._joined = np.zeros(PAIR_HASHES, dtype=bool)
+        self._joined[_pair_hash(*pairs.reshape(-1, 2).T)] = True
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * STATE_STEP) >> np.uint64(64 - self._slot_bits)).astype(np.int64)
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """The slots of some branches; a branch that does not exist gets an empty slot."""
+        slots = self._slots(keys)
+        held = self._branches[slots]
+        other = np.flatnonzero((held != keys) & (held >= 0))
+        while len(other):
+            slots[other] = (slots[other] + 1) % len(self._branches)
+            held = self._branches[slots[other]]
+            other = other[(held != keys[other]) & (held >= 0)]
+        return slots
 
     def _add(self, ids: tuple[int, ...], weight: float, length: int) -> int:
         self._spelt.append(ids)
@@ -151,39 +210,57 @@ class PieceSampler:
         return self._characters[character]
 
     def _tables(self) -> tuple[np.ndarray, ...]:
-        """By a piece's number: its length, weight, first id and how many ids it has."""
+        """By a piece's number: its length, weight, where its ids start and how many it has; then all ids."""
         if self._known is None or len(self._known[0]) < len(self._spelt):
-            first_ids = np.array([ids[0] for ids in self._spelt], dtype=np.int32)
-            n_ids = np.array([len(ids) for ids in self._spelt])
-            self._known = np.array(self._lengths), np.array(self._weights), first_ids, n_ids
+            n_ids = np.fromiter(map(len, self._spelt), np.int64, len(self._spelt))
+            ids = np.fromiter(chain.from_iterable(self._spelt), np.int32, n_ids.sum())
+            self._known = np.array(self._lengths), np.array(self._weights), np.cumsum(n_ids) - n_ids, n_ids, ids
         return self._known
 
     def _surface(self, i: int) -> bytes:
         piece = self.model.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.encode()
 
-    def _lattice(self, units: list[str]) -> Lattice:
+    def _units(self, codes: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Cut characters at the borders and between any two that stand side by side in no piece.
+
+        Returns where each unit starts, its number, and the different units.
+        """
+        starts = np.ones(len(codes), dtype=bool)
+        # Two pairs with the same hash may leave a unit longer than need be, which changes no chances.
+        starts[1:] = ~self._joined[_pair_hash(codes[:-1], codes[1:])]
+        starts[borders] = True
+        unit_at = np.flatnonzero(starts)
+        limits = pa.py_buffer(np.append(unit_at, len(codes)) * codes.itemsize)
+        units = pa.Array.from_buffers(pa.large_binary(), len(unit_at), [None, limits, pa.py_buffer(codes)])
+        units = units.dictionary_encode()
+        return unit_at, units.indices.to_numpy(), units.dictionary
+
+    def _lattice(self, units: pa.Array) -> Lattice:
         # Each unit's characters, then a place for its end.
-        sizes = np.array([len(u) + 1 for u in units], dtype=np.int64)
-        codes = np.frombuffer("".join([u + "\n" for u in units]).encode("utf-32-le"), dtype="<u4").astype(np.int64)
+        _, limits, characters = units.buffers()
+        limits = np.frombuffer(limits, np.int64, len(units) + 1) // 4
+        sizes = np.diff(limits) + 1
+        codes = np.zeros(sizes.sum(), dtype=np.int64)
+        inside = np.arange(limits[-1]) + np.repeat(np.arange(len(units)), sizes - 1)
+        codes[inside] = np.frombuffer(characters, "<u4", limits[-1])
         to_end = np.repeat(np.cumsum(sizes) - 1, sizes) - np.arange(len(codes))
         at = np.flatnonzero(to_end)
         node = np.zeros(len(at), dtype=np.int64)
         places, found = [], []
         depth = 0
         while len(at):
-            key = node << 21 | codes[at + depth]
-            branch = np.minimum(np.searchsorted(self._branches, key), len(self._branches) - 1)
-            known = self._branches[branch] == key
-            number = np.where(known, self._pieces[branch], -1)
+            branch = self._find(node << 21 | codes[at + depth])
+            number = self._pieces[branch]
             if depth == 0:
                 rare = np.flatnonzero(number < 0)
                 characters, which = np.unique(codes[at[rare]], return_inverse=True)
                 number[rare] = np.array([self._spell(c) for c in characters.tolist()], dtype=np.int64)[which]
-            places.append(at[number >= 0])
-            found.append(number[number >= 0])
+            some = np.flatnonzero(number >= 0)
+            places.append(at[some])
+            found.append(number[some])
             depth += 1
-            longer = known & (to_end[at] > depth)
+            longer = np.flatnonzero((self._branches[branch] >= 0) & (to_end[at] > depth))
             at, node = at[longer], self._nodes[branch[longer]]
         choices = np.zeros(len(codes), dtype=np.int64)
         for some in places:
@@ -196,7 +273,7 @@ class PieceSampler:
         for some, number in zip(places[::-1], found[::-1]):
             piece[free[some]] = number
             free[some] += 1
-        lengths, weights, _, _ = self._tables()
+        lengths, weights, *_ = self._tables()
         step, log = lengths[piece], weights[piece]
 
         # The weight of all ways from a place to the unit's end, by the distance to that end.
@@ -204,19 +281,21 @@ class PieceSampler:
         # Sorting is much faster for numbers of 16 bits.
         order = np.argsort(distance.astype(np.uint16) if sizes.max(initial=0) < 2**16 else distance, kind="stable")
         limits = np.cumsum(np.bincount(distance, minlength=1))
+        from_, to, weight = place[order], (place + step)[order], log[order]
+        starts = np.flatnonzero(np.diff(from_, prepend=-1))
+        firsts = np.searchsorted(starts, limits)
         below = np.zeros(len(choices))
-        for a, b in zip(limits[:-1], limits[1:]):
-            some = order[a:b]
-            starts = np.flatnonzero(np.diff(place[some], prepend=-1))
-            ways = log[some] + below[place[some] + step[some]]
-            below[place[some[starts]]] = np.logaddexp.reduceat(ways, starts)
+        for a, b, i, j in zip(limits[:-1], limits[1:], firsts[:-1], firsts[1:]):
+            below[from_[starts[i:j]]] = np.logaddexp.reduceat(weight[a:b] + below[to[a:b]], starts[i:j] - a)
         log_chance = np.minimum(log + below[place + step] - below[place], 0.0)
         chance = np.exp(log_chance)
         with np.errstate(divide="ignore"):
             log_others = np.log1p(-chance)
-        lattice = Lattice(
-            np.cumsum(sizes) - sizes, first, choices, piece, step, log_chance, log_others, np.cumsum(chance)
-        )
+        sums = np.concatenate([[0.0], np.cumsum(chance)])
+        # Small numbers take little room, so more of the tables stays in the processor's cache.
+        rank = (np.arange(len(place)) - first[place]).astype(np.int8)
+        choices, step = choices.astype(np.int8), step.astype(np.int8)
+        lattice = Lattice(np.cumsum(sizes) - sizes, first, choices, piece, step, rank, log_chance, log_others, sums)
         # Close to 1 the difference is inexact, so the others are summed up.
         near = np.flatnonzero(chance > 0.99)
         if len(near):
@@ -230,107 +309,120 @@ class PieceSampler:
         A text with fewer segmentations returns them all. The empty text has one,
         without ids. A text's samples depend on it and its seed alone.
         """
-        cut_texts = [UNIT.findall(text) for text in self.model.normalize(texts)]
-        every = list(chain.from_iterable(cut_texts))
-        distinct = list(dict.fromkeys(every))
-        numbers = dict(zip(distinct, range(len(distinct))))
-        lattice = self._lattice(distinct)
-        first, choices, step = lattice.first, lattice.choices, lattice.step
-        before = np.concatenate([[0.0], lattice.sums])[first]
+        return self.sample_normalized(self.model.normalize(texts), seeds, samples)
 
+    def sample_normalized(self, texts: list[str], seeds: list[int], samples: int) -> Drawn:
+        """Like ``sample_texts``, for normalized texts."""
         # All texts lie end to end, each with one more position at its end.
-        n_texts, units = len(texts), np.fromiter(map(numbers.__getitem__, every), np.int64, len(every))
-        of = np.repeat(np.arange(n_texts), [len(u) for u in cut_texts])
-        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))[units]
-        unit_at = np.cumsum(sizes) - sizes + of
-        lengths = np.bincount(of, sizes, minlength=n_texts).astype(np.int64) + 1
-        text_at = np.cumsum(lengths) - lengths
-        text_of = np.repeat(np.arange(n_texts), lengths)
-        positions = np.arange(len(text_of))
-        place = np.zeros(len(text_of), dtype=np.int64)
-        inside = np.repeat(unit_at, sizes) + (rank := np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes))
-        place[inside] = np.repeat(lattice.unit_start[units], sizes) + rank
-        state = np.array(seeds, dtype=np.uint64)[text_of]
-        state += (positions - text_at[text_of]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        n_texts = len(texts)
+        lengths = np.fromiter(map(len, texts), np.int64, n_texts) + 1
+        text_end = np.cumsum(lengths)
+        text_at = text_end - lengths
+        codes = np.frombuffer("".join([t + "\n" for t in texts]).encode("utf-32-le"), dtype="<u4")
+        unit_at, units, distinct = self._units(codes, np.concatenate([text_at, text_end - 1]))
+        inside = np.ones(len(unit_at), dtype=bool)
+        inside[np.searchsorted(unit_at, text_end - 1)] = False
+        unit_at, units = unit_at[inside], units[inside]
+        last_unit = np.searchsorted(unit_at, text_end)
+        lattice = self._lattice(distinct)
+        unit_place = lattice.unit_start[units]
+        origin = np.array(seeds, dtype=np.uint64) - text_at.astype(np.uint64) * STATE_STEP
+        unit_state = np.repeat(origin, np.diff(last_unit, prepend=0)) + unit_at.astype(np.uint64) * STATE_STEP
 
         # Sets of segmentations still to open: those that share a found one up to a
         # position and take none of the choices there that are used up.
         value = np.full((n_texts, samples), -np.inf)
         source, position, taken = (np.zeros((n_texts, samples), dtype=np.int64) for _ in range(3))
-        paths: list[np.ndarray] = []
-        found_texts, log_probabilities, perturbed = [], [], []
-        texts_now = np.arange(n_texts)
-        top = -np.log(-np.log(_uniform(state[text_at], 0)))
-        fork = text_at.copy()
+        # For each sample: where its pieces start, which choices they are, and each text's first piece.
+        paths: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        found_texts, log_probabilities = [], []
+        texts_now, forks = np.arange(n_texts), text_at
+        top = -np.log(-np.log(_uniform(np.array(seeds, dtype=np.uint64), 0)))
         while len(texts_now) and len(paths) < samples:
             draw = 4 * len(paths) + 1
-            path = np.full(len(positions), -1, dtype=np.int32)
+            path = np.full(len(codes), -1, dtype=np.int32)
             if not paths:
-                at = unit_at
+                lattice.walk(unit_at, unit_place, unit_state, draw + 1, path)
             else:
                 texts_now = np.flatnonzero(value[:, 0] > -np.inf)
                 if not len(texts_now):
                     break
-                top, used = value[:, 0].copy(), taken[texts_now, 0]
-                fork = np.full(n_texts, len(positions))
-                fork[texts_now] = position[texts_now, 0]
+                top, used, forks = value[texts_now, 0], taken[texts_now, 0], position[texts_now, 0]
                 # Keep the shared part, choose anew at the fork, and go on freely after it.
-                shared = positions < np.where(top > -np.inf, fork, 0)[text_of]
                 for earlier in np.unique(source[texts_now, 0]):
-                    same = shared & (source[:, 0] == earlier)[text_of]
-                    path[same] = paths[earlier][same]
-                forks = fork[texts_now]
-                row, rank, logs, starts = lattice.left(place[forks], used)
-                noise = _uniform(state[forks][row] ^ (rank.astype(np.uint64) << np.uint64(32)), draw)
+                    same = source[texts_now, 0] == earlier
+                    cut, pick, starts = paths[earlier]
+                    shared = _runs(starts[texts_now[same]], np.searchsorted(cut, forks[same]))
+                    path[cut[shared]] = pick[shared]
+                next_unit = np.searchsorted(unit_at, forks, side="right")
+                place = unit_place[next_unit - 1] + forks - unit_at[next_unit - 1]
+                state = origin[texts_now] + forks.astype(np.uint64) * STATE_STEP
+                row, rank, logs, starts = lattice.left(place, used)
+                noise = _uniform(state[row] ^ (rank.astype(np.uint64) << np.uint64(32)), draw)
                 noisy = logs - np.log(-np.log(noise))
                 best = np.flatnonzero(noisy == np.maximum.reduceat(noisy, starts)[row])
                 chosen = np.zeros(len(forks), dtype=np.int64)
                 chosen[row[best]] = rank[best]
-                path[forks] = first[place[forks]] + chosen
+                path[forks] = lattice.first[place] + chosen
                 used = used | (np.int64(1) << chosen)
-                after = step[path[forks]]
-                at = np.concatenate([(forks + after)[choices[place[forks] + after] > 0], unit_at[unit_at > fork[of]]])
-            while len(at):
-                here = place[at]
-                pick = first[here]
-                last = pick + choices[here] - 1
-                goal = before[here] + _uniform(state[at], draw + 1)
-                low = np.flatnonzero((lattice.sums[pick] < goal) & (pick < last))
-                while len(low):
-                    pick[low] += 1
-                    low = low[(lattice.sums[pick[low]] < goal[low]) & (pick[low] < last[low])]
-                path[at] = pick
-                go = step[pick]
-                at = (at + go)[choices[here + go] > 0]
+                after = lattice.step[path[forks]]
+                more = np.flatnonzero(lattice.choices[place + after])
+                free = _runs(next_unit, last_unit[texts_now])
+                lattice.walk(
+                    np.concatenate([(forks + after)[more], unit_at[free]]),
+                    np.concatenate([(place + after)[more], unit_place[free]]),
+                    np.concatenate([(state + after.astype(np.uint64) * STATE_STEP)[more], unit_state[free]]),
+                    draw + 1,
+                    path,
+                )
 
             cut = np.flatnonzero(path >= 0)
-            own = np.zeros(len(positions))
-            own[cut] = lattice.log_chance[path[cut]]
-            totals = np.add.reduceat(own, text_at) if n_texts else own
+            pick = path[cut].astype(np.int64)
+            starts, ends = np.searchsorted(cut, text_at), np.searchsorted(cut, text_end)
+            own = np.append(lattice.log_chance[pick], 0.0)
             found_texts.append(texts_now)
-            log_probabilities.append(totals[texts_now])
-            perturbed.append(top[texts_now])
+            log_probabilities.append(np.where(ends > starts, np.add.reduceat(own, starts), 0.0)[texts_now])
 
             # What is left of the opened set falls into one set for each piece of the new path.
-            cut = cut[cut >= fork[text_of[cut]]]
             start = np.cumsum(own) - own
-            start -= start[text_at][text_of]
-            rest = lattice.log_others[path[cut]]
-            bits = np.int64(1) << (path[cut] - first[place[cut]])
+            first_of, fork_at, end = starts[texts_now], np.searchsorted(cut, forks), ends[texts_now]
+            rest_at_fork = None
+            if paths:
+                _, _, logs, first_left = lattice.left(place, used)
+                rest_at_fork = np.logaddexp.reduceat(logs, first_left)
+
+            def sets(end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                """The sets that are not empty, up to some ends: piece, row and logarithm of the chance."""
+                some, row = _runs(fork_at, end), np.repeat(np.arange(len(end)), end - fork_at)
+                rest = lattice.log_others[pick[some]]
+                if rest_at_fork is not None:
+                    rest[np.cumsum(end - fork_at) - (end - fork_at)] = rest_at_fork
+                open_ = np.flatnonzero(rest > -np.inf)
+                some, row = some[open_], row[open_]
+                return some, row, rest[open_] + (start[some] - start[first_of][row])
+
+            # A draw adds between -4 and 37 to a set's logarithm, and staying below ``top`` takes off at
+            # most log 2 from the lesser of the two. So a path's first sets rule out those far behind them.
+            _, row, middle = sets(np.minimum(fork_at + 8 * samples, end))
+            at_row = np.searchsorted(row, np.arange(len(end) + 1))
+            many = np.flatnonzero(np.diff(at_row) >= samples)
+            if len(many):
+                least = middle[_runs(at_row[many], at_row[many] + samples)].reshape(-1, samples).min(axis=1)
+                least = np.minimum(least - 4, top[many]) - 38 + start[first_of[many]]
+                end[many] = np.clip(np.searchsorted(-start, -least, side="right"), fork_at[many] + 1, end[many])
+            some, row, middle = sets(end)
+            at = cut[some]
+            bits = np.int64(1) << lattice.rank[pick[some]].astype(np.int64)
             if paths:
                 value[texts_now, 0] = -np.inf
-                where = np.searchsorted(cut, forks)
-                bits[where] = used
-                _, _, logs, starts = lattice.left(place[forks], used)
-                rest[where] = np.logaddexp.reduceat(logs, starts)
-            open_ = np.flatnonzero(rest > -np.inf)
-            cut, bits, middle = cut[open_], bits[open_], rest[open_] + start[cut[open_]]
+                bits = np.where(at == forks[row], used[row], bits)
             # The highest value of each set, given that it lies below the one just found.
-            noise = np.log(-np.log(_uniform(state[cut], draw + 2)))
-            best = middle - np.logaddexp(middle - top[text_of[cut]], noise)
-            self._keep_best(text_of[cut], best, (cut, bits), len(paths), value, (position, taken), source)
-            paths.append(path)
-        return self._collect(lattice, paths, found_texts, log_probabilities, value[:, 0], text_of)
+            state = origin[texts_now[row]] + at.astype(np.uint64) * STATE_STEP
+            noise = np.log(-np.log(_uniform(state, draw + 2)))
+            best = middle - np.logaddexp(middle - top[row], noise)
+            self._keep_best(texts_now[row], best, (at, bits), len(paths), value, (position, taken), source)
+            paths.append((cut, pick, starts))
+        return self._collect(lattice, paths, found_texts, log_probabilities, value[:, 0])
 
     @staticmethod
     def _keep_best(text, best, new, number, value, held, source) -> None:
@@ -360,19 +452,22 @@ class PieceSampler:
             added = np.full(extra.shape, number) if column is None else column[extra] if len(column) else extra
             table[:] = np.concatenate([table, added], axis=1)[rows, order]
 
-    def _collect(self, lattice, paths, found_texts, log_probabilities, limit, text_of) -> Drawn:
-        _, _, first_id, n_spelt = self._tables()
+    def _collect(self, lattice, paths, found_texts, log_probabilities, limit) -> Drawn:
+        _, _, ids_at, n_spelt, spelt = self._tables()
+        first_id, n_ids = spelt[ids_at[lattice.piece]], n_spelt[lattice.piece].astype(np.int8)
         ids, counts = [], []
-        for path, texts in zip(paths, found_texts):
-            cut = np.flatnonzero(path >= 0)
-            piece = lattice.piece[path[cut]]
-            n = n_spelt[piece]
-            own = np.repeat(first_id[piece], n)
-            ends = np.cumsum(n)
-            for i in np.flatnonzero(n > 1):
-                own[ends[i] - n[i] : ends[i]] = self._spelt[piece[i]]
+        for (_, pick, starts), texts in zip(paths, found_texts):
+            n = n_ids[pick]
+            own = first_id[pick]
+            ends = np.arange(len(pick) + 1)
+            long = np.flatnonzero(n > 1)
+            if len(long):
+                own = np.repeat(own, n)
+                ends = np.concatenate([[0], np.cumsum(n, dtype=np.int64)])
+                at = ids_at[lattice.piece[pick[long]]]
+                own[_runs(ends[long], ends[long + 1])] = spelt[_runs(at, at + n[long])]
             ids.append(own)
-            counts.append(np.bincount(text_of[cut], n, minlength=len(limit)).astype(np.int64)[texts])
+            counts.append(np.diff(ends[starts], append=ends[-1])[texts])
         if not paths:
             none = np.zeros(0, dtype=np.int64)
             return Drawn(none, none, none.astype(np.int32), none, none.astype(float), none.astype(float))
@@ -395,20 +490,20 @@ class PieceSampler:
         return self.model.decode(ids)
 
     def restored(self, texts: list[str], drawn: Drawn) -> list[bool]:
-        """For each sample, whether its ids decode to the normalized text.
+        """For each sample, whether its ids decode to the normalized text."""
+        return self.restores_normalized(self.model.normalize(texts), drawn)
 
-        Samples are decoded together: the bytes of their ids are put end to end.
-        """
-        plain = [t.encode() for t in self.model.normalize(texts)]
+    def restores_normalized(self, texts: list[str], drawn: Drawn) -> list[bool]:
+        """Samples are decoded together: the bytes of their ids are put end to end."""
+        plain = [t.encode() for t in texts]
         out = []
         last = np.cumsum(drawn.n_ids)
         for number in np.unique(drawn.number):
             some = np.flatnonzero(drawn.number == number)
             ids = drawn.ids[last[some[0]] - drawn.n_ids[some[0]] : last[some[-1]]]
-            size = self._surface_size[ids]
-            ends = np.cumsum(size)
-            decoded = self._surface_bytes[np.repeat(self._surface_at[ids] - ends + size, size) + np.arange(size.sum())].tobytes()
-            after = np.concatenate([[0], ends])[np.cumsum(drawn.n_ids[some])]
+            _, ends, decoded = self._surfaces.take(pa.array(ids)).buffers()
+            decoded = decoded.to_pybytes() if decoded else b""
+            after = np.frombuffer(ends, np.int64, len(ids) + 1)[np.cumsum(drawn.n_ids[some])]
             out += [decoded[a:b] == plain[i] for i, a, b in zip(drawn.text[some].tolist(), [0, *after[:-1].tolist()], after.tolist())]
         return out
 
@@ -446,8 +541,8 @@ def sample_segmentations(
         for part in (p for batch in batches for p in _pieces_of_batch(batch)):
             names = zip(*(c.to_pylist() for c in part.columns[:-1]))
             seeds = [xxhash.xxh64_intdigest(repr(key).encode(), seed=seed) for key in names]
-            texts = part.column(part.num_columns - 1).to_pylist()
-            drawn = sampler.sample_texts(texts, seeds, samples)
+            texts = sampler.model.normalize(part.column(part.num_columns - 1).to_pylist())
+            drawn = sampler.sample_normalized(texts, seeds, samples)
             ends = pa.array(np.concatenate([[0], np.cumsum(drawn.n_ids)]), pa.int32())
             columns = [
                 pa.array(drawn.number, pa.int32()),
@@ -459,7 +554,7 @@ def sample_segmentations(
             kept = [c.take(pa.array(drawn.text)) for c in part.columns[:-1]]
             names_out = [*keys, "sample", "ids", "n_pieces", "log_probability", "log_inclusion"]
             if check:
-                columns.append(pa.array(sampler.restored(texts, drawn), pa.bool_()))
+                columns.append(pa.array(sampler.restores_normalized(texts, drawn), pa.bool_()))
                 names_out.append("restored")
             yield pa.RecordBatch.from_arrays([*kept, *columns], names=names_out)
 
